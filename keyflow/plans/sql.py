@@ -1,7 +1,241 @@
-"""DuckDB statements stating what the jobs return, over views named like the tables.
+"""DuckDB statements stating what the batch jobs return, over views named like the tables.
 
 Each constant computes one job's result directly in SQL; the tests compare the
 Spark jobs with them.  Times are naive UTC timestamps.
 """
 
-ORACLES: dict[str, str] = {}
+# Distinct arrivals of the typed feed: rows with equal seq are copies.
+_ARRIVALS = "arrivals AS (SELECT DISTINCT seq, id, ts, vc FROM sensor_readings)"
+
+# Tokens of text lines: one empty token for an empty line, none for spaces only.
+_TOKENS = """tokens AS (
+  SELECT line_id, unnest(generate_series(0, len(t) - 1)) AS pos, unnest(t) AS token
+  FROM (SELECT line_id,
+               CASE WHEN value = '' THEN ['']
+                    WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                    ELSE string_split(rtrim(value, ' '), ' ') END AS t
+        FROM text_lines))"""
+
+# Valid reading lines: at least three fields, ts a bigint and vc an int, spelled strictly.
+_PARSED = """parsed AS (
+  SELECT seq, arrived_at, f[1] AS id,
+         CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS ts,
+         CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS vc,
+         len(f) AS nf
+  FROM (SELECT seq, arrived_at, string_split(value, ',') AS f FROM reading_lines)),
+valid AS (SELECT * FROM parsed WHERE nf >= 3 AND ts IS NOT NULL AND vc IS NOT NULL)"""
+
+TUMBLING_EVENT_WINDOWS = f"""
+WITH {_ARRIVALS}
+SELECT id,
+       make_timestamp((ts - ((ts % 10) + 10) % 10) * 1000000) AS window_start,
+       make_timestamp((ts - ((ts % 10) + 10) % 10 + 10) * 1000000) AS window_end,
+       count(*) AS n,
+       arg_max(ts, seq) AS last_ts,
+       CAST(sum(vc) AS BIGINT) AS sum_vc
+FROM arrivals GROUP BY 1, 2, 3
+"""
+
+EVENT_SESSIONS = f"""
+WITH {_ARRIVALS},
+flagged AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY id ORDER BY ts, seq) <= 10 THEN 0 ELSE 1 END AS starts
+  FROM arrivals),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sid FROM flagged)
+SELECT id, make_timestamp(min(ts) * 1000000) AS session_start,
+       make_timestamp((max(ts) + 10) * 1000000) AS session_end,
+       count(*) AS n, CAST(sum(vc) AS BIGINT) AS sum_vc
+FROM numbered GROUP BY id, sid
+"""
+
+GLOBAL_WINDOW = f"""
+WITH {_ARRIVALS}
+SELECT id, count(*) AS n, CAST(sum(vc) AS BIGINT) AS sum_vc, arg_max(ts, seq) AS last_ts
+FROM arrivals GROUP BY id
+"""
+
+COUNT_TUMBLING_WINDOWS = f"""
+WITH {_ARRIVALS},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS k FROM arrivals)
+SELECT id, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS n, CAST(sum(vc) AS BIGINT) AS sum_vc
+FROM numbered GROUP BY id, (k - 1) // 5 HAVING count(*) = 5
+"""
+
+COUNT_SLIDING_WINDOWS = f"""
+WITH {_ARRIVALS},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS k FROM arrivals)
+SELECT id, seq AS last_seq, count(*) OVER w AS n, CAST(sum(vc) OVER w AS BIGINT) AS sum_vc
+FROM numbered
+WINDOW w AS (PARTITION BY id ORDER BY k ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+QUALIFY k % 2 = 0
+"""
+
+_RUNNING = "(PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+RUNNING_SUM = f"""
+WITH {_ARRIVALS}
+SELECT seq, id, first_value(ts) OVER {_RUNNING} AS ts, CAST(sum(vc) OVER {_RUNNING} AS BIGINT) AS sum_vc
+FROM arrivals
+"""
+
+RUNNING_MAX = f"""
+WITH {_ARRIVALS}
+SELECT seq, id, first_value(ts) OVER {_RUNNING} AS ts, max(vc) OVER {_RUNNING} AS max_vc FROM arrivals
+"""
+
+RUNNING_MIN = f"""
+WITH {_ARRIVALS}
+SELECT seq, id, first_value(ts) OVER {_RUNNING} AS ts, min(vc) OVER {_RUNNING} AS min_vc FROM arrivals
+"""
+
+# The winner so far: greatest (smallest) vc, earliest seq on ties; null vc never wins.
+RUNNING_MAX_BY = f"""
+WITH {_ARRIVALS},
+won AS (
+  SELECT seq, id,
+         arg_max({{'s': seq, 't': ts, 'v': vc}},
+                 CASE WHEN vc IS NOT NULL THEN {{'v': vc, 's': -seq}} END) OVER {_RUNNING} AS w
+  FROM arrivals)
+SELECT seq, id, w.s AS max_seq, w.t AS max_ts, w.v AS max_vc FROM won
+"""
+
+RUNNING_MIN_BY = f"""
+WITH {_ARRIVALS},
+won AS (
+  SELECT seq, id,
+         arg_min({{'s': seq, 't': ts, 'v': vc}},
+                 CASE WHEN vc IS NOT NULL THEN {{'v': vc, 's': seq}} END) OVER {_RUNNING} AS w
+  FROM arrivals)
+SELECT seq, id, w.s AS min_seq, w.t AS min_ts, w.v AS min_vc FROM won
+"""
+
+RUNNING_REDUCE = f"""
+WITH {_ARRIVALS}
+SELECT seq, id, ts, CAST(sum(vc) OVER {_RUNNING} AS BIGINT) AS sum_vc FROM arrivals
+"""
+
+WORD_COUNT = f"""
+WITH {_TOKENS}
+SELECT token AS word, count(*) AS n FROM tokens GROUP BY token
+"""
+
+LINE_TOKENS = f"""
+WITH {_TOKENS}
+SELECT line_id, CAST(pos AS INTEGER) AS pos, token FROM tokens
+"""
+
+RUNNING_WORD_COUNT = f"""
+WITH {_TOKENS}
+SELECT line_id, CAST(pos AS INTEGER) AS pos, token AS word,
+       count(*) OVER (PARTITION BY token ORDER BY line_id, pos ROWS UNBOUNDED PRECEDING) AS n
+FROM tokens
+"""
+
+PARSED_READINGS = f"""
+WITH {_PARSED}
+SELECT seq, arrived_at AT TIME ZONE 'UTC' AS arrived_at, id, ts, vc FROM valid
+"""
+
+ROUTED_READINGS = f"""
+WITH {_PARSED}
+SELECT seq, id, ts, vc,
+       CASE WHEN id = 's1' THEN 's1' WHEN id = 's2' THEN 's2' ELSE 'main' END AS route
+FROM valid
+"""
+
+SENSOR_IDS = "SELECT seq, id FROM sensor_readings"
+
+SENSOR_S1 = "SELECT seq, id, ts, vc FROM sensor_readings WHERE id = 's1'"
+
+SENSOR_FIELDS = """
+SELECT seq, 0 AS pos, CAST(ts AS VARCHAR) AS value FROM sensor_readings WHERE id IN ('s1', 's2')
+UNION ALL
+SELECT seq, 1 AS pos, CAST(vc AS VARCHAR) AS value FROM sensor_readings WHERE id = 's2'
+"""
+
+LABELLED_LINES = """
+SELECT CASE WHEN id = 's1' THEN 's1' WHEN id = 's2' THEN 's2' ELSE 'main' END
+       || '> WaterSensor(id=' || coalesce(id, 'null')
+       || ', ts=' || coalesce(CAST(ts AS VARCHAR), 'null')
+       || ', vc=' || coalesce(CAST(vc AS VARCHAR), 'null') || ')' AS line
+FROM sensor_readings
+"""
+
+LATE_READINGS = f"""
+WITH {_PARSED},
+flagged AS (
+  SELECT seq, id, ts, ts - ((ts % 10) + 10) % 10 AS ws,
+         max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM valid)
+SELECT seq, id, ts, make_timestamp(ws * 1000000) AS window_start,
+       coalesce(prior >= ws + 10 + 3, false) AS late
+FROM flagged
+"""
+
+EVEN_ODD_BRANCHES = """
+SELECT seq, value, 'even' AS branch FROM numbers WHERE value % 2 = 0
+UNION ALL
+SELECT seq, value, 'odd' AS branch FROM numbers WHERE value % 2 = 1
+"""
+
+NUMBER_UNION = """
+SELECT 'numbers' AS source, seq, value FROM numbers
+UNION ALL
+SELECT 'number_texts' AS source, seq, TRY_CAST(value AS INTEGER) AS value FROM number_texts
+WHERE regexp_full_match(value, '[+-]?[0-9]+') AND TRY_CAST(value AS INTEGER) IS NOT NULL
+"""
+
+PREFIXED_TEXTS = """
+SELECT 'numbers' AS source, seq, '来源于数字流' || CAST(value AS VARCHAR) AS text FROM numbers
+UNION ALL
+SELECT 'number_texts' AS source, seq, '来源于字母流' || value AS text FROM number_texts
+"""
+
+EVERY_PARTITION_COPIES = """
+SELECT seq, value, CAST(part AS INTEGER) AS part FROM numbers, range(4) AS r(part)
+"""
+
+FIRST_PARTITION = "SELECT seq, value, 0 AS part FROM numbers"
+
+PLACED_BY_VALUE = """
+SELECT seq, value, CAST(((TRY_CAST(value AS INTEGER) % 2) + 2) % 2 AS INTEGER) AS part
+FROM number_texts
+WHERE regexp_full_match(value, '[+-]?[0-9]+') AND TRY_CAST(value AS INTEGER) IS NOT NULL
+"""
+
+KEYED_INNER_JOIN = """
+SELECT l.k, l.l, l.ts AT TIME ZONE 'UTC' AS left_ts, r.r, r.n, r.ts AT TIME ZONE 'UTC' AS right_ts
+FROM pair_left l JOIN pair_right r ON l.k = r.k
+"""
+
+ORACLES: dict[str, str] = {
+    "window_tumbling_event": TUMBLING_EVENT_WINDOWS,
+    "window_session_event": EVENT_SESSIONS,
+    "window_global": GLOBAL_WINDOW,
+    "window_count_tumbling": COUNT_TUMBLING_WINDOWS,
+    "window_count_sliding": COUNT_SLIDING_WINDOWS,
+    "running_sum_vc": RUNNING_SUM,
+    "running_max_vc": RUNNING_MAX,
+    "running_min_vc": RUNNING_MIN,
+    "running_max_by_vc": RUNNING_MAX_BY,
+    "running_min_by_vc": RUNNING_MIN_BY,
+    "running_reduce_readings": RUNNING_REDUCE,
+    "word_count": WORD_COUNT,
+    "tokenize_lines": LINE_TOKENS,
+    "running_word_count": RUNNING_WORD_COUNT,
+    "parse_reading_lines": PARSED_READINGS,
+    "route_side_outputs": ROUTED_READINGS,
+    "map_sensor_ids": SENSOR_IDS,
+    "filter_sensor_s1": SENSOR_S1,
+    "flat_map_sensor_fields": SENSOR_FIELDS,
+    "labelled_lines_sink": LABELLED_LINES,
+    "late_rows": LATE_READINGS,
+    "split_even_odd": EVEN_ODD_BRANCHES,
+    "union_numbers": NUMBER_UNION,
+    "connect_prefix": PREFIXED_TEXTS,
+    "partition_broadcast": EVERY_PARTITION_COPIES,
+    "partition_global": FIRST_PARTITION,
+    "partition_custom": PLACED_BY_VALUE,
+    "keyed_inner_join": KEYED_INNER_JOIN,
+}
