@@ -209,6 +209,123 @@ SELECT l.k, l.l, l.ts AT TIME ZONE 'UTC' AS left_ts, r.r, r.n, r.ts AT TIME ZONE
 FROM pair_left l JOIN pair_right r ON l.k = r.k
 """
 
+SENSOR_TOTALS = f"""
+WITH {_ARRIVALS}
+SELECT id, count(*) AS n, CAST(sum(vc) AS BIGINT) AS sum_vc, min(vc) AS min_vc, max(vc) AS max_vc,
+       max(seq) AS last_seq, arg_max(ts, seq) AS last_ts
+FROM arrivals GROUP BY id
+"""
+
+LATEST_READING = f"""
+WITH {_PARSED}
+SELECT id, max(seq) AS seq, arg_max(arrived_at, seq) AT TIME ZONE 'UTC' AS arrived_at,
+       arg_max(ts, seq) AS ts, arg_max(vc, seq) AS vc
+FROM valid GROUP BY id
+"""
+
+DISTINCT_READINGS = "SELECT DISTINCT seq, id, ts, vc FROM sensor_readings"
+
+ALL_READINGS = "SELECT seq, id, ts, vc FROM sensor_readings"
+
+TIME_BOUNDED_JOIN = """
+SELECT l.k, l.l, l.ts AT TIME ZONE 'UTC' AS left_ts, r.r, r.n, r.ts AT TIME ZONE 'UTC' AS right_ts
+FROM pair_left l JOIN pair_right r
+  ON l.k = r.k AND r.ts BETWEEN l.ts - INTERVAL 1 HOUR AND l.ts + INTERVAL 1 HOUR
+"""
+
+# Valid readings with their arrival time in epoch microseconds.
+_ARRIVED = f"""{_PARSED},
+arrived AS (SELECT seq, id, ts, vc, epoch_us(arrived_at) AS t FROM valid)"""
+
+ARRIVAL_WINDOW_FOLD = f"""
+WITH {_ARRIVED}
+SELECT id, make_timestamp(t // 10000000 * 10000000) AS window_start,
+       make_timestamp(t // 10000000 * 10000000 + 10000000) AS window_end,
+       arg_max(ts, seq) AS ts, CAST(sum(vc) AS BIGINT) AS vc
+FROM arrived GROUP BY 1, 2, 3
+"""
+
+ARRIVAL_WINDOW_SUM_TEXT = f"""
+WITH {_ARRIVED}
+SELECT id, make_timestamp(t // 10000000 * 10000000) AS window_start,
+       make_timestamp(t // 10000000 * 10000000 + 10000000) AS window_end,
+       CAST(CAST(sum(vc) AS BIGINT) AS VARCHAR) AS sum_vc
+FROM arrived GROUP BY 1, 2, 3
+"""
+
+ARRIVAL_SLIDING_WINDOWS = f"""
+WITH {_ARRIVED},
+spread AS (SELECT *, t // 2000000 * 2000000 - unnest(range(0, 5)) * 2000000 AS ws FROM arrived)
+SELECT id, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end,
+       count(*) AS n, CAST(sum(vc) AS BIGINT) AS sum_vc
+FROM spread WHERE ws > t - 10000000 GROUP BY id, ws
+"""
+
+ARRIVAL_SESSIONS = f"""
+WITH {_ARRIVED},
+flagged AS (
+  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY id ORDER BY t, seq) <= 10000000 THEN 0 ELSE 1 END AS starts
+  FROM arrived),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY id ORDER BY t, seq ROWS UNBOUNDED PRECEDING) AS sid FROM flagged)
+SELECT id, make_timestamp(min(t)) AS session_start, make_timestamp(max(t) + 10000000) AS session_end,
+       count(*) AS n, CAST(sum(vc) AS BIGINT) AS sum_vc
+FROM numbered GROUP BY id, sid
+"""
+
+
+def _kept(source: str, size: int, delay: int) -> str:
+    """Readings not dropped as late: the greatest earlier ts is below window end + delay."""
+    return f"""kept AS (
+  SELECT * FROM (
+    SELECT seq, id, ts, vc, ts - ((ts % {size}) + {size}) % {size} AS ws,
+           max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+    FROM {source})
+  WHERE prior IS NULL OR prior < ws + {size} + {delay})"""
+
+
+def _window_report(delay: int) -> str:
+    return f"""
+WITH {_PARSED},
+{_kept("valid", 10, delay)}
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 10) * 1000000) AS window_end,
+       count(*) AS n, list({{'seq': seq, 'ts': ts, 'vc': vc}} ORDER BY seq) AS readings
+FROM kept GROUP BY id, ws
+"""
+
+
+WINDOW_REPORT_NO_DISORDER = _window_report(0)
+
+WINDOW_REPORT_3S_DISORDER = _window_report(3)
+
+HOURLY_STATS = f"""
+WITH {_PARSED},
+{_kept("valid", 3600, 600)}
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 3600) * 1000000) AS window_end,
+       count(*) AS n, CAST(sum(vc) AS BIGINT) AS sum_vc, min(vc) AS min_vc, max(vc) AS max_vc
+FROM kept GROUP BY id, ws
+"""
+
+STREAM_TUMBLING_EVENT_WINDOWS = f"""
+WITH {_ARRIVALS},
+{_kept("arrivals", 10, 3)}
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 10) * 1000000) AS window_end,
+       count(*) AS n, arg_max(ts, seq) AS last_ts, CAST(sum(vc) AS BIGINT) AS sum_vc
+FROM kept GROUP BY id, ws
+"""
+
+HOURLY_BUCKETED_LINES = """
+SELECT strftime(arrived_at AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS bucket, value FROM reading_lines
+"""
+
+RAW_LINE_VALUES = "SELECT value FROM reading_lines"
+
+PUBLISHED_LINES = "SELECT seq, value FROM reading_lines"
+
+JDBC_READINGS = f"""
+WITH {_PARSED}
+SELECT id, ts, vc FROM valid
+"""
+
 ORACLES: dict[str, str] = {
     "window_tumbling_event": TUMBLING_EVENT_WINDOWS,
     "window_session_event": EVENT_SESSIONS,
@@ -239,3 +356,34 @@ ORACLES: dict[str, str] = {
     "partition_custom": PLACED_BY_VALUE,
     "keyed_inner_join": KEYED_INNER_JOIN,
 }
+
+STREAM_ORACLES: dict[str, str] = {
+    "running_sum_vc_stream": RUNNING_SUM,
+    "running_max_vc_stream": RUNNING_MAX,
+    "running_min_vc_stream": RUNNING_MIN,
+    "running_max_by_vc_stream": RUNNING_MAX_BY,
+    "running_min_by_vc_stream": RUNNING_MIN_BY,
+    "running_reduce_readings_stream": RUNNING_REDUCE,
+    "running_word_count_stream": RUNNING_WORD_COUNT,
+    "word_count_stream": WORD_COUNT,
+    "window_count_tumbling_stream": COUNT_TUMBLING_WINDOWS,
+    "window_count_sliding_stream": COUNT_SLIDING_WINDOWS,
+    "sensor_totals_upsert": SENSOR_TOTALS,
+    "latest_reading_per_sensor": LATEST_READING,
+    "readings_replay_dedup": DISTINCT_READINGS,
+    "resumable_delivery": ALL_READINGS,
+    "keyed_inner_join_stream": KEYED_INNER_JOIN,
+    "keyed_join_time_bounded": TIME_BOUNDED_JOIN,
+    "window_reduce_arrival": ARRIVAL_WINDOW_FOLD,
+    "window_aggregate_arrival": ARRIVAL_WINDOW_SUM_TEXT,
+    "window_sliding_arrival": ARRIVAL_SLIDING_WINDOWS,
+    "window_session_arrival": ARRIVAL_SESSIONS,
+    "event_window_report_monotonic": WINDOW_REPORT_NO_DISORDER,
+    "event_window_report_bounded": WINDOW_REPORT_3S_DISORDER,
+    "sensor_hourly_stats_stream": HOURLY_STATS,
+    "window_tumbling_event_stream": STREAM_TUMBLING_EVENT_WINDOWS,
+    "sink_time_buckets": HOURLY_BUCKETED_LINES,
+    "sink_rolled_files": RAW_LINE_VALUES,
+    "lines_to_kafka": PUBLISHED_LINES,
+    "readings_to_jdbc": JDBC_READINGS,
+}

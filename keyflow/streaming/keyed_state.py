@@ -1,0 +1,271 @@
+"""Per-key running state on streams: one output row per arrival, across micro-batches.
+
+Spark rejects ordered window frames on streams, and streaming aggregation
+emits at most one row per key and batch.  These operators use
+``applyInPandasWithState``: each key's rows of a batch arrive as pandas
+frames, are sorted by arrival, scanned with numpy from the saved
+accumulator, and every arrival gets its output row.  State is a handful of
+values per key (plus at most ``size - 1`` pending rows for count windows).
+
+Arrivals of a key must come in rising ``seq`` across batches; an exact copy of
+an earlier arrival (same ``seq``, in this batch or an earlier one) is dropped.
+Work per key and batch runs in one task, so a hot key is bounded by the batch
+size: cap it with ``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``.
+"""
+
+from __future__ import annotations
+
+import sys
+from typing import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# The per-key functions travel to the Python workers by value, so executors
+# need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _arrivals(frames: Iterator[pd.DataFrame], last_seq, order: list[str]) -> pd.DataFrame:
+    pdf = pd.concat(list(frames), ignore_index=True)
+    pdf = pdf.sort_values(order, kind="stable").drop_duplicates(order[:1] if order == ["seq"] else order)
+    if last_seq is not None:
+        pdf = pdf[pdf[order[0]] > last_seq] if order == ["seq"] else pdf
+    return pdf.reset_index(drop=True)
+
+
+def _nullable(values: np.ndarray, valid: np.ndarray, dtype: str) -> pd.Series:
+    s = pd.Series(values).astype(dtype)
+    s[~valid] = pd.NA
+    return s
+
+
+def _running_best(vals: np.ndarray, prev: float, largest: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Running best of ``vals`` (NaN = missing) after ``prev``; and where a new strict best appears."""
+    acc = np.fmax if largest else np.fmin
+    run = acc.accumulate(np.concatenate([[prev], vals]))
+    before, run = run[:-1], run[1:]
+    better = (vals > before) if largest else (vals < before)
+    is_new = ~np.isnan(vals) & (np.isnan(before) | better)
+    return run, is_new
+
+
+class _Scan:
+    """One kind of per-key running output."""
+
+    key_cols: list[str] = ["id"]
+    order: list[str] = ["seq"]
+    output_schema: str
+    state_schema: str
+
+    def step(self, key: tuple, pdf: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFrame, tuple]:
+        raise NotImplementedError
+
+
+class RunningSumScan(_Scan):
+    """``seq, id, ts`` (key's first ts) ``, sum_vc``; or with ``own_ts`` the arrival's own ts."""
+
+    state_schema = "last_seq bigint, first_ts bigint, has_sum boolean, total bigint"
+
+    def __init__(self, own_ts: bool = False):
+        self.own_ts = own_ts
+        self.output_schema = "seq bigint, id string, ts bigint, sum_vc bigint"
+
+    def step(self, key, pdf, state):
+        last_seq, first_ts, has_sum, total = state or (None, None, False, 0)
+        if first_ts is None and state is None:
+            first_ts = pdf["ts"].iloc[0]
+        vc = pdf["vc"]
+        present = vc.notna().to_numpy()
+        sums = np.cumsum(vc.fillna(0).astype("int64").to_numpy()) + int(total or 0)
+        has = (np.cumsum(present) > 0) | bool(has_sum)
+        ts = pdf["ts"].astype("Int64") if self.own_ts else pd.Series([first_ts] * len(pdf), dtype="Int64")
+        out = pd.DataFrame({
+            "seq": pdf["seq"].astype("int64"), "id": key[0], "ts": ts,
+            "sum_vc": _nullable(sums, has, "Int64"),
+        })
+        new_state = (int(pdf["seq"].iloc[-1]), None if first_ts is None else int(first_ts), bool(has[-1]), int(sums[-1]))
+        return out, new_state
+
+
+class RunningExtremeScan(_Scan):
+    """``seq, id, ts`` (key's first ts) ``, max_vc`` or ``min_vc``."""
+
+    state_schema = "last_seq bigint, first_ts bigint, best bigint"
+
+    def __init__(self, largest: bool):
+        self.largest = largest
+        self.name = "max_vc" if largest else "min_vc"
+        self.output_schema = f"seq bigint, id string, ts bigint, {self.name} int"
+
+    def step(self, key, pdf, state):
+        last_seq, first_ts, best = state or (None, pdf["ts"].iloc[0], None)
+        vals = pdf["vc"].astype("float64").to_numpy()
+        prev = np.nan if best is None else float(best)
+        run, _ = _running_best(vals, prev, self.largest)
+        valid = ~np.isnan(run)
+        out = pd.DataFrame({
+            "seq": pdf["seq"].astype("int64"), "id": key[0],
+            "ts": pd.Series([first_ts] * len(pdf), dtype="Int64"),
+            self.name: _nullable(np.nan_to_num(run), valid, "Int32"),
+        })
+        new_best = None if not valid[-1] else int(run[-1])
+        return out, (int(pdf["seq"].iloc[-1]), None if first_ts is None else int(first_ts), new_best)
+
+
+class RunningWinnerScan(_Scan):
+    """``seq, id`` and the whole winning reading (greatest or smallest vc, earliest on ties)."""
+
+    state_schema = "last_seq bigint, w_seq bigint, w_ts bigint, w_vc bigint"
+
+    def __init__(self, largest: bool):
+        self.largest = largest
+        p = "max" if largest else "min"
+        self.cols = [f"{p}_seq", f"{p}_ts", f"{p}_vc"]
+        self.output_schema = f"seq bigint, id string, {p}_seq bigint, {p}_ts bigint, {p}_vc int"
+
+    def step(self, key, pdf, state):
+        last_seq, w_seq, w_ts, w_vc = state or (None, None, None, None)
+        vals = pdf["vc"].astype("float64").to_numpy()
+        prev = np.nan if w_vc is None else float(w_vc)
+        _, is_new = _running_best(vals, prev, self.largest)
+        idx = np.maximum.accumulate(np.where(is_new, np.arange(len(pdf)), -1))
+        have_new = idx >= 0
+        take = np.where(have_new, idx, 0)
+        valid = have_new | (w_vc is not None)
+        seqs = np.where(have_new, pdf["seq"].to_numpy(dtype="int64")[take], 0 if w_seq is None else w_seq)
+        ts_in = pdf["ts"].astype("Int64").fillna(0).to_numpy(dtype="int64")
+        tss = np.where(have_new, ts_in[take], 0 if w_ts is None else w_ts)
+        vcs = np.where(have_new, pdf["vc"].astype("Int64").fillna(0).to_numpy(dtype="int64")[take],
+                       0 if w_vc is None else w_vc)
+        out = pd.DataFrame({"seq": pdf["seq"].astype("int64"), "id": key[0]})
+        out[self.cols[0]] = _nullable(seqs, valid, "Int64")
+        out[self.cols[1]] = _nullable(tss, valid, "Int64")
+        out[self.cols[2]] = _nullable(vcs, valid, "Int32")
+        if have_new[-1]:
+            j = idx[-1]
+            w_seq, w_ts, w_vc = int(pdf["seq"].iloc[j]), _opt_int(pdf["ts"].iloc[j]), int(pdf["vc"].iloc[j])
+        return out, (int(pdf["seq"].iloc[-1]), w_seq, w_ts, w_vc)
+
+
+def _opt_int(v):
+    return None if pd.isna(v) else int(v)
+
+
+class WordCountScan(_Scan):
+    """``line_id, pos, word, n``: the word's count so far at every occurrence."""
+
+    key_cols = ["word"]
+    order = ["line_id", "pos"]
+    output_schema = "line_id bigint, pos int, word string, n bigint"
+    state_schema = "n bigint"
+
+    def step(self, key, pdf, state):
+        (n,) = state or (0,)
+        counts = np.arange(1, len(pdf) + 1, dtype="int64") + int(n)
+        out = pd.DataFrame({
+            "line_id": pdf["line_id"].astype("int64"), "pos": pdf["pos"].astype("int32"),
+            "word": key[0], "n": counts,
+        })
+        return out, (int(counts[-1]),)
+
+
+class CountTumblingScan(_Scan):
+    """Groups of ``size`` arrivals: ``id, first_seq, last_seq, n, sum_vc``; the tail waits in state."""
+
+    state_schema = "last_seq bigint, pend_seq array<bigint>, pend_vc array<bigint>"
+
+    def __init__(self, size: int = 5):
+        self.size = size
+        self.output_schema = "id string, first_seq bigint, last_seq bigint, n bigint, sum_vc bigint"
+
+    def step(self, key, pdf, state):
+        last_seq, pend_seq, pend_vc = state or (None, [], [])
+        seqs = np.concatenate([np.asarray(pend_seq or [], dtype="int64"), pdf["seq"].to_numpy(dtype="int64")])
+        vcs = pd.concat([pd.Series(list(pend_vc or []), dtype="float64"), pdf["vc"].astype("float64")],
+                        ignore_index=True).to_numpy()
+        full = len(seqs) // self.size * self.size
+        rows = []
+        for g in range(0, full, self.size):
+            v = vcs[g:g + self.size]
+            present = ~np.isnan(v)
+            rows.append((key[0], int(seqs[g]), int(seqs[g + self.size - 1]), self.size,
+                         int(np.nansum(v)) if present.any() else None))
+        out = pd.DataFrame(rows, columns=["id", "first_seq", "last_seq", "n", "sum_vc"]).astype(
+            {"first_seq": "int64", "last_seq": "int64", "n": "int64", "sum_vc": "Int64"})
+        rest_v = [None if np.isnan(x) else int(x) for x in vcs[full:]]
+        return out, (int(pdf["seq"].iloc[-1]), [int(s) for s in seqs[full:]], rest_v)
+
+
+class CountSlidingScan(_Scan):
+    """At every ``slide``-th arrival, the last ``size`` arrivals: ``id, last_seq, n, sum_vc``."""
+
+    state_schema = "last_seq bigint, k bigint, tail_vc array<bigint>"
+
+    def __init__(self, size: int = 5, slide: int = 2):
+        self.size, self.slide = size, slide
+        self.output_schema = "id string, last_seq bigint, n bigint, sum_vc bigint"
+
+    def step(self, key, pdf, state):
+        last_seq, k, tail_vc = state or (None, 0, [])
+        tail = list(tail_vc or [])
+        vcs = [None if pd.isna(v) else int(v) for v in pdf["vc"]]
+        seqs = pdf["seq"].to_numpy(dtype="int64")
+        window = tail + vcs
+        offset = len(tail)
+        rows = []
+        for i in range(len(vcs)):
+            kk = k + i + 1
+            if kk % self.slide == 0:
+                held = window[max(0, offset + i - self.size + 1): offset + i + 1]
+                present = [v for v in held if v is not None]
+                rows.append((key[0], int(seqs[i]), len(held), sum(present) if present else None))
+        out = pd.DataFrame(rows, columns=["id", "last_seq", "n", "sum_vc"]).astype(
+            {"last_seq": "int64", "n": "int64", "sum_vc": "Int64"})
+        return out, (int(seqs[-1]), k + len(vcs), window[-(self.size - 1):])
+
+
+class TotalsScan(_Scan):
+    """Current totals per key, emitted for every key that changed in the batch."""
+
+    output_schema = ("id string, n bigint, sum_vc bigint, min_vc int, max_vc int, "
+                     "last_seq bigint, last_ts bigint")
+    state_schema = "last_seq bigint, n bigint, has_sum boolean, total bigint, lo bigint, hi bigint, last_ts bigint"
+
+    def step(self, key, pdf, state):
+        last_seq, n, has_sum, total, lo, hi, last_ts = state or (None, 0, False, 0, None, None, None)
+        vc = pdf["vc"].dropna().astype("int64")
+        n = int(n) + len(pdf)
+        if len(vc):
+            has_sum, total = True, int(total) + int(vc.sum())
+            lo = int(vc.min()) if lo is None else min(int(lo), int(vc.min()))
+            hi = int(vc.max()) if hi is None else max(int(hi), int(vc.max()))
+        last_seq, last_ts = int(pdf["seq"].iloc[-1]), _opt_int(pdf["ts"].iloc[-1])
+        out = pd.DataFrame([(key[0], n, total if has_sum else None, lo, hi, last_seq, last_ts)],
+                           columns=["id", "n", "sum_vc", "min_vc", "max_vc", "last_seq", "last_ts"]).astype(
+            {"n": "int64", "sum_vc": "Int64", "min_vc": "Int32", "max_vc": "Int32", "last_seq": "int64",
+             "last_ts": "Int64"})
+        return out, (last_seq, n, has_sum, total, lo, hi, last_ts)
+
+
+def keyed_scan(stream: DataFrame, scan: _Scan) -> DataFrame:
+    """Apply ``scan`` per key of ``stream`` with state kept across micro-batches (append mode)."""
+    order = scan.order
+
+    def run(key, frames, state: GroupState):
+        saved = state.get if state.exists else None
+        last = saved[0] if saved is not None and order == ["seq"] else None
+        pdf = _arrivals(frames, last, order)
+        if len(pdf) == 0:
+            return
+        out, new_state = scan.step(key, pdf, saved)
+        state.update(new_state)
+        if len(out):
+            yield out
+
+    return stream.groupBy(*scan.key_cols).applyInPandasWithState(
+        run, scan.output_schema, scan.state_schema, "append", GroupStateTimeout.NoTimeout
+    )
