@@ -232,21 +232,26 @@ def _valid_lines_with_end(spark, data_dir, out):
     return rows.unionByName(control).withWatermark("arrived_at", "0 seconds"), schema
 
 
-def _arrival_window_job(spark, data_dir, out, job, windowing, aggregate, schema_out):
+def _arrival_window_job(spark, data_dir, out, job, windowing, aggregate, schema_out, end_of_input=True):
     """Windows of arrival time in append mode: each window is written once, when it closes.
 
-    After the stored feed drains, an end-of-input marker closes the windows still open.
+    With ``end_of_input`` the feed is complete: after it drains, an end-of-input
+    marker closes the windows still open, and the stream accepts no later rows.
+    Without it the job only stops, and a later run resumes from the checkpoint.
     """
     out = _out(spark, job, out)
     rows, schema = _valid_lines_with_end(spark, data_dir, out)
     result = aggregate(rows.groupBy("id", windowing(F.col("arrived_at")).alias("w")))
     drain(_files(result, out))
-    end_marker(spark, f"{out}/control", schema, "arrived_at")
-    drain(_files(result, out))
+    if end_of_input:
+        end_marker(spark, f"{out}/control", schema, "arrived_at")
+        drain(_files(result, out))
     return _read(spark, out, schema_out)
 
 
-def window_reduce_arrival(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def window_reduce_arrival(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True
+) -> DataFrame:
     """Per sensor and 10 s window of arrival time: latest-arrived ``ts`` and summed ``vc``."""
     return _arrival_window_job(
         spark, data_dir, out, "window_reduce_arrival",
@@ -254,10 +259,13 @@ def window_reduce_arrival(spark: SparkSession, data_dir: str, out: str | None =
         lambda g: g.agg(F.max_by("ts", "seq").alias("ts"), F.sum(F.col("vc").cast("bigint")).alias("vc")).select(
             "id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ts", "vc"),
         "id string, window_start timestamp, window_end timestamp, ts bigint, vc bigint",
+        end_of_input,
     )
 
 
-def window_aggregate_arrival(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def window_aggregate_arrival(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True
+) -> DataFrame:
     """Per sensor and 10 s window of arrival time: the sum of ``vc`` delivered as text."""
     return _arrival_window_job(
         spark, data_dir, out, "window_aggregate_arrival",
@@ -266,10 +274,13 @@ def window_aggregate_arrival(spark: SparkSession, data_dir: str, out: str | None
             "id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
             F.col("s").cast("string").alias("sum_vc")),
         "id string, window_start timestamp, window_end timestamp, sum_vc string",
+        end_of_input,
     )
 
 
-def window_sliding_arrival(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def window_sliding_arrival(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True
+) -> DataFrame:
     """Per sensor, count and sum over 10 s windows of arrival time starting every 2 s."""
     return _arrival_window_job(
         spark, data_dir, out, "window_sliding_arrival",
@@ -277,10 +288,13 @@ def window_sliding_arrival(spark: SparkSession, data_dir: str, out: str | None =
         lambda g: g.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("bigint")).alias("sum_vc")).select(
             "id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "sum_vc"),
         "id string, window_start timestamp, window_end timestamp, n bigint, sum_vc bigint",
+        end_of_input,
     )
 
 
-def window_session_arrival(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def window_session_arrival(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True
+) -> DataFrame:
     """Per sensor, sessions of arrival time split by more than 10 s of silence."""
     return _arrival_window_job(
         spark, data_dir, out, "window_session_arrival",
@@ -288,17 +302,20 @@ def window_session_arrival(spark: SparkSession, data_dir: str, out: str | None =
         lambda g: g.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("bigint")).alias("sum_vc")).select(
             "id", F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"), "n", "sum_vc"),
         "id string, session_start timestamp, session_end timestamp, n bigint, sum_vc bigint",
+        end_of_input,
     )
 
 
 # Event-time windows with a shared lateness rule ------------------------------------------------
 
 
-def _late_aware_job(spark, out, readings: DataFrame, size, delay, summarize, schema_out):
+def _late_aware_job(spark, out, readings: DataFrame, size, delay, summarize, schema_out, end_of_input=True):
+    """Run the late-aware window report; with ``end_of_input``, also report the windows still open."""
     windows = LateAwareWindows(f"{out}/windows", size, delay, summarize)
     writer = readings.writeStream.foreachBatch(windows.process).option("checkpointLocation", f"{out}/checkpoint")
     drain(writer)
-    windows.finish(spark)
+    if end_of_input:
+        windows.finish(spark)
     return windows.read(spark, schema_out)
 
 
@@ -313,29 +330,35 @@ REPORT_SCHEMA = ("id string, window_start timestamp, window_end timestamp, n big
                  "readings array<struct<seq:bigint,ts:bigint,vc:int>>")
 
 
-def event_window_report_monotonic(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def event_window_report_monotonic(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True
+) -> DataFrame:
     """Every 10 s event-time window per sensor with all its readings, tolerating no disorder."""
     out = _out(spark, "event_window_report_monotonic", out)
     readings = _valid_readings_stream(spark, data_dir, out)
-    report = _late_aware_job(spark, out, readings, "10 seconds", "0 seconds", window_report, REPORT_SCHEMA)
+    report = _late_aware_job(spark, out, readings, "10 seconds", "0 seconds", window_report, REPORT_SCHEMA, end_of_input)
     return report.select("id", "window_start", "window_end", "n", "readings")
 
 
-def event_window_report_bounded(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def event_window_report_bounded(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True
+) -> DataFrame:
     """Every 10 s event-time window per sensor with all its readings, tolerating 3 s of disorder."""
     out = _out(spark, "event_window_report_bounded", out)
     readings = _valid_readings_stream(spark, data_dir, out)
-    report = _late_aware_job(spark, out, readings, "10 seconds", "3 seconds", window_report, REPORT_SCHEMA)
+    report = _late_aware_job(spark, out, readings, "10 seconds", "3 seconds", window_report, REPORT_SCHEMA, end_of_input)
     return report.select("id", "window_start", "window_end", "n", "readings")
 
 
-def sensor_hourly_stats_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def sensor_hourly_stats_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True
+) -> DataFrame:
     """Hourly event-time statistics per sensor, 10 minutes of disorder tolerated, appended when closed."""
     out = _out(spark, "sensor_hourly_stats_stream", out)
     readings = _valid_readings_stream(spark, data_dir, out, quarantine=True)
     schema = ("id string, window_start timestamp, window_end timestamp, n bigint, sum_vc bigint, "
               "min_vc int, max_vc int")
-    report = _late_aware_job(spark, out, readings, "1 hour", "600 seconds", window_stats, schema)
+    report = _late_aware_job(spark, out, readings, "1 hour", "600 seconds", window_stats, schema, end_of_input)
     return report.select("id", "window_start", "window_end", "n", "sum_vc", "min_vc", "max_vc")
 
 
@@ -343,11 +366,13 @@ def _distinct_summary(kept: DataFrame) -> DataFrame:
     return window_summary(kept.dropDuplicates(["seq"]))
 
 
-def window_tumbling_event_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def window_tumbling_event_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True
+) -> DataFrame:
     """Per sensor and 10 s event-time window on a stream with 3 s of tolerated disorder."""
     out = _out(spark, "window_tumbling_event_stream", out)
     readings = stream_table(spark, data_dir, "sensor_readings")
     schema = "id string, window_start timestamp, window_end timestamp, n bigint, last_ts bigint, sum_vc bigint"
-    report = _late_aware_job(spark, out, readings, "10 seconds", "3 seconds", _distinct_summary, schema)
+    report = _late_aware_job(spark, out, readings, "10 seconds", "3 seconds", _distinct_summary, schema, end_of_input)
     return report.select("id", "window_start", "window_end", "n", "last_ts", "sum_vc")
 
