@@ -249,8 +249,9 @@ def running_aggregates(
         chunk = F.lit(0).cast("bigint")
     else:
         lo, width = cut
-        chunk = F.floor((F.col(order[0]) - F.lit(lo)) / F.lit(width)).cast("bigint")
-    rows = df.withColumn(_KEY, key).withColumn(_CHUNK, chunk).repartition(_KEY, _CHUNK)
+        chunk = F.expr(f"({order[0]} - {lo}) div {width}")
+    tagged = df.withColumn(_KEY, key).withColumn(_CHUNK, chunk)
+    rows = tagged.repartition(_KEY, _CHUNK)
     if dedup:
         rows = rows.dropDuplicates([_KEY, _CHUNK, *df.columns])
     w = (
@@ -270,7 +271,11 @@ def running_aggregates(
     partial_cols = {}
     for agg in aggs:
         partial_cols.update(agg.partial())
-    partials = rows.groupBy(_KEY, _CHUNK).agg(*[e.alias(n) for n, e in partial_cols.items()])
+    # Copies of a row change sums and counts only; other partials are taken straight
+    # from the scan, aggregated map-side, so only per-chunk summaries are shuffled.
+    needs_distinct = dedup and any(isinstance(a, (RunningSum, RunningCount)) for a in aggs)
+    source = rows if needs_distinct else tagged
+    partials = source.groupBy(_KEY, _CHUNK).agg(*[e.alias(n) for n, e in partial_cols.items()])
     wp = Window.partitionBy(_KEY).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = {}
     for agg in aggs:
