@@ -19,7 +19,7 @@ from keyflow.session import run_dir
 from keyflow.sources.tables import stream_table
 from keyflow.streaming import keyed_state as K
 from keyflow.streaming.event_windows import LateAwareWindows
-from keyflow.streaming.runner import control_stream, drain, end_marker
+from keyflow.streaming.runner import control_stream, drain, end_marker, run
 from keyflow.streaming.sinks import UpsertTable
 
 READINGS_SCHEMA = "seq bigint, id string, ts bigint, vc int"
@@ -164,13 +164,17 @@ def readings_replay_dedup(spark: SparkSession, data_dir: str, out: str | None =
     return _read(spark, out, READINGS_SCHEMA)
 
 
-def resumable_delivery(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def resumable_delivery(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """Typed readings delivered to files with a commit log; a restart neither loses nor repeats rows.
 
-    Live, the query runs with a 2-second trigger; a stored feed drains at once.
+    With ``every`` (for example ``"2 seconds"``) the query runs live and
+    commits a batch at that interval; without, a stored feed drains at once.
+    Returns the committed rows (so far, when live).
     """
     out = _out(spark, "resumable_delivery", out)
-    drain(_files(stream_table(spark, data_dir, "sensor_readings"), out))
+    run(_files(stream_table(spark, data_dir, "sensor_readings"), out), every)
     return _read(spark, out, READINGS_SCHEMA)
 
 

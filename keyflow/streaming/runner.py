@@ -30,6 +30,17 @@ def drain(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+def run(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+    """Drain everything available (``every=None``), or start a live query triggered every ``every``.
+
+    A live query keeps running; the caller stops it.  Its checkpoint lets a
+    later start resume where it stopped.
+    """
+    if every is None:
+        return drain(writer)
+    return writer.trigger(processingTime=every).start()
+
+
 def control_stream(spark: SparkSession, control_dir: str, schema: str) -> DataFrame:
     """Stream of marker rows dropped into ``control_dir`` (one sub-folder per marker)."""
     return spark.readStream.schema(schema).parquet(f"{control_dir}/*/*.parquet")

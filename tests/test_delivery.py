@@ -100,3 +100,19 @@ def test_numbered_records_bounded_and_paced(spark, scratch_dir):
     values = [r.value for r in spark.table("numbers_paced").collect()]
     assert len(values) >= 20 and all(v.startswith("Number:") for v in values)
     assert sorted(int(v.split(":")[1]) for v in values)[:5] == [0, 1, 2, 3, 4]
+
+
+def test_live_delivery_commits_on_its_trigger(spark, scratch_dir):
+    """Started live, the job commits batches on its interval; stopped and restarted, it repeats nothing."""
+    from keyflow.plans import streams
+
+    out = os.path.join(scratch_dir, "live")
+    streams.resumable_delivery(spark, data_dir("sf0.001"), out, every="2 seconds")
+    deadline = time.time() + 60
+    while time.time() < deadline and not os.path.exists(os.path.join(out, "table", "_spark_metadata", "0")):
+        time.sleep(0.5)
+    for query in spark.streams.active:
+        query.stop()
+    got = streams.resumable_delivery(spark, data_dir("sf0.001"), out)
+    total = pq.read_metadata(os.path.join(data_dir("sf0.001"), "sensor_readings.parquet")).num_rows
+    assert got.count() == total
