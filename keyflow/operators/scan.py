@@ -244,18 +244,21 @@ def running_aggregates(
     if rows_per_chunk is None:
         rows_per_chunk = int_conf(df.sparkSession, ROWS_PER_CHUNK_CONF, DEFAULT_ROWS_PER_CHUNK)
     cut = chunk_width(df, order[0], rows_per_chunk)
-    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    if cut is None:
-        chunk = F.lit(0).cast("bigint")
-    else:
+    # Partition by the real key and chunk columns only: a constant column would be
+    # folded away by the optimizer and break the partitioning the steps share.
+    tagged, parts = df, []
+    if keys:
+        tagged = tagged.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+        parts.append(_KEY)
+    if cut is not None:
         lo, width = cut
-        chunk = F.expr(f"({order[0]} - {lo}) div {width}")
-    tagged = df.withColumn(_KEY, key).withColumn(_CHUNK, chunk)
-    rows = tagged.repartition(_KEY, _CHUNK)
+        tagged = tagged.withColumn(_CHUNK, F.expr(f"({order[0]} - {lo}) div {width}"))
+        parts.append(_CHUNK)
+    rows = tagged.repartition(*parts) if parts else tagged
     if dedup:
-        rows = rows.dropDuplicates([_KEY, _CHUNK, *df.columns])
+        rows = rows.dropDuplicates([*parts, *df.columns])
     w = (
-        Window.partitionBy(_KEY, _CHUNK)
+        (Window.partitionBy(*parts) if parts else Window)
         .orderBy(*_order_cols(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
@@ -264,7 +267,7 @@ def running_aggregates(
     for agg in aggs:
         for name, expr in agg.running(w).items():
             running_cols[cur + name] = expr
-    windowed = rows.select(*keep, _KEY, _CHUNK, *[e.alias(n) for n, e in running_cols.items()])
+    windowed = rows.select(*keep, *parts, *[e.alias(n) for n, e in running_cols.items()])
     if cut is None:
         return windowed.select(*keep, *[agg.result(cur).alias(agg.name) for agg in aggs])
 
@@ -275,11 +278,11 @@ def running_aggregates(
     # from the scan, aggregated map-side, so only per-chunk summaries are shuffled.
     needs_distinct = dedup and any(isinstance(a, (RunningSum, RunningCount)) for a in aggs)
     source = rows if needs_distinct else tagged
-    partials = source.groupBy(_KEY, _CHUNK).agg(*[e.alias(n) for n, e in partial_cols.items()])
-    wp = Window.partitionBy(_KEY).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    partials = source.groupBy(*parts).agg(*[e.alias(n) for n, e in partial_cols.items()])
+    wp = (Window.partitionBy(_KEY) if keys else Window).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = {}
     for agg in aggs:
         carry_cols.update(agg.carry(wp))
-    carried = partials.select(_KEY, _CHUNK, *[e.alias(car + n) for n, e in carry_cols.items()])
-    joined = windowed.join(carried, [_KEY, _CHUNK], "left")
+    carried = partials.select(*parts, *[e.alias(car + n) for n, e in carry_cols.items()])
+    joined = windowed.join(carried, parts, "left")
     return joined.select(*keep, *[agg.combine(cur, car).alias(agg.name) for agg in aggs])

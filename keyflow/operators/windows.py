@@ -113,19 +113,20 @@ def sessions(
     """
     gap_s = _interval_seconds(gap)
     base = rows.select(key, time.alias("_t"), F.col(value).alias("_v"), *(dedup_on or []))
-    if dedup_on:
-        base = base.dropDuplicates([key, *dedup_on])
-    base = base.withColumn("_ts", F.unix_micros("_t"))
-    return _chunked_sessions(base, key, gap_s * 1_000_000)
+    base = base.withColumn("_ts", F.unix_micros("_t")).drop("_t")
+    return _chunked_sessions(base, key, gap_s * 1_000_000, dedup_on or [])
 
 
 SESSION_CHUNK_MICROS = 6 * 3600 * 1_000_000
 
 
-def _chunked_sessions(base: DataFrame, key: str, gap_us: int) -> DataFrame:
+def _chunked_sessions(base: DataFrame, key: str, gap_us: int, dedup_on: list[str]) -> DataFrame:
     kcol = F.struct(F.col(key)).alias("_k")
-    rows = base.withColumn("_k", kcol).withColumn("_c", F.floor(F.col("_ts") / SESSION_CHUNK_MICROS))
+    rows = base.withColumn("_k", kcol).withColumn("_c", F.expr(f"_ts div {SESSION_CHUNK_MICROS}"))
     rows = rows.repartition("_k", "_c")
+    if dedup_on:
+        # Copies share key and time, so they meet in the same (key, chunk) partition.
+        rows = rows.dropDuplicates(["_k", "_c", *dedup_on])
     w = Window.partitionBy("_k", "_c").orderBy("_ts")
     local = (
         rows.withColumn("_prev", F.lag("_ts").over(w))

@@ -44,11 +44,20 @@ class UpsertTable:
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def format_in_zone(time_col: str, pattern: str, session_zone: str, zone: str = "UTC"):
+    """``time_col`` (an instant) formatted as wall-clock time in ``zone``, whatever the session zone."""
+    wall = F.convert_timezone(F.lit(session_zone), F.lit(zone), F.col(time_col).cast("timestamp_ntz"))
+    return F.date_format(wall, pattern)
+
+
 def write_time_buckets(
-    lines: DataFrame, path: str, time_col: str, pattern: str = "yyyy-MM-dd HH", value: str = "value"
+    lines: DataFrame, path: str, time_col: str, pattern: str = "yyyy-MM-dd HH", value: str = "value",
+    zone: str = "UTC",
 ) -> None:
-    """UTF-8 text files, one folder ``bucket=<formatted time>`` per bucket of ``time_col``."""
-    out = lines.select(F.col(value).alias("value"), F.date_format(time_col, pattern).alias("bucket"))
+    """UTF-8 text files, one folder ``bucket=<time formatted in zone>`` per bucket of ``time_col``."""
+    session_zone = lines.sparkSession.conf.get("spark.sql.session.timeZone")
+    bucket = format_in_zone(time_col, pattern, session_zone, zone)
+    out = lines.select(F.col(value).alias("value"), bucket.alias("bucket"))
     out.write.mode("overwrite").partitionBy("bucket").text(path)
 
 

@@ -116,3 +116,17 @@ def test_live_delivery_commits_on_its_trigger(spark, scratch_dir):
     got = streams.resumable_delivery(spark, data_dir("sf0.001"), out)
     total = pq.read_metadata(os.path.join(data_dir("sf0.001"), "sensor_readings.parquet")).num_rows
     assert got.count() == total
+
+
+def test_time_buckets_are_utc_in_any_session_zone(spark, scratch_dir):
+    from keyflow.streaming.sinks import read_time_buckets, write_time_buckets
+
+    rows = spark.createDataFrame([("a", 1772409600), ("b", 1772413199)], "value string, t long").select(
+        "value", F.timestamp_seconds("t").alias("arrived_at"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        write_time_buckets(rows, os.path.join(scratch_dir, "b"), "arrived_at")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    got = sorted((r.value, r.bucket) for r in read_time_buckets(spark, os.path.join(scratch_dir, "b")).collect())
+    assert got == [("a", "2026-03-02 00"), ("b", "2026-03-02 00")]
