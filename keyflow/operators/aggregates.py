@@ -111,3 +111,26 @@ def arrival_numbers(readings: DataFrame, keys: list[str] | None = None) -> DataF
         _readings(readings), keys, ["seq"], [RunningCount("k")], dedup=True,
     )
     return out.withColumn("k", F.col("k").cast("bigint"))
+
+
+def fault_runs(readings: DataFrame, fault: int = -1) -> DataFrame:
+    """Per sensor, runs of consecutive fault readings (``vc == fault``) in arrival order.
+
+    Gaps and islands on two running counts: within a run, the arrival number
+    minus the number of faults so far is constant.  Result: ``id, first_seq,
+    last_seq, n, first_ts, last_ts`` per run.
+    """
+    is_fault = F.coalesce(F.col("vc") == F.lit(fault), F.lit(False))
+    counted = running_aggregates(
+        _readings(readings).withColumn("_f", is_fault.cast("int")), ["id"], ["seq"],
+        [RunningCount("k"), RunningSum("faults", F.col("_f"))],
+        keep=["seq", "id", "ts", "_f"], dedup=True,
+    )
+    runs = counted.where(F.col("_f") == 1).withColumn("_run", F.col("k") - F.col("faults"))
+    return runs.groupBy("id", "_run").agg(
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.count(F.lit(1)).alias("n"),
+        F.min_by("ts", "seq").alias("first_ts"),
+        F.max_by("ts", "seq").alias("last_ts"),
+    ).drop("_run")

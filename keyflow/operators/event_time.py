@@ -76,3 +76,27 @@ def window_summary(kept: DataFrame, key: str = "id") -> DataFrame:
         F.max_by("ts", "seq").alias("last_ts"),
         F.sum(F.col("vc").cast("bigint")).alias("sum_vc"),
     )
+
+
+def late_share_by_delay(
+    readings: DataFrame, delays_s: list[int], size: str = "10 seconds"
+) -> DataFrame:
+    """For each candidate delay, how many readings a window of ``size`` would drop as late.
+
+    The greatest earlier event time does not depend on the delay, so one scan
+    serves every candidate: ``delay_s, readings, late, late_share``.
+    """
+    size_s = _interval_seconds(size)
+    scanned = running_aggregates(
+        readings.select("seq", "ts"), [], ["seq"], [RunningExtreme("_prior", F.col("ts"), True)],
+        inclusive=False,
+    )
+    end = window_start_seconds("ts", size_s) + size_s
+    per_delay = scanned.select(
+        F.explode(F.array(*[F.lit(d).cast("int") for d in delays_s])).alias("delay_s"), "_prior", end.alias("_end")
+    )
+    late = F.coalesce(F.col("_prior") >= F.col("_end") + F.col("delay_s"), F.lit(False))
+    return per_delay.groupBy("delay_s").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(late.cast("bigint")).alias("late"),
+    ).withColumn("late_share", F.round(F.col("late") / F.col("readings"), 6))

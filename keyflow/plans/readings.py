@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.rendering import render_reading
 from keyflow.operators import transforms as T
-from keyflow.operators.event_time import flag_late
+from keyflow.operators.event_time import flag_late, late_share_by_delay
 from keyflow.plans._io import report_counts, write_parquet
 from keyflow.session import run_dir
 from keyflow.sources.tables import read_table
@@ -92,3 +92,10 @@ def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet(rows, out, ["late"])
     written = spark.read.parquet(out)
     return written.select("seq", "id", "ts", "window_start", F.col("late").cast("boolean").alias("late"))
+
+
+def late_share_by_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many valid readings 10 s event-time windows would drop as late for delays of
+    0 s, 3 s, 1 min and 10 min, to choose a watermark delay from the feed's own disorder."""
+    valid = T.valid_readings(T.parse_lines(read_table(spark, data_dir, "reading_lines"), keep=["seq"]))
+    return late_share_by_delay(valid.select("seq", "ts"), [0, 3, 60, 600], "10 seconds")

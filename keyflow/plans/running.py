@@ -40,3 +40,8 @@ def running_min_by_vc(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_reduce_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and arrival: the fold keeping the latest-arrived ``ts`` and the summed ``vc``."""
     return A.running_reduce(_readings(spark, data_dir))
+
+
+def sensor_fault_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, runs of consecutive fault readings (level -1) in arrival order, with their extent."""
+    return A.fault_runs(_readings(spark, data_dir), -1)

@@ -326,6 +326,31 @@ WITH {_PARSED}
 SELECT id, ts, vc FROM valid
 """
 
+# Runs of consecutive fault readings (vc = -1) per sensor in arrival order (gaps and islands).
+FAULT_RUNS = f"""
+WITH {_ARRIVALS},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS k,
+         sum(CASE WHEN vc = -1 THEN 1 ELSE 0 END) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS f
+  FROM arrivals)
+SELECT id, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS n,
+       arg_min(ts, seq) AS first_ts, arg_max(ts, seq) AS last_ts
+FROM numbered WHERE vc = -1 GROUP BY id, k - f
+"""
+
+LATE_SHARE_BY_DELAY = f"""
+WITH {_PARSED},
+flagged AS (
+  SELECT ts - ((ts % 10) + 10) % 10 + 10 AS window_end,
+         max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM valid),
+delays AS (SELECT unnest([0, 3, 60, 600]) AS delay_s)
+SELECT CAST(d.delay_s AS INTEGER) AS delay_s, count(*) AS readings,
+       CAST(sum(CASE WHEN prior >= window_end + d.delay_s THEN 1 ELSE 0 END) AS BIGINT) AS late,
+       round(sum(CASE WHEN prior >= window_end + d.delay_s THEN 1 ELSE 0 END) / count(*), 6) AS late_share
+FROM flagged, delays d GROUP BY d.delay_s
+"""
+
 ORACLES: dict[str, str] = {
     "window_tumbling_event": TUMBLING_EVENT_WINDOWS,
     "window_session_event": EVENT_SESSIONS,
@@ -355,6 +380,8 @@ ORACLES: dict[str, str] = {
     "partition_global": FIRST_PARTITION,
     "partition_custom": PLACED_BY_VALUE,
     "keyed_inner_join": KEYED_INNER_JOIN,
+    "sensor_fault_runs": FAULT_RUNS,
+    "late_share_by_delay": LATE_SHARE_BY_DELAY,
 }
 
 STREAM_ORACLES: dict[str, str] = {

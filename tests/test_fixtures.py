@@ -48,16 +48,17 @@ def test_tokens(spark):
 
 
 def test_word_count_and_running_word_count(spark, scan_mode):
-    lines = spark.createDataFrame([(0, "Hello World"), (1, "Hello Java"), (2, "Hello Flink")],
+    lines = spark.createDataFrame([(0, "Hello World"), (1, "Hello Java"), (2, "Hello Spark")],
                                   "line_id bigint, value string")
     counts = {r["word"]: r["n"] for r in A.word_count(lines).collect()}
-    assert counts == {"Hello": 3, "World": 1, "Java": 1, "Flink": 1}
+    assert counts == {"Hello": 3, "World": 1, "Java": 1, "Spark": 1}
     running = A.running_word_count(lines).orderBy("line_id", "pos").collect()
     assert [(r.word, r.n) for r in running] == [
-        ("Hello", 1), ("World", 1), ("Hello", 2), ("Java", 1), ("Hello", 3), ("Flink", 1)]
+        ("Hello", 1), ("World", 1), ("Hello", 2), ("Java", 1), ("Hello", 3), ("Spark", 1)]
 
 
 def test_parse_reading_lines(spark):
+    # Malformed lines made up for the test: spaces, short lines, decimals, overflow, a carriage return.
     cases = {
         "s1,1,2": ("s1", 1, 2),
         "s1,+1,-2,extra": ("s1", 1, -2),
@@ -81,6 +82,7 @@ def test_parse_reading_lines(spark):
 
 
 def test_parse_int_text(spark):
+    # Edge-case texts made up for the test.
     texts = ["+8", "-0", "00042", "", " 1", "1e3", "12.0", "0x1f", "1,000", "2147483647", "2147483648", None]
     df = spark.createDataFrame([(t,) for t in texts], "value string")
     got = [r[0] for r in df.select(parse_int_text("value", "int")).collect()]
