@@ -29,11 +29,20 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _arrivals(frames: Iterator[pd.DataFrame], last_seq, order: list[str]) -> pd.DataFrame:
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf.sort_values(order, kind="stable").drop_duplicates(order[:1] if order == ["seq"] else order)
-    if last_seq is not None:
-        pdf = pdf[pdf[order[0]] > last_seq] if order == ["seq"] else pdf
+def _arrivals(frames: Iterator[pd.DataFrame], last_seq, order: list[str], dedup: bool) -> pd.DataFrame:
+    """The key's rows of this batch in arrival order; copies and already-seen arrivals dropped."""
+    parts = list(frames)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(pdf) > 1:
+        if len(order) == 1:
+            if not pdf[order[0]].is_monotonic_increasing:
+                pdf = pdf.sort_values(order[0], kind="stable")
+        else:
+            pdf = pdf.iloc[np.lexsort([pdf[c].to_numpy() for c in reversed(order)])]
+        if dedup:
+            pdf = pdf.drop_duplicates(order[:1])
+    if dedup and last_seq is not None:
+        pdf = pdf[pdf[order[0]].to_numpy() > last_seq]
     return pdf.reset_index(drop=True)
 
 
@@ -58,6 +67,7 @@ class _Scan:
 
     key_cols: list[str] = ["id"]
     order: list[str] = ["seq"]
+    dedup: bool = True
     output_schema: str
     state_schema: str
 
@@ -160,6 +170,7 @@ class WordCountScan(_Scan):
 
     key_cols = ["word"]
     order = ["line_id", "pos"]
+    dedup = False
     output_schema = "line_id bigint, pos int, word string, n bigint"
     state_schema = "n bigint"
 
@@ -167,7 +178,7 @@ class WordCountScan(_Scan):
         (n,) = state or (0,)
         counts = np.arange(1, len(pdf) + 1, dtype="int64") + int(n)
         out = pd.DataFrame({
-            "line_id": pdf["line_id"].astype("int64"), "pos": pdf["pos"].astype("int32"),
+            "line_id": pdf["line_id"].to_numpy(dtype="int64"), "pos": pdf["pos"].to_numpy(dtype="int32"),
             "word": key[0], "n": counts,
         })
         return out, (int(counts[-1]),)
@@ -253,12 +264,12 @@ class TotalsScan(_Scan):
 
 def keyed_scan(stream: DataFrame, scan: _Scan) -> DataFrame:
     """Apply ``scan`` per key of ``stream`` with state kept across micro-batches (append mode)."""
-    order = scan.order
+    order, dedup = scan.order, scan.dedup
 
     def run(key, frames, state: GroupState):
         saved = state.get if state.exists else None
-        last = saved[0] if saved is not None and order == ["seq"] else None
-        pdf = _arrivals(frames, last, order)
+        last = saved[0] if saved is not None and dedup else None
+        pdf = _arrivals(frames, last, order, dedup)
         if len(pdf) == 0:
             return
         out, new_state = scan.step(key, pdf, saved)
