@@ -25,18 +25,21 @@ def _interval_seconds(size: str) -> int:
 
 
 def tumbling_windows(
-    readings: DataFrame, size: str = "10 seconds", time: Column | None = None, key: str = "id"
+    readings: DataFrame, size: str = "10 seconds", time: Column | None = None, key: str = "id",
+    slide: str | None = None,
 ) -> DataFrame:
     """Per key and epoch-aligned window ``[start, start + size)``: count, last-arrived ts, sum.
 
-    ``time`` defaults to the event time ``ts`` (epoch seconds).  Copies of an
+    ``time`` defaults to the event time ``ts`` (epoch seconds); pass the arrival
+    time for windows of processing time.  With ``slide`` the windows overlap:
+    one starts every ``slide`` and each row falls in ``size / slide`` of them.  Copies of an
     arrival are removed in the same exchange that groups the windows: the rows
     are hash-partitioned once by ``(key, window)``, then deduplicated and
     aggregated locally.
     """
     t = seconds_to_time("ts") if time is None else time
     rows = (
-        readings.select(key, "seq", "ts", "vc", F.window(t, size).alias("w"))
+        readings.select(key, "seq", "ts", "vc", (F.window(t, size, slide) if slide else F.window(t, size)).alias("w"))
         .select(key, "seq", "ts", "vc", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
         .repartition(key, "window_start")
         .dropDuplicates([key, "window_start", "window_end", "seq", "ts", "vc"])

@@ -231,3 +231,13 @@ def test_distribution(spark):
     keyed = D.by_key(readings(spark, FOUR + [(9, None, 1, 1), (10, None, 2, 2)]), 8, "id")
     assert keyed.groupBy("id").agg(F.countDistinct("part").alias("d")).where("d > 1").count() == 0
     assert {r.part for r in D.to_first_partition(nums.repartition(3)).collect()} == {0}
+
+
+def test_rows_in_order_and_sliding_windows(spark):
+    from keyflow.sources.collection import from_rows
+
+    df = from_rows(spark, [("k", 11, 1), ("k", 3, 2)], "id string, ts bigint, vc int")
+    assert [(r.seq, r.ts) for r in df.orderBy("seq").collect()] == [(0, 11), (1, 3)]
+    starts = W.tumbling_windows(df.where("seq = 0"), "10 seconds", slide="2 seconds").select(
+        F.unix_seconds("window_start").alias("s")).collect()
+    assert sorted(r.s for r in starts) == [2, 4, 6, 8, 10]
