@@ -157,9 +157,14 @@ def latest_reading_per_sensor(spark: SparkSession, data_dir: str, out: str | Non
 
 
 def readings_replay_dedup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Typed readings with replayed rows (same ``seq``) removed, appended to a table."""
+    """Typed readings with replayed rows (same ``seq``) removed, appended to a table.
+
+    A replay repeats an earlier arrival of the same sensor, and each sensor's
+    arrivals come in rising ``seq``, so the state is one last ``seq`` per
+    sensor rather than every ``seq`` ever seen.
+    """
     out = _out(spark, "readings_replay_dedup", out)
-    distinct = stream_table(spark, data_dir, "sensor_readings").dropDuplicates(["seq"])
+    distinct = K.keyed_scan(stream_table(spark, data_dir, "sensor_readings"), K.DedupScan())
     drain(_files(distinct, out))
     return _read(spark, out, READINGS_SCHEMA)
 

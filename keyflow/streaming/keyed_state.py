@@ -239,6 +239,20 @@ class CountSlidingScan(_Scan):
         return out, (int(seqs[-1]), k + len(vcs), window[-(self.size - 1):])
 
 
+class DedupScan(_Scan):
+    """Arrivals with copies removed: ``seq, id, ts, vc``; state is the key's last ``seq``."""
+
+    output_schema = "seq bigint, id string, ts bigint, vc int"
+    state_schema = "last_seq bigint"
+
+    def step(self, key, pdf, state):
+        out = pd.DataFrame({
+            "seq": pdf["seq"].to_numpy(dtype="int64"), "id": key[0],
+            "ts": pdf["ts"].astype("Int64"), "vc": pdf["vc"].astype("Int32"),
+        })
+        return out, (int(pdf["seq"].iloc[-1]),)
+
+
 class TotalsScan(_Scan):
     """Current totals per key, emitted for every key that changed in the batch."""
 
