@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.aggregates import arrival_numbers
+from keyflow.session import checkpointed
 
 
 def seconds_to_time(c: Column | str) -> Column:
@@ -113,6 +114,8 @@ def sessions(
 
     Sessions are computed per ``(key, time chunk)`` and then stitched across chunk
     borders through a small per-chunk table, so a hot key is spread over many tasks.
+    The per-chunk sessions, far fewer than the rows, are saved once
+    (``keyflow.session.checkpointed``) because two later steps read them.
     """
     gap_s = _interval_seconds(gap)
     base = rows.select(key, time.alias("_t"), F.col(value).alias("_v"), *(dedup_on or []))
@@ -136,13 +139,13 @@ def _chunked_sessions(base: DataFrame, key: str, gap_us: int, dedup_on: list[str
         .withColumn("_new", F.when(F.col("_prev").isNull() | (F.col("_ts") - F.col("_prev") > gap_us), 1).otherwise(0))
         .withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    local_sessions = local.groupBy("_k", "_c", "_sid").agg(
+    local_sessions = checkpointed(local.groupBy("_k", "_c", "_sid").agg(
         F.first(key).alias(key),
         F.min("_ts").alias("_start"),
         F.max("_ts").alias("_last"),
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("_v").cast("bigint")).alias("sum_vc"),
-    )
+    ))
     chunks = local_sessions.groupBy("_k", "_c").agg(
         F.min("_start").alias("_first"),
         F.max("_last").alias("_end_last"),

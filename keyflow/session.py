@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 
@@ -56,3 +56,17 @@ def int_conf(spark: SparkSession, key: str, default: int) -> int:
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared folder, with its lineage cut.
+
+    For an intermediate result that several later steps read: they read the
+    saved copy instead of recomputing it, and a lost executor cannot force a
+    recomputation from the source.  The partitioning of ``df`` is kept.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/saved-steps")
+    return df.checkpoint(eager=True)
