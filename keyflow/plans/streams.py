@@ -108,14 +108,15 @@ def running_word_count_stream(spark: SparkSession, data_dir: str, out: str | Non
 # Upserted tables -----------------------------------------------------------------------------
 
 
-def _upsert_job(spark, out, changes: DataFrame, keys, extra=None) -> UpsertTable:
+def _upsert_job(out: str, changes: DataFrame, keys: list[str], mode: str = "update") -> UpsertTable:
+    """Merge each batch's changed rows into an upsert table keyed by ``keys``."""
     table = UpsertTable(f"{out}/table", keys)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id)
 
     writer = changes.writeStream.foreachBatch(each).option("checkpointLocation", f"{out}/checkpoint")
-    drain(writer.outputMode("update"))
+    drain(writer.outputMode(mode))
     return table
 
 
@@ -124,19 +125,14 @@ def word_count_stream(spark: SparkSession, data_dir: str, out: str | None = None
     out = _out(spark, "word_count_stream", out)
     words = stream_table(spark, data_dir, "text_lines").select(F.explode(tokens("value")).alias("word"))
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _upsert_job(spark, out, totals, ["word"]).read(spark).select("word", "n")
+    return _upsert_job(out, totals, ["word"]).read(spark).select("word", "n")
 
 
 def sensor_totals_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Current totals per sensor, merged into a table keyed by id after each batch."""
     out = _out(spark, "sensor_totals_upsert", out)
     changes = K.keyed_scan(stream_table(spark, data_dir, "sensor_readings"), K.TotalsScan())
-    table = UpsertTable(f"{out}/table", ["id"])
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-
-    drain(changes.writeStream.foreachBatch(each).option("checkpointLocation", f"{out}/checkpoint"))
+    table = _upsert_job(out, changes, ["id"], mode="append")
     return table.read(spark).select("id", "n", "sum_vc", "min_vc", "max_vc", "last_seq", "last_ts")
 
 
@@ -148,7 +144,7 @@ def latest_reading_per_sensor(spark: SparkSession, data_dir: str, out: str | Non
     latest = valid.groupBy("id").agg(
         F.max_by(F.struct("seq", "arrived_at", "ts", "vc"), "seq").alias("r")
     ).select("id", "r.seq", "r.arrived_at", "r.ts", "r.vc")
-    table = _upsert_job(spark, out, latest, ["id"])
+    table = _upsert_job(out, latest, ["id"])
     drain(_files(T.invalid_lines(parsed), f"{out}/quarantine"))
     return table.read(spark).select("id", "seq", "arrived_at", "ts", "vc")
 
