@@ -8,7 +8,7 @@ spaces, so the text is matched against a pattern first; ``\\z`` rather than
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
@@ -57,3 +57,37 @@ def parse_reading(line: Column | str) -> Column:
         F.when(ok, vc).alias("vc"),
         reason.alias("reason"),
     )
+
+
+def with_parsed_reading(df: DataFrame, line: str = "value") -> DataFrame:
+    """``df`` with ``id, ts, vc`` parsed from reading lines in ``line`` and ``reason``
+    (null when valid, otherwise the first problem; the fields are then null).
+
+    The same rule as ``parse_reading``, computed in stages so that the split
+    and the pattern tests run once per field instead of once per use.
+    """
+    fields = df.withColumn("_fields", reading_fields(line))
+    texts = (
+        fields.withColumn("_n", F.size("_fields"))
+        .withColumn("_id_text", F.get(F.col("_fields"), 0))
+        .withColumn("_ts_text", F.get(F.col("_fields"), 1))
+        .withColumn("_vc_text", F.get(F.col("_fields"), 2))
+    )
+    numbers = texts.withColumn("_ts", parse_int_text("_ts_text", "bigint")).withColumn(
+        "_vc", parse_int_text("_vc_text", "int")
+    )
+    reason = (
+        F.when(F.col(line).isNull(), F.lit("null line"))
+        .when(F.col("_n") < 3, F.lit("fewer than three fields"))
+        .when(F.col("_ts").isNull(), F.lit("ts is not a bigint"))
+        .when(F.col("_vc").isNull(), F.lit("vc is not an int"))
+    )
+    checked = numbers.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    return checked.select(
+        *df.columns,
+        F.when(ok, F.col("_id_text")).alias("id"),
+        F.when(ok, F.col("_ts")).alias("ts"),
+        F.when(ok, F.col("_vc")).alias("vc"),
+        "reason",
+    )

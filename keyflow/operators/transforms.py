@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.parsing import parse_int_text, parse_reading
+from keyflow.functions.parsing import parse_int_text, with_parsed_reading
 
 
 def sensor_ids(readings: DataFrame) -> DataFrame:
@@ -43,8 +43,8 @@ def sensor_fields(readings: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse ``value`` reading lines: adds ``id, ts, vc`` and ``reason`` (null when valid)."""
     keep = lines.columns if keep is None else keep
-    return lines.select(*keep, parse_reading("value").alias("_p")).select(
-        *keep, "_p.id", "_p.ts", "_p.vc", "_p.reason"
+    return with_parsed_reading(lines.select(*dict.fromkeys([*keep, "value"])), "value").select(
+        *keep, "id", "ts", "vc", "reason"
     )
 
 

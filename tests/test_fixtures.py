@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from keyflow.functions.parsing import parse_int_text, parse_reading
+from keyflow.functions.parsing import parse_int_text, parse_reading, with_parsed_reading
 from keyflow.functions.text import tokens
 from keyflow.operators import aggregates as A
 from keyflow.operators import combine as C
@@ -71,14 +71,17 @@ def test_parse_reading_lines(spark):
         "s1,9223372036854775808,1": None,
         "s1,1,١": None,
     }
-    df = spark.createDataFrame([(k,) for k in cases], "value string")
+    df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "value string")
     got = {r.value: r.p for r in df.select("value", parse_reading("value").alias("p")).collect()}
+    staged = {r.value: r for r in with_parsed_reading(df, "value").collect()}
     for line, want in cases.items():
-        p = got[line]
+        p, q = got[line], staged[line]
+        assert (p.id, p.ts, p.vc, p.reason) == (q.id, q.ts, q.vc, q.reason), line
         if want is None:
             assert p.reason is not None and p.id is None, line
         else:
             assert (p.id, p.ts, p.vc) == want and p.reason is None, line
+    assert got[None].reason == staged[None].reason == "null line"
 
 
 def test_parse_int_text(spark):
