@@ -15,6 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 
+# Settings for large clusters: adaptive execution sizes shuffle partitions and
+# splits skewed join partitions at run time, scans read 256 MiB splits, and
+# stream state lives in RocksDB so that large keyed state spills to disk.
+CLUSTER_SETTINGS: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder for checkpoints and written tables, read from the session."""
