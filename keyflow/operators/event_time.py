@@ -17,6 +17,17 @@ from keyflow.operators.scan import RunningExtreme, running_aggregates
 from keyflow.operators.windows import _interval_seconds
 
 
+def stamp_event_time(df: DataFrame, ts: str = "ts", delay: str | None = None) -> DataFrame:
+    """Add ``event_time`` (timestamp) from epoch seconds in ``ts``; with ``delay``, also
+    Spark's watermark on it (``"0 seconds"`` for no tolerated disorder).
+
+    Spark updates a stream's watermark between micro-batches, so its windows
+    accept rows from one batch more than the per-arrival rule of ``flag_late``.
+    """
+    stamped = df.withColumn("event_time", F.timestamp_seconds(F.col(ts)))
+    return stamped.withWatermark("event_time", delay) if delay is not None else stamped
+
+
 def window_start_seconds(ts: str, size_s: int):
     """Start of the epoch-aligned window of ``size_s`` seconds holding ``ts`` (seconds)."""
     return F.floor(F.col(ts) / size_s) * size_s
