@@ -2,8 +2,10 @@
 
 Every table has a declared schema, so nothing is inferred from the data and a
 stream reader can be built before any file exists.  ``read_table`` gives the
-bounded form; ``stream_table`` reads the same location as a file stream, one
-file per micro-batch by default, which replays stored feeds in file order.
+bounded form; ``stream_table`` reads the same location as a file stream, a
+bounded number of files per micro-batch (``keyflow.stream.maxFilesPerTrigger``,
+32 by default), oldest first, which replays stored feeds in file order and caps
+how much one key can bring into a single batch.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyflow.session import table_path
+from keyflow.session import int_conf, table_path
 
 SCHEMAS = {
     "reading_lines": "seq bigint, arrived_at timestamp, value string",
@@ -41,14 +43,20 @@ def stream_location(path: str) -> str:
     return path
 
 
+FILES_PER_BATCH_CONF = "keyflow.stream.maxFilesPerTrigger"
+DEFAULT_FILES_PER_BATCH = 32
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Read one feed table as a stream of Parquet files, oldest file first."""
     reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch is None:
+        files_per_batch = int_conf(spark, FILES_PER_BATCH_CONF, DEFAULT_FILES_PER_BATCH)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(stream_location(table_path(data_dir, name)))

@@ -39,6 +39,7 @@ def spark():
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.driver.memory", "8g")
+        .config("keyflow.stream.maxFilesPerTrigger", "1")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
