@@ -85,9 +85,7 @@ class RunningSumScan(_Scan):
         self.output_schema = "seq bigint, id string, ts bigint, sum_vc bigint"
 
     def step(self, key, pdf, state):
-        last_seq, first_ts, has_sum, total = state or (None, None, False, 0)
-        if first_ts is None and state is None:
-            first_ts = pdf["ts"].iloc[0]
+        last_seq, first_ts, has_sum, total = state or (None, _opt_int(pdf["ts"].iloc[0]), False, 0)
         vc = pdf["vc"]
         present = vc.notna().to_numpy()
         sums = np.cumsum(vc.fillna(0).astype("int64").to_numpy()) + int(total or 0)
@@ -97,7 +95,7 @@ class RunningSumScan(_Scan):
             "seq": pdf["seq"].astype("int64"), "id": key[0], "ts": ts,
             "sum_vc": _nullable(sums, has, "Int64"),
         })
-        new_state = (int(pdf["seq"].iloc[-1]), None if first_ts is None else int(first_ts), bool(has[-1]), int(sums[-1]))
+        new_state = (int(pdf["seq"].iloc[-1]), first_ts, bool(has[-1]), int(sums[-1]))
         return out, new_state
 
 
@@ -112,7 +110,7 @@ class RunningExtremeScan(_Scan):
         self.output_schema = f"seq bigint, id string, ts bigint, {self.name} int"
 
     def step(self, key, pdf, state):
-        last_seq, first_ts, best = state or (None, pdf["ts"].iloc[0], None)
+        last_seq, first_ts, best = state or (None, _opt_int(pdf["ts"].iloc[0]), None)
         vals = pdf["vc"].astype("float64").to_numpy()
         prev = np.nan if best is None else float(best)
         run, _ = _running_best(vals, prev, self.largest)
@@ -123,7 +121,7 @@ class RunningExtremeScan(_Scan):
             self.name: _nullable(np.nan_to_num(run), valid, "Int32"),
         })
         new_best = None if not valid[-1] else int(run[-1])
-        return out, (int(pdf["seq"].iloc[-1]), None if first_ts is None else int(first_ts), new_best)
+        return out, (int(pdf["seq"].iloc[-1]), first_ts, new_best)
 
 
 class RunningWinnerScan(_Scan):
