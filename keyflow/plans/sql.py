@@ -351,6 +351,11 @@ SELECT CAST(d.delay_s AS INTEGER) AS delay_s, count(*) AS readings,
 FROM flagged, delays d GROUP BY d.delay_s
 """
 
+# One Number:i record per row of the integer feed, i counting from 0.
+NUMBERED_RECORDS = """
+SELECT 'Number:' || CAST(row_number() OVER () - 1 AS VARCHAR) AS value FROM numbers
+"""
+
 ORACLES: dict[str, str] = {
     "window_tumbling_event": TUMBLING_EVENT_WINDOWS,
     "window_session_event": EVENT_SESSIONS,
@@ -382,6 +387,7 @@ ORACLES: dict[str, str] = {
     "keyed_inner_join": KEYED_INNER_JOIN,
     "sensor_fault_runs": FAULT_RUNS,
     "late_share_by_delay": LATE_SHARE_BY_DELAY,
+    "sequence_numbers_stream": NUMBERED_RECORDS,
 }
 
 STREAM_ORACLES: dict[str, str] = {

@@ -12,11 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import math
+import time
+
 from keyflow.functions.text import tokens
 from keyflow.operators import transforms as T
 from keyflow.operators.event_time import window_report, window_stats, window_summary
 from keyflow.session import run_dir
-from keyflow.sources.tables import stream_table
+from keyflow.sources.generator import numbered_stream
+from keyflow.sources.tables import read_table, stream_table
 from keyflow.streaming import keyed_state as K
 from keyflow.streaming.event_windows import LateAwareWindows
 from keyflow.streaming.runner import control_stream, drain, end_marker, run
@@ -381,3 +385,42 @@ def window_tumbling_event_stream(
     report = _late_aware_job(spark, out, readings, "10 seconds", "3 seconds", _distinct_summary, schema, end_of_input)
     return report.select("id", "window_start", "window_end", "n", "last_ts", "sum_vc")
 
+
+
+# Generated sequences -------------------------------------------------------------------------
+
+
+def sequence_numbers_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, rows_per_second: int | None = None
+) -> DataFrame:
+    """``Number:i`` records from a paced stream, one per row of the integer feed.
+
+    The stream is endless and paced at ``rows_per_second`` (by default a
+    quarter of the records per second, so a run takes about four seconds);
+    the job stops it once it has delivered ``Number:0`` up to ``Number:{n-1}``
+    for the ``n`` rows of ``numbers``.  Returns the delivered records.
+    """
+    out = _out(spark, "sequence_numbers_stream", out)
+    count = read_table(spark, data_dir, "numbers").count()
+    rate = rows_per_second or max(1, math.ceil(count / 4))
+    records = numbered_stream(spark, rate).where(F.col("i") < count).select("value")
+    query = _files(records, out).trigger(processingTime="500 milliseconds").start()
+    deadline = time.time() + 60 + 3 * count / rate
+    read_per_batch: dict[int, int] = {}
+    try:
+        while time.time() < deadline:
+            if query.exception() is not None:
+                raise RuntimeError(f"stream failed: {query.exception()}")
+            for progress in query.recentProgress:
+                read_per_batch[progress["batchId"]] = progress["numInputRows"]
+            # The source emits i = 0, 1, 2, ... in order: once n rows are read, all of 0..n-1 are.
+            if sum(read_per_batch.values()) >= count:
+                break
+            time.sleep(0.25)
+        else:
+            raise TimeoutError("the paced stream did not deliver every record in time")
+        while query.status["isTriggerActive"] and time.time() < deadline:
+            time.sleep(0.05)
+    finally:
+        query.stop()
+    return _read(spark, out, "value string")

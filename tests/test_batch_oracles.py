@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from keyflow.operators.scan import ROWS_PER_CHUNK_CONF
-from keyflow.plans import numbers, readings, running, windows, words
+from keyflow.plans import numbers, readings, running, streams, windows, words
 from keyflow.plans.sql import ORACLES
 from tests.conftest import data_dir, duck, duck_rows, spark_rows
 
@@ -41,6 +41,7 @@ JOBS = {
     "keyed_inner_join": numbers.keyed_inner_join,
     "sensor_fault_runs": running.sensor_fault_runs,
     "late_share_by_delay": readings.late_share_by_delay_report,
+    "sequence_numbers_stream": streams.sequence_numbers_stream,
 }
 
 SCAN_JOBS = {
