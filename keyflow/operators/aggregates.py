@@ -16,6 +16,7 @@ from keyflow.operators.scan import (
     RunningCount,
     RunningExtreme,
     RunningFirst,
+    RunningLast,
     RunningSum,
     RunningWinner,
     running_aggregates,
@@ -134,3 +135,22 @@ def fault_runs(readings: DataFrame, fault: int = -1) -> DataFrame:
         F.min_by("ts", "seq").alias("first_ts"),
         F.max_by("ts", "seq").alias("last_ts"),
     ).drop("_run")
+
+
+def arrival_gaps(arrivals: DataFrame, threshold_s: int, key: str = "id", time: str = "arrived_at") -> DataFrame:
+    """Per key, silences between consecutive arrivals (in ``seq`` order) longer than ``threshold_s``.
+
+    The previous arrival's time comes from an exclusive running-last scan, so
+    a hot key is split into chunks like every other running aggregate.
+    Result: ``id, gap_start`` (previous arrival), ``gap_end`` (this arrival),
+    ``gap_seconds``, ``seq`` of the arrival that ended the silence.
+    """
+    scanned = running_aggregates(
+        arrivals.select("seq", key, time), [key], ["seq"],
+        [RunningLast("_prev", F.col(time), [F.col("seq")])], inclusive=False,
+    )
+    gap = F.unix_micros(time) - F.unix_micros("_prev")
+    return scanned.where(gap > F.lit(threshold_s * 1_000_000)).select(
+        key, F.col("_prev").alias("gap_start"), F.col(time).alias("gap_end"),
+        (gap / 1_000_000).cast("double").alias("gap_seconds"), "seq",
+    )

@@ -156,6 +156,32 @@ class RunningFirst(RunningAgg):
         return _c(cur, self.name).getField("v")
 
 
+@dataclass
+class RunningLast(RunningAgg):
+    """Value of the key's latest row in order so far (the row itself, even if the value is null).
+
+    With an exclusive scan (``inclusive=False``) this is the previous row's value.
+    """
+
+    value: Column = field(default=None)
+    order: list = field(default_factory=list)
+
+    def running(self, w):
+        return {self.name: F.last(F.struct(self.value.alias("v"))).over(w)}
+
+    def partial(self):
+        return {self.name: F.max_by(F.struct(self.value.alias("v")), F.struct(*self.order))}
+
+    def carry(self, wp):
+        return {self.name: F.last(F.col(self.name)).over(wp)}
+
+    def combine(self, cur, car):
+        return F.coalesce(_c(cur, self.name), _c(car, self.name)).getField("v")
+
+    def result(self, cur):
+        return _c(cur, self.name).getField("v")
+
+
 @dataclass
 class RunningWinner(RunningAgg):
     """The row (``payload`` struct) with the greatest or smallest ``value`` so far.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.rendering import render_reading
 from keyflow.operators import transforms as T
+from keyflow.operators.aggregates import arrival_gaps
 from keyflow.operators.event_time import flag_late, late_share_by_delay
 from keyflow.plans._io import report_counts, write_parquet
 from keyflow.session import run_dir
@@ -99,3 +100,10 @@ def late_share_by_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     0 s, 3 s, 1 min and 10 min, to choose a watermark delay from the feed's own disorder."""
     valid = T.valid_readings(T.parse_lines(read_table(spark, data_dir, "reading_lines"), keep=["seq"]))
     return late_share_by_delay(valid.select("seq", "ts"), [0, 3, 60, 600], "10 seconds")
+
+
+def sensor_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, silences of more than 10 minutes between consecutive valid readings, by arrival
+    time, to spot sensors that stopped reporting and when they came back."""
+    valid = T.valid_readings(T.parse_lines(read_table(spark, data_dir, "reading_lines"), keep=["seq", "arrived_at"]))
+    return arrival_gaps(valid, 600, "id", "arrived_at")

@@ -351,6 +351,15 @@ SELECT CAST(d.delay_s AS INTEGER) AS delay_s, count(*) AS readings,
 FROM flagged, delays d GROUP BY d.delay_s
 """
 
+# Silences of more than 10 minutes between consecutive valid readings of a sensor, by arrival.
+ARRIVAL_GAPS = f"""
+WITH {_PARSED},
+prev AS (SELECT seq, id, arrived_at, lag(arrived_at) OVER (PARTITION BY id ORDER BY seq) AS p FROM valid)
+SELECT id, p AT TIME ZONE 'UTC' AS gap_start, arrived_at AT TIME ZONE 'UTC' AS gap_end,
+       (epoch_us(arrived_at) - epoch_us(p)) / 1000000.0 AS gap_seconds, seq
+FROM prev WHERE epoch_us(arrived_at) - epoch_us(p) > 600000000
+"""
+
 # One Number:i record per row of the integer feed, i counting from 0.
 NUMBERED_RECORDS = """
 SELECT 'Number:' || CAST(row_number() OVER () - 1 AS VARCHAR) AS value FROM numbers
@@ -388,6 +397,7 @@ ORACLES: dict[str, str] = {
     "sensor_fault_runs": FAULT_RUNS,
     "late_share_by_delay": LATE_SHARE_BY_DELAY,
     "sequence_numbers_stream": NUMBERED_RECORDS,
+    "sensor_gap_report": ARRIVAL_GAPS,
 }
 
 STREAM_ORACLES: dict[str, str] = {

@@ -42,12 +42,14 @@ JOBS = {
     "sensor_fault_runs": running.sensor_fault_runs,
     "late_share_by_delay": readings.late_share_by_delay_report,
     "sequence_numbers_stream": streams.sequence_numbers_stream,
+    "sensor_gap_report": readings.sensor_gap_report,
 }
 
 SCAN_JOBS = {
     "running_sum_vc", "running_max_vc", "running_min_vc", "running_max_by_vc", "running_min_by_vc",
     "running_reduce_readings", "running_word_count", "late_rows", "window_count_tumbling",
     "window_count_sliding", "window_session_event", "sensor_fault_runs", "late_share_by_delay",
+    "sensor_gap_report",
 }
 
 
