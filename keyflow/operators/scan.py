@@ -234,18 +234,24 @@ def _order_cols(order: list[str]) -> list[Column]:
     return [F.col(o) for o in order]
 
 
-def chunk_width(df: DataFrame, order0: str, rows_per_chunk: int) -> tuple[int, int] | None:
-    """``(low, width)`` cutting the range of ``order0`` into about rows/rows_per_chunk chunks.
+def chunk_width(df: DataFrame, order0: str, rows_per_chunk: int) -> tuple[int, int, int] | None:
+    """``(low, width, chunks)`` cutting ``order0`` into about rows/rows_per_chunk ranges.
 
-    One small aggregate over a single column; ``None`` when one chunk suffices.
+    The range spans the 0.1% to 99.9% quantiles, so a few outlying values
+    cannot stretch it; values outside fall into the first or last chunk.  One
+    small aggregate over a single column; ``None`` when one chunk suffices.
     """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(order0).alias("lo"), F.max(order0).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if not n or n <= rows_per_chunk or lo is None or hi is None or hi == lo:
+    stats = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(order0, [0.001, 0.999], 10000).alias("q"),
+    ).first()
+    n, q = stats["n"], stats["q"]
+    if not n or n <= rows_per_chunk or not q or q[0] is None:
         return None
+    lo, hi = int(q[0]), int(q[1])
     chunks = math.ceil(n / rows_per_chunk)
     width = max(1, math.ceil((hi - lo + 1) / chunks))
-    return int(lo), int(width)
+    return lo, width, chunks
 
 
 def running_aggregates(
@@ -277,8 +283,11 @@ def running_aggregates(
         tagged = tagged.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
         parts.append(_KEY)
     if cut is not None:
-        lo, width = cut
-        tagged = tagged.withColumn(_CHUNK, F.expr(f"({order[0]} - {lo}) div {width}"))
+        lo, width, chunks = cut
+        # Monotone in the order column, so chunk order is row order.
+        tagged = tagged.withColumn(
+            _CHUNK, F.expr(f"least(greatest(({order[0]} - {lo}) div {width}, 0), {chunks - 1})")
+        )
         parts.append(_CHUNK)
     rows = tagged.repartition(*parts) if parts else tagged
     if dedup:

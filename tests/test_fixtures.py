@@ -244,3 +244,20 @@ def test_rows_in_order_and_sliding_windows(spark):
     starts = W.tumbling_windows(df.where("seq = 0"), "10 seconds", slide="2 seconds").select(
         F.unix_seconds("window_start").alias("s")).collect()
     assert sorted(r.s for r in starts) == [2, 4, 6, 8, 10]
+
+
+def test_outlying_order_values_do_not_collapse_the_chunks(spark):
+    """One far-away seq must not put every other row into a single chunk."""
+    from keyflow.operators.scan import chunk_width
+
+    df = spark.range(1000).select(F.col("id").alias("seq")).union(spark.createDataFrame([(10**15,)], "seq bigint"))
+    lo, width, chunks = chunk_width(df, "seq", 100)
+    assert chunks == 11 and width <= 200
+    spark.conf.set(ROWS_PER_CHUNK_CONF, "100")
+    try:
+        rows = df.select("seq", F.lit("k").alias("id"), F.lit(0).cast("bigint").alias("ts"),
+                         F.lit(1).alias("vc"))
+        got = {r.seq: r.sum_vc for r in A.running_sum(rows).collect()}
+    finally:
+        spark.conf.unset(ROWS_PER_CHUNK_CONF)
+    assert got[999] == 1000 and got[10**15] == 1001 and got[0] == 1
