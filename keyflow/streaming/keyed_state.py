@@ -194,19 +194,22 @@ class CountTumblingScan(_Scan):
     def step(self, key, pdf, state):
         last_seq, pend_seq, pend_vc = state or (None, [], [])
         seqs = np.concatenate([np.asarray(pend_seq or [], dtype="int64"), pdf["seq"].to_numpy(dtype="int64")])
-        vcs = pd.concat([pd.Series(list(pend_vc or []), dtype="float64"), pdf["vc"].astype("float64")],
-                        ignore_index=True).to_numpy()
-        full = len(seqs) // self.size * self.size
-        rows = []
-        for g in range(0, full, self.size):
-            v = vcs[g:g + self.size]
-            present = ~np.isnan(v)
-            rows.append((key[0], int(seqs[g]), int(seqs[g + self.size - 1]), self.size,
-                         int(np.nansum(v)) if present.any() else None))
-        out = pd.DataFrame(rows, columns=["id", "first_seq", "last_seq", "n", "sum_vc"]).astype(
-            {"first_seq": "int64", "last_seq": "int64", "n": "int64", "sum_vc": "Int64"})
+        vcs = np.concatenate([np.asarray([np.nan if v is None else v for v in (pend_vc or [])], dtype="float64"),
+                              pdf["vc"].astype("float64").to_numpy()])
+        groups = len(seqs) // self.size
+        full = groups * self.size
+        block = vcs[:full].reshape(groups, self.size)
+        present = ~np.isnan(block)
+        sums = np.where(present, block, 0).sum(axis=1).astype("int64")
+        out = pd.DataFrame({
+            "id": key[0],
+            "first_seq": seqs[:full:self.size],
+            "last_seq": seqs[self.size - 1:full:self.size],
+            "n": np.full(groups, self.size, dtype="int64"),
+            "sum_vc": _nullable(sums, present.any(axis=1), "Int64"),
+        })
         rest_v = [None if np.isnan(x) else int(x) for x in vcs[full:]]
-        return out, (int(pdf["seq"].iloc[-1]), [int(s) for s in seqs[full:]], rest_v)
+        return out, (int(pdf["seq"].iloc[-1]), [int(x) for x in seqs[full:]], rest_v)
 
 
 class CountSlidingScan(_Scan):
@@ -220,21 +223,28 @@ class CountSlidingScan(_Scan):
 
     def step(self, key, pdf, state):
         last_seq, k, tail_vc = state or (None, 0, [])
-        tail = list(tail_vc or [])
-        vcs = [None if pd.isna(v) else int(v) for v in pdf["vc"]]
-        seqs = pdf["seq"].to_numpy(dtype="int64")
-        window = tail + vcs
-        offset = len(tail)
-        rows = []
-        for i in range(len(vcs)):
-            kk = k + i + 1
-            if kk % self.slide == 0:
-                held = window[max(0, offset + i - self.size + 1): offset + i + 1]
-                present = [v for v in held if v is not None]
-                rows.append((key[0], int(seqs[i]), len(held), sum(present) if present else None))
-        out = pd.DataFrame(rows, columns=["id", "last_seq", "n", "sum_vc"]).astype(
-            {"last_seq": "int64", "n": "int64", "sum_vc": "Int64"})
-        return out, (int(seqs[-1]), k + len(vcs), window[-(self.size - 1):])
+        tail = np.asarray([np.nan if v is None else v for v in (tail_vc or [])], dtype="float64")
+        vals = np.concatenate([tail, pdf["vc"].astype("float64").to_numpy()])
+        present = ~np.isnan(vals)
+        # Prefix sums with a leading zero: window [a, b) sums to cs[b] - cs[a].
+        cs = np.concatenate([[0], np.cumsum(np.where(present, vals, 0).astype("int64"))])
+        cp = np.concatenate([[0], np.cumsum(present)])
+        m = len(pdf)
+        ends = np.arange(len(tail) + 1, len(vals) + 1)
+        starts = np.maximum(ends - self.size, 0)
+        numbers = k + np.arange(1, m + 1)
+        fire = numbers % self.slide == 0
+        sums = (cs[ends] - cs[starts])[fire]
+        held = np.minimum(numbers, self.size)[fire]
+        out = pd.DataFrame({
+            "id": key[0],
+            "last_seq": pdf["seq"].to_numpy(dtype="int64")[fire],
+            "n": held.astype("int64"),
+            "sum_vc": _nullable(sums, (cp[ends] - cp[starts])[fire] > 0, "Int64"),
+        })
+        keep = vals[-(self.size - 1):]
+        new_tail = [None if np.isnan(x) else int(x) for x in keep]
+        return out, (int(pdf["seq"].iloc[-1]), int(k) + m, new_tail)
 
 
 class DedupScan(_Scan):
