@@ -318,20 +318,34 @@ def window_session_arrival(
 # Event-time windows with a shared lateness rule ------------------------------------------------
 
 
-def _late_aware_job(spark, out, readings: DataFrame, size, delay, summarize, schema_out, end_of_input=True):
-    """Run the late-aware window report; with ``end_of_input``, also report the windows still open."""
+def _late_aware_job(
+    spark, out, readings: DataFrame, size, delay, summarize, schema_out, end_of_input=True, quarantine=False
+):
+    """Run the late-aware window report; with ``end_of_input``, also report the windows still open.
+
+    With ``quarantine``, ``readings`` are parsed lines: each batch writes its
+    invalid lines to ``quarantine/_batch=<id>`` and reports on the valid ones,
+    so the feed is read once for both.
+    """
     windows = LateAwareWindows(f"{out}/windows", size, delay, summarize)
-    writer = readings.writeStream.foreachBatch(windows.process).option("checkpointLocation", f"{out}/checkpoint")
+    handle = windows.process
+    if quarantine:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            batch = batch.persist()
+            try:
+                T.invalid_lines(batch).write.mode("overwrite").parquet(f"{out}/quarantine/_batch={batch_id}")
+                windows.process(T.valid_readings(batch).select("seq", "id", "ts", "vc"), batch_id)
+            finally:
+                batch.unpersist()
+    writer = readings.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint")
     drain(writer)
     if end_of_input:
         windows.finish(spark)
     return windows.read(spark, schema_out)
 
 
-def _valid_readings_stream(spark, data_dir, out, quarantine: bool = False):
+def _valid_readings_stream(spark, data_dir):
     parsed = T.parse_lines(stream_table(spark, data_dir, "reading_lines"))
-    if quarantine:
-        drain(_files(T.invalid_lines(parsed), f"{out}/quarantine"))
     return T.valid_readings(parsed).select("seq", "id", "ts", "vc")
 
 
@@ -344,7 +358,7 @@ def event_window_report_monotonic(
 ) -> DataFrame:
     """Every 10 s event-time window per sensor with all its readings, tolerating no disorder."""
     out = _out(spark, "event_window_report_monotonic", out)
-    readings = _valid_readings_stream(spark, data_dir, out)
+    readings = _valid_readings_stream(spark, data_dir)
     report = _late_aware_job(spark, out, readings, "10 seconds", "0 seconds", window_report, REPORT_SCHEMA, end_of_input)
     return report.select("id", "window_start", "window_end", "n", "readings")
 
@@ -354,7 +368,7 @@ def event_window_report_bounded(
 ) -> DataFrame:
     """Every 10 s event-time window per sensor with all its readings, tolerating 3 s of disorder."""
     out = _out(spark, "event_window_report_bounded", out)
-    readings = _valid_readings_stream(spark, data_dir, out)
+    readings = _valid_readings_stream(spark, data_dir)
     report = _late_aware_job(spark, out, readings, "10 seconds", "3 seconds", window_report, REPORT_SCHEMA, end_of_input)
     return report.select("id", "window_start", "window_end", "n", "readings")
 
@@ -364,10 +378,12 @@ def sensor_hourly_stats_stream(
 ) -> DataFrame:
     """Hourly event-time statistics per sensor, 10 minutes of disorder tolerated, appended when closed."""
     out = _out(spark, "sensor_hourly_stats_stream", out)
-    readings = _valid_readings_stream(spark, data_dir, out, quarantine=True)
+    parsed = T.parse_lines(stream_table(spark, data_dir, "reading_lines"))
     schema = ("id string, window_start timestamp, window_end timestamp, n bigint, sum_vc bigint, "
               "min_vc int, max_vc int")
-    report = _late_aware_job(spark, out, readings, "1 hour", "600 seconds", window_stats, schema, end_of_input)
+    report = _late_aware_job(
+        spark, out, parsed, "1 hour", "600 seconds", window_stats, schema, end_of_input, quarantine=True
+    )
     return report.select("id", "window_start", "window_end", "n", "sum_vc", "min_vc", "max_vc")
 
 
