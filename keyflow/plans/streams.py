@@ -141,15 +141,28 @@ def sensor_totals_upsert(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def latest_reading_per_sensor(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Latest-arrived valid reading per sensor, upserted by id; invalid lines quarantined."""
+    """Latest-arrived valid reading per sensor, upserted by id; invalid lines quarantined.
+
+    One pass per micro-batch: invalid lines go to ``quarantine/_batch=<id>``
+    and each sensor's latest valid reading of the batch is merged into the
+    table, which resolves a sensor to its reading with the greatest ``seq``.
+    """
     out = _out(spark, "latest_reading_per_sensor", out)
     parsed = T.parse_lines(stream_table(spark, data_dir, "reading_lines"))
-    valid = T.valid_readings(parsed)
-    latest = valid.groupBy("id").agg(
-        F.max_by(F.struct("seq", "arrived_at", "ts", "vc"), "seq").alias("r")
-    ).select("id", "r.seq", "r.arrived_at", "r.ts", "r.vc")
-    table = _upsert_job(out, latest, ["id"])
-    drain(_files(T.invalid_lines(parsed), f"{out}/quarantine"))
+    table = UpsertTable(f"{out}/table", ["id"], version="seq")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            T.invalid_lines(batch).write.mode("overwrite").parquet(f"{out}/quarantine/_batch={batch_id}")
+            latest = T.valid_readings(batch).groupBy("id").agg(
+                F.max_by(F.struct("seq", "arrived_at", "ts", "vc"), "seq").alias("r")
+            ).select("id", "r.seq", "r.arrived_at", "r.ts", "r.vc")
+            table.write_batch(latest, batch_id)
+        finally:
+            batch.unpersist()
+
+    drain(parsed.writeStream.foreachBatch(each).option("checkpointLocation", f"{out}/checkpoint"))
     return table.read(spark).select("id", "seq", "arrived_at", "ts", "vc")
 
 

@@ -25,12 +25,14 @@ class UpsertTable:
 
     Each batch's changed rows are written as their own folder (merge on read):
     a batch writes only what changed, a retried batch replaces its folder, and
-    ``read`` resolves every key to its row from the latest batch.
+    ``read`` resolves every key to its row from the latest batch, or to the row
+    with the greatest ``version`` column when one is named.
     """
 
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], version: str | None = None):
         self.path = path.rstrip("/")
         self.keys = keys
+        self.version = version
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
@@ -38,9 +40,8 @@ class UpsertTable:
     def read(self, spark: SparkSession) -> DataFrame:
         rows = spark.read.parquet(self.path)
         values = [c for c in rows.columns if c not in self.keys and c != BATCH]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(BATCH).cast("bigint")).alias("_v")
-        )
+        newest = F.col(self.version) if self.version else F.col(BATCH).cast("bigint")
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), newest).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
