@@ -98,3 +98,41 @@ def test_sessions_stitched_across_chunks_equal_brute_force(spark, rows, copies):
         "id", F.unix_seconds("session_start").alias("s"), F.unix_seconds("session_end").alias("e"), "n", "sum_vc"
     ).collect()
     assert sorted(((r.id or ""), r.s, r.e, r.n, r.sum_vc) for r in got) == _brute_sessions(data, 10000)
+
+
+def _python_tokens(line):
+    """The tokenizing rule written directly in Python."""
+    if line == "":
+        return [""]
+    trimmed = line.rstrip(" ")
+    return [] if trimmed == "" else trimmed.split(" ")
+
+
+def _python_int(text, lo=-(2**31), hi=2**31 - 1):
+    body = text[1:] if text[:1] in ("+", "-") else text
+    if not body or any(c not in "0123456789" for c in body):
+        return None
+    value = int(text)
+    return value if lo <= value <= hi else None
+
+
+@SETTINGS
+@given(lines=st.lists(st.text(alphabet=[" ", "a", "B", "\t", " ", ",", "é", "語"], max_size=12), max_size=30))
+def test_tokens_equal_the_rule(spark, lines):
+    from keyflow.functions.text import tokens
+
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, value string")
+    got = {r.i: r.t for r in df.select("i", tokens("value").alias("t")).collect()}
+    assert got == {i: _python_tokens(x) for i, x in enumerate(lines)}
+
+
+@SETTINGS
+@given(texts=st.lists(st.one_of(
+    st.text(alphabet=["0", "1", "9", "+", "-", " ", ".", "e", "x", "٣", "\r"], max_size=6),
+    st.integers(-(2**32), 2**32).map(str)), max_size=30))
+def test_strict_int_parsing_equals_the_rule(spark, texts):
+    from keyflow.functions.parsing import parse_int_text
+
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "i int, value string")
+    got = {r.i: r.v for r in df.select("i", parse_int_text("value", "int").alias("v")).collect()}
+    assert got == {i: _python_int(x) for i, x in enumerate(texts)}
