@@ -5,17 +5,22 @@ rows up to and including that row, in a given order.  The direct plan,
 ``Window.partitionBy(key).orderBy(order)``, sends every row of a key to one
 task, so one sensor holding a third of the data would hold a third of the job.
 
-Here the order range is cut into chunks.  Rows are shuffled once by
+Here the order range is cut into chunks of about equal row counts (between
+the 0.1% and 99.9% quantiles of the order column).  Rows are shuffled once by
 ``(key, chunk)``; each chunk computes its running values locally, a small
 table of per-chunk partial aggregates gives each chunk the aggregate of all
 earlier chunks of its key (an exclusive prefix), and a join on ``(key, chunk)``
 adds that carry to every row.  The big side keeps its partitioning through the
-window and the join, so the only full shuffle is the first one.  When the input
-is smaller than one chunk the plan is a plain window.
+window and the join.  Partials that copies of a row cannot change (extremes,
+first and last values, winners) come from a map-side aggregate of the scan,
+so only per-chunk summaries are shuffled for them; sums and counts over
+deduplicated rows are taken after the same exchange as the window, which
+adaptive execution may compute a second time rather than reuse.  When the
+input is smaller than one chunk the plan is a plain window.
 
 Keys are compared through a struct, so a null key is one key of its own.
-Aggregates must be associative: sums, counts, extremes, first values and
-arg-max/arg-min winners.
+Aggregates must be associative: sums, counts, extremes, first and last
+values, and arg-max/arg-min winners.
 """
 
 from __future__ import annotations
