@@ -130,3 +130,20 @@ def test_time_buckets_are_utc_in_any_session_zone(spark, scratch_dir):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     got = sorted((r.value, r.bucket) for r in read_time_buckets(spark, os.path.join(scratch_dir, "b")).collect())
     assert got == [("a", "2026-03-02 00"), ("b", "2026-03-02 00")]
+
+
+def test_upsert_table_resolves_by_batch_or_by_version(spark, scratch_dir):
+    from keyflow.streaming.sinks import UpsertTable
+
+    schema = "id string, seq bigint, v int"
+    by_batch = UpsertTable(os.path.join(scratch_dir, "by_batch"), ["id"])
+    by_seq = UpsertTable(os.path.join(scratch_dir, "by_seq"), ["id"], version="seq")
+    for table in (by_batch, by_seq):
+        table.write_batch(spark.createDataFrame([("a", 5, 1), (None, 1, 7)], schema), 0)
+        table.write_batch(spark.createDataFrame([("a", 3, 2), ("b", 4, 3)], schema), 1)
+        # A retried batch replaces its own folder.
+        table.write_batch(spark.createDataFrame([("a", 3, 2), ("b", 4, 4)], schema), 1)
+    got = {r.id: (r.seq, r.v) for r in by_batch.read(spark).collect()}
+    assert got == {"a": (3, 2), "b": (4, 4), None: (1, 7)}
+    got = {r.id: (r.seq, r.v) for r in by_seq.read(spark).collect()}
+    assert got == {"a": (5, 1), "b": (4, 4), None: (1, 7)}
