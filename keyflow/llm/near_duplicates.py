@@ -16,9 +16,11 @@ document of every linked group stays.
 4. Buckets never emit all their pairs.  The member that meets the most others
    leads its bucket and is compared with each other member on the full sets.
    The leader then leaves the bucket, because all its pairs are decided, and
-   buckets whose members are already connected are dropped.  This repeats until
-   no bucket is left, so no link between different groups is lost, while a
-   group of copies of one original takes one comparison for each copy.
+   buckets whose members are connected by now are dropped.  A few such turns
+   settle small buckets and groups of copies of one original, whatever their size.
+5. What is left are families of texts that are alike but not all linked.  They
+   are compared in blocks of bounded size, each pair of blocks in a task of its
+   own, so every link is found.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ SHINGLE_WORDS = 5
 BANDS = 25
 BAND_SIZE = 4
 BINS = BANDS * BAND_SIZE
+LED_TURNS = 3
+BLOCK_TEXTS = 512
 _HASH_BITS = np.uint64(52)
 _HASH_MASK = np.uint64((1 << 52) - 1)
 _STEP = np.uint64(0xA24BAED4963EE407)
@@ -126,6 +130,55 @@ def _linked(percent: int):
     return run
 
 
+def _links_of_block(percent: int):
+    """Links (a, b) that connect what is similar among the texts (id, text) of one group."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, texts = table.column("id").to_numpy(), table.column("text").combine_chunks()
+        sets = [shingle_sets(texts.slice(i, 1)) for i in range(len(ids))]  # each as text 0
+        sizes = np.array([len(x) for x in sets])
+        _, column, owners = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(ids)), sizes)
+        several = owners[column] > 1
+        column, row = (np.cumsum(owners > 1) - 1)[column[several]], row[several]
+        order = np.argsort(column, kind="stable")
+        column, row = column[order], row[order]
+        shared = np.zeros((len(ids), len(ids)), np.float32)
+        for begin in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            part = slice(*np.searchsorted(column, [begin, begin + 4096]))
+            has = np.zeros((len(ids), 4096), np.float32)
+            has[row[part], column[part] - begin] = 1
+            shared += has @ has.T
+        linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+        label = np.arange(len(ids))
+        for i in range(len(ids)):
+            near = np.unique(label[linked[i]])
+            label[np.isin(label, near)] = near.min(initial=label[i])
+        other = label != np.arange(len(ids))
+        return pa.table({"a": ids[label[other]], "b": ids[other]})
+
+    return run
+
+
+def links_within_families(live: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links among the texts that still share a bucket, from comparing blocks of each family.
+
+    A family is what shared buckets connect.  It is dealt out in blocks, and each
+    pair of blocks is one group, so no task ever holds a whole large family.
+    """
+    first = live.groupBy("bucket").agg(F.min("rep").alias("a"))
+    family = connected(live.join(first, "bucket").where("rep <> a").select("a", F.col("rep").alias("b")).distinct())
+    blocks = family.groupBy("label").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    dealt = (family.join(blocks, "label")
+             .select("label", F.col("node").alias("id"), own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .join(texts, "id")
+             .select("label", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "text"))
+    rep = texts.schema["id"].dataType.simpleString()
+    return dealt.groupBy("label", "low", "high").applyInArrow(_links_of_block(percent), f"a {rep}, b {rep}")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each node of the links (a, b), as (node, label)."""
     edges = checkpointed(
@@ -167,25 +220,32 @@ def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "t
     texts = checkpointed(docs.join(met.select(F.col("rep").alias("id")), "id").dropDuplicates(["id"]))
     live = live.drop("m").join(met, "rep").withColumn("label", F.col("rep"))
 
-    links, labels = None, None
-    while True:
+    links = labels = None
+    for turn in range(LED_TURNS + 1):
         # A bucket is decided once its members are connected.
         open_buckets = (
             live.groupBy("bucket")
             .agg(F.min("label").alias("low"), F.max("label").alias("high"),
                  F.max(F.struct("met", (-F.col("rep")).alias("order"), "rep", "n", "label")).alias("lead"))
             .where("low < high").select("bucket", "lead"))
-        live = checkpointed(live.join(open_buckets, "bucket").where("rep <> lead.rep"))
+        live = live.join(open_buckets, "bucket")
+        if turn < LED_TURNS:
+            live = live.where("rep <> lead.rep")
+        live = checkpointed(live)
         if live.isEmpty():
             break
-        pairs = (
-            live.where("label <> lead.label")
-            .where(100 * F.least("n", "lead.n") >= percent * F.greatest("n", "lead.n"))
-            .select(F.col("lead.rep").alias("a"), F.col("rep").alias("b")).distinct())
-        found = checkpointed(
-            pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_linked(percent), pairs.schema))
+        if turn < LED_TURNS:
+            pairs = (
+                live.where("label <> lead.label")
+                .where(100 * F.least("n", "lead.n") >= percent * F.greatest("n", "lead.n"))
+                .select(F.col("lead.rep").alias("a"), F.col("rep").alias("b")).distinct())
+            found = (
+                pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+                .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+                .select("a", "b", "text_a", "text_b").mapInArrow(_linked(percent), pairs.schema))
+        else:
+            found = links_within_families(live, texts, percent)
+        found = checkpointed(found)
         live = live.drop("lead")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from keyflow.llm import near_duplicates as N
 
@@ -31,14 +32,17 @@ def brute_force(docs, percent=85):
     return sorted((i, len(sets[i]), root(i), i == root(i)) for i in ids)
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize(("turns", "block"), [(3, 512), (0, 4), (1, 7)])
+def test_groups_equal_brute_force(spark, monkeypatch, turns, block):
+    monkeypatch.setattr(N, "LED_TURNS", turns)
+    monkeypatch.setattr(N, "BLOCK_TEXTS", block)
     rng = random.Random(3)
     docs, i = [], 0
     for _ in range(12):
         base = [f"{rng.choice('abcdef')}{rng.randrange(40)}" for _ in range(rng.choice([3, 8, 60, 150]))]
-        for _ in range(rng.randrange(1, 14)):
+        for _ in range(rng.randrange(1, 25)):
             copy = list(base)
-            for _ in range(rng.choice([0, 0, 1, 2, 3])):
+            for _ in range(rng.choice([0, 0, 1, 2, 3, 5])):
                 copy[rng.randrange(len(copy))] = "edited" + str(rng.randrange(99))
             docs.append((i, rng.choice([" ", "\n"]).join(copy)))
             i += 1
