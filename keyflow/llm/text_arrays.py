@@ -69,13 +69,13 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray
-               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and first byte of every word, and where each text's words begin.
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of every word, and where each text's words begin.
 
     Works through slices that end between words, so a very long text needs no
     more scratch memory than a short one.
     """
-    hashes, starts = [], []
+    hashes, starts, ends = [], [], []
     begin, size = 0, len(data)
     while begin < size:
         end = min(begin + SLICE_BYTES, size)
@@ -102,17 +102,19 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray
         np.cumsum(values * up[:len(values)], out=total[1:])
         hashes.append(mix((total[last + 1] - total[first]) * down[first]) | np.uint64(1))
         starts.append(first + begin)
+        ends.append(last + 1 + begin)
         begin = end
     if not starts:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+        none = np.zeros(0, np.int64)
+        return none.astype(np.uint64), none, none, np.zeros(len(offsets), np.int64)
     starts = np.concatenate(starts)
-    return np.concatenate(hashes), starts, np.searchsorted(starts, offsets)
+    return np.concatenate(hashes), starts, np.concatenate(ends), np.searchsorted(starts, offsets)
 
 
 def word_hashes(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of the texts, and where each text's words begin."""
     data, offsets = text_buffer(texts)
-    hashes, _, bounds = word_spans(data, offsets, codes)
+    hashes, _, _, bounds = word_spans(data, offsets, codes)
     return hashes, bounds
 
 
