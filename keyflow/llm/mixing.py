@@ -63,7 +63,7 @@ def source_targets(sources: DataFrame, weights: Sequence[float] | Mapping, share
         .withColumn("limit", F.when(F.col("weight") > 0, max_repeat * F.col("words")).otherwise(F.lit(0.0)))
         .withColumn("full_at", F.when(F.col("weight") > 0, F.col("limit") / F.col("weight")).otherwise(F.lit(0.0)))
         .withColumn("level", F.when(open_weight > 0, spare / open_weight))
-        .withColumn("level", F.min(F.when((F.col("weight") > 0) & (F.col("level") <= F.col("full_at")), F.col("level"))).over(everything))
+        .withColumn("level", F.min_by("level", F.when((F.col("weight") > 0) & (F.col("level") <= F.col("full_at")), F.col("full_at"))).over(everything))
         .withColumn("target", F.least("limit", F.coalesce(F.col("level") * F.col("weight"), F.col("limit"))))
         .drop("weight", "limit", "full_at", "level"))
 

@@ -21,22 +21,26 @@ def fill_by_rounds(sizes, weights, share=1.5, cap=2):
             left -= capped[s]
 
 
-def corpus(seed):
+UNEVEN = {"a": 900, "b": 60, "B": 300, "é": 20, None: 120, "z": 1}
+EVEN = {"a": 200, "b": 200, "c": 200, "d": 200}
+
+
+def corpus(seed, counts=UNEVEN):
     rng = random.Random(seed)
-    counts = {"a": 900, "b": 60, "B": 300, "é": 20, None: 120, "z": 1}
     rows = [(i, " ".join(["w"] * int(rng.lognormvariate(3, 1))), s)
             for i, s in enumerate(s for s, n in counts.items() for _ in range(n))]
     return rows + [(9000, None, "a"), (9001, "", "b"), (9002, " \n", "void"), (9002, " \n", "void")]
 
 
-def test_targets_and_taken_words(spark):
-    rows = corpus(1)
+@pytest.mark.parametrize("counts", [UNEVEN, EVEN, {"a": 40, "b": 20}])
+def test_targets_and_taken_words(spark, counts):
+    rows = corpus(1, counts)
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = {}
     for r in M.mix_sources(docs).collect():
         found.setdefault(r.source, []).append(r)
     sizes = {s: sum(len((t or "").split()) for _, t, x in rows if x == s) for s in found}
-    order = sorted((s for s in sizes if s is not None)) + [None]
+    order = sorted(s for s in sizes if s is not None) + [None]
     weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
     targets = fill_by_rounds(sizes, weights)
     longest = max(len((t or "").split()) for _, t, _ in rows)
