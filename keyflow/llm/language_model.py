@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from keyflow.llm.text_arrays import SPACED_WORDS, chunks, text_buffer, word_hashes
 from keyflow.session import checkpointed
 
-DEPTH = 4
+DEPTH = 5
 BLOCK_BYTES = 16 << 20
 END_OF_TEXT = -1
 _LOWER = np.arange(256, dtype=np.uint8)
