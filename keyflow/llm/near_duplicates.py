@@ -41,6 +41,7 @@ BAND_SIZE = 4
 BINS = BANDS * BAND_SIZE
 LED_TURNS = 3
 BLOCK_TEXTS = 512
+PARTITION_ROWS = 200_000
 _HASH_BITS = np.uint64(52)
 _HASH_MASK = np.uint64((1 << 52) - 1)
 _STEP = np.uint64(0xA24BAED4963EE407)
@@ -167,8 +168,7 @@ def links_within_families(live: DataFrame, texts: DataFrame, percent: int) -> Da
     A family is what shared buckets connect.  It is dealt out in blocks, and each
     pair of blocks is one group, so no task ever holds a whole large family.
     """
-    first = live.groupBy("bucket").agg(F.min("rep").alias("a"))
-    family = connected(live.join(first, "bucket").where("rep <> a").select("a", F.col("rep").alias("b")).distinct())
+    family = connected(live.where("rep <> lead.rep").select(F.col("lead.rep").alias("a"), F.col("rep").alias("b")).distinct())
     blocks = family.groupBy("label").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     dealt = (family.join(blocks, "label")
@@ -179,18 +179,26 @@ def links_within_families(live: DataFrame, texts: DataFrame, percent: int) -> Da
     return dealt.groupBy("label", "low", "high").applyInArrow(_links_of_block(percent), f"a {rep}, b {rep}")
 
 
+def compact(df: DataFrame) -> DataFrame:
+    """``df`` saved in as few partitions as its rows fill, so that later steps don't write thousands of tiny files."""
+    saved = checkpointed(df)
+    return saved.coalesce(saved.count() // PARTITION_ROWS + 1)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each node of the links (a, b), as (node, label)."""
-    edges = checkpointed(
+    edges = compact(
         links.select(F.col("a").alias("node"), F.col("b").alias("other"))
         .unionByName(links.select(F.col("b").alias("node"), F.col("a").alias("other"))).distinct())
-    labels = checkpointed(edges.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("label")))
+    width = edges.rdd.getNumPartitions()
+    labels = checkpointed(
+        edges.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("label")).coalesce(width))
     while True:
         near = (edges.join(labels.withColumnRenamed("node", "other"), "other")
                 .groupBy("node").agg(F.min("label").alias("near")))
         step = labels.join(near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
         jump = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))
-        step = checkpointed(step.join(jump, "label").select("node", "old", F.least("label", "further").alias("label")))
+        step = checkpointed(step.join(jump, "label").select("node", "old", F.least("label", "further").alias("label")).coalesce(width))
         labels = step.select("node", "label")
         if step.where("label < old").isEmpty():
             return labels
@@ -231,7 +239,7 @@ def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "t
         live = live.join(open_buckets, "bucket")
         if turn < LED_TURNS:
             live = live.where("rep <> lead.rep")
-        live = checkpointed(live)
+        live = compact(live)
         if live.isEmpty():
             break
         if turn < LED_TURNS:
@@ -245,7 +253,7 @@ def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "t
                 .select("a", "b", "text_a", "text_b").mapInArrow(_linked(percent), pairs.schema))
         else:
             found = links_within_families(live, texts, percent)
-        found = checkpointed(found)
+        found = compact(found)
         live = live.drop("lead")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
