@@ -10,10 +10,12 @@ longest one it did see.
 
 Texts are lower-cased (A-Z) and end with a zero byte.  The probability of a byte
 depends only on the ``DEPTH`` + 1 bytes it ends, so the model is a table of such
-byte runs, computed once for each run that any text holds.  The table grows with
-the corpus and is never sent out whole: texts are scored in blocks, and a block
-gets the entries that it asks for.  Word counts for the plain word score travel
-the same way.
+byte runs, computed once for each run that any text holds.
+
+Texts are scored in blocks of some megabytes.  A block asks for the counts of its
+words, for the plain word score, and gets just those.  The table of byte runs grows
+far more slowly than the corpus: with up to ``SHARED_RUNS`` entries every task gets
+all of it, and beyond that a block asks for its runs as it does for its words.
 """
 
 from __future__ import annotations
@@ -27,10 +29,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.text_arrays import SPACED_WORDS, chunks, text_buffer, word_hashes
-from keyflow.session import checkpointed
+from keyflow.session import run_dir
 
 DEPTH = 5
 BLOCK_BYTES = 16 << 20
+SHARED_RUNS = 8_000_000
 END_OF_TEXT = -1
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -64,25 +67,42 @@ def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return -2 - (hashes >> np.uint64(2)).astype(np.int64), bounds
 
 
-def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (block, learn, text): each block's distinct keys and their places in training texts."""
-    gathered: dict[int, list[pd.Series]] = {}
-    for batch in batches:
-        for part in chunks(batch, "text"):
-            blocks, learn = part.column(0).to_numpy(), part.column(1).to_numpy(zero_copy_only=False)
-            for block in np.unique(blocks):
-                mine = np.flatnonzero(blocks == block)
-                texts, taught = part.column(2).take(pa.array(mine)), learn[mine].astype(np.int64)
-                for keys, bounds in (byte_runs(texts), word_keys(texts)):
-                    place, distinct = pd.factorize(keys)
-                    counts = np.bincount(place, np.repeat(taught, np.diff(bounds)), len(distinct))
-                    gathered.setdefault(int(block), []).append(pd.Series(counts.astype(np.int64), distinct))
-                gathered[int(block)].append(pd.Series([taught.sum()], [END_OF_TEXT]))
-    for block, counts in gathered.items():
-        total = pd.concat(counts).groupby(level=0).sum()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(total), block)), pa.array(total.index.to_numpy(np.int64)), pa.array(total.to_numpy())],
-            names=["block", "key", "n"])
+def _keys_of_blocks(*kinds: str):
+    """Distinct keys (block, key) of (block, learn, text) and ``n``, their places in training texts.
+
+    Of "words" and "runs" per block, and "all runs" under block -1.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: dict[int, list[pd.Series]] = {}
+
+        def add(block: int, keys: np.ndarray, counts: np.ndarray) -> None:
+            parts = gathered.setdefault(block, [])
+            parts.append(pd.Series(counts.astype(np.int64), keys))
+            if len(parts) >= 8:
+                parts[:] = [pd.concat(parts).groupby(level=0).sum()]
+
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                blocks, learn = part.column(0).to_numpy(), part.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+                for kind in kinds:
+                    keys, bounds = (word_keys if kind == "words" else byte_runs)(part.column(2))
+                    taught = np.repeat(learn, np.diff(bounds))
+                    cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)] if kind != "all runs" else [0, len(blocks)]
+                    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+                        mine = slice(bounds[low], bounds[high])
+                        place, distinct = pd.factorize(keys[mine])
+                        block = -1 if kind == "all runs" else int(blocks[low])
+                        add(block, distinct, np.bincount(place, taught[mine], len(distinct)))
+                        if kind == "words":
+                            add(block, np.array([END_OF_TEXT]), learn[low:high].sum(keepdims=True))
+        for block, parts in gathered.items():
+            total = pd.concat(parts).groupby(level=0).sum()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(total), block)), pa.array(total.index.to_numpy(np.int64)), pa.array(total.to_numpy())],
+                names=["block", "key", "n"])
+
+    return run
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -163,11 +183,17 @@ def run_probabilities(runs: DataFrame) -> DataFrame:
     return latest.applyInArrow(predict, "key bigint, value double")
 
 
-def _score_block(train_tokens: int, distinct: int):
+def _score_block(train_tokens: int, distinct: int, shared):
     def run(docs: pa.Table, entries: pa.Table) -> pa.Table:
-        table = pd.Index(entries.column("key").to_numpy())
-        values = entries.column("value").to_numpy()
-        look_up = lambda distinct_keys: values[table.get_indexer(distinct_keys)]
+        # Two tasks may have asked for the same entry of a block.
+        held, first = np.unique(entries.column("key").to_numpy(), return_index=True)
+        values = entries.column("value").to_numpy()[first]
+
+        def look_up(wanted: np.ndarray) -> np.ndarray:
+            if shared is not None and len(wanted) and wanted[0] >= 0:
+                return shared.value[1][np.searchsorted(shared.value[0], wanted)]
+            return values[np.searchsorted(held, wanted)]
+
         end = look_up(np.array([END_OF_TEXT]))[0]
         smoothed = np.log10(train_tokens + distinct + 1)
         results = []
@@ -210,16 +236,28 @@ def score_texts(docs: DataFrame, learn_from: Column, *, id: str = "doc_id", text
     # Neighbouring ids share a block: they are mostly stored together, so a task asks for few blocks.
     near = F.floor(F.expr("try_cast(id AS bigint)") / min(per_block, 1 << 16))
     docs = docs.withColumn("block", F.coalesce(near, F.pmod(F.xxhash64("id", "text"), F.lit(rows // per_block + 1))))
-    asked = checkpointed(docs.select("block", "learn", "text").mapInArrow(_asked, "block bigint, key bigint, n bigint"))
-    counts = checkpointed(asked.groupBy("key").agg(F.sum("n").alias("n")))
+    parts, asked_schema = docs.select("block", "learn", "text"), "block bigint, key bigint, n bigint"
+    folder = run_dir(docs.sparkSession, "text-scores")
+    parts.mapInArrow(_keys_of_blocks("words", "all runs"), asked_schema).write.parquet(f"{folder}/asked")
+    asked = docs.sparkSession.read.parquet(f"{folder}/asked")
+    asked.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
+    counts = docs.sparkSession.read.parquet(f"{folder}/counts")
     train_tokens, distinct = counts.where("key < 0 AND n > 0").agg(F.sum("n"), F.count("*")).first()
     train_tokens = train_tokens or 0
-    values = run_probabilities(counts.where("key >= 0")).unionByName(
-        counts.where("key < 0").select("key", F.col("n").cast("double").alias("value")))
-    entries = asked.select("block", "key").distinct().join(values, "key").select("block", "key", "value")
+    runs = run_probabilities(counts.where("key >= 0"))
+    asked = asked.where("key < 0").select("block", "key")
+    values = counts.where("key < 0").select("key", F.col("n").cast("double").alias("value"))
+    shared = None
+    if counts.where("key >= 0").count() <= SHARED_RUNS:
+        table = runs.orderBy("key").toArrow()
+        shared = docs.sparkSession.sparkContext.broadcast((table.column("key").to_numpy(), table.column("value").to_numpy()))
+    else:
+        asked = asked.unionByName(parts.mapInArrow(_keys_of_blocks("runs"), asked_schema).select("block", "key"))
+        values = values.unionByName(runs)
+    entries = asked.join(values, "key").select("block", "key", "value")
     kind = docs.schema["id"].dataType.simpleString()
     scored = docs.select("block", "id", "text").groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(
-        _score_block(train_tokens, distinct),
+        _score_block(train_tokens, distinct, shared),
         f"id {kind}, n_tokens bigint, n_known bigint, base_score double, score double, n_bytes bigint")
     return scored.select(
         F.col("id").alias(id), "n_tokens", "n_known", F.lit(train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score",

@@ -62,7 +62,9 @@ def context_tree(train, text, depth=L.DEPTH):
 TEXTS = ["The cat sat on the mat.", "the dog sat on the log", "A cat", "", None, "zebra\nÉ x", "the cat sat on the log " * 3, "the cat sat"]
 
 
-def test_scores_equal_the_definition(spark):
+@pytest.mark.parametrize("shared", [8_000_000, 0])
+def test_scores_equal_the_definition(spark, monkeypatch, shared):
+    monkeypatch.setattr(L, "SHARED_RUNS", shared)
     rows = [(i, t) for i, t in enumerate(TEXTS)] + [(None, "the end"), (3, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = L.score_texts(docs, L.F.col("doc_id") < 5).collect()
