@@ -16,7 +16,7 @@ document of every linked group stays.
 4. Buckets never emit all their pairs.  The member that meets the most others
    leads its bucket and is compared with each other member on the full sets.
    The leader then leaves the bucket, because all its pairs are decided, and
-   buckets whose members are connected by now are dropped.  A few such turns
+   buckets whose members are connected by now are dropped.  ``LED_TURNS`` such turns
    settle small buckets and groups of copies of one original, whatever their size.
 5. What is left are families of texts that are alike but not all linked.  They
    are compared in blocks of bounded size, each pair of blocks in a task of its
@@ -39,7 +39,7 @@ SHINGLE_WORDS = 5
 BANDS = 25
 BAND_SIZE = 4
 BINS = BANDS * BAND_SIZE
-LED_TURNS = 3
+LED_TURNS = 1
 BLOCK_TEXTS = 512
 PARTITION_ROWS = 200_000
 _HASH_BITS = np.uint64(52)
@@ -179,18 +179,18 @@ def links_within_families(live: DataFrame, texts: DataFrame, percent: int) -> Da
     return dealt.groupBy("label", "low", "high").applyInArrow(_links_of_block(percent), f"a {rep}, b {rep}")
 
 
-def compact(df: DataFrame) -> DataFrame:
-    """``df`` saved in as few partitions as its rows fill, so that later steps don't write thousands of tiny files."""
+def compact(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` saved, in as few partitions as its rows fill, and how many, so that later steps don't write thousands of tiny files."""
     saved = checkpointed(df)
-    return saved.coalesce(saved.count() // PARTITION_ROWS + 1)
+    width = saved.count() // PARTITION_ROWS + 1
+    return saved.coalesce(width), width
 
 
 def connected(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each node of the links (a, b), as (node, label)."""
-    edges = compact(
+    edges, width = compact(
         links.select(F.col("a").alias("node"), F.col("b").alias("other"))
         .unionByName(links.select(F.col("b").alias("node"), F.col("a").alias("other"))).distinct())
-    width = edges.rdd.getNumPartitions()
     labels = checkpointed(
         edges.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("label")).coalesce(width))
     while True:
@@ -239,7 +239,7 @@ def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "t
         live = live.join(open_buckets, "bucket")
         if turn < LED_TURNS:
             live = live.where("rep <> lead.rep")
-        live = compact(live)
+        live, _ = compact(live)
         if live.isEmpty():
             break
         if turn < LED_TURNS:
@@ -253,7 +253,7 @@ def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "t
                 .select("a", "b", "text_a", "text_b").mapInArrow(_linked(percent), pairs.schema))
         else:
             found = links_within_families(live, texts, percent)
-        found = compact(found)
+        found, _ = compact(found)
         live = live.drop("lead")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
