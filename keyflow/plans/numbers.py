@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+from typing import IO
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators import combine as C
@@ -16,7 +19,7 @@ def split_even_odd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Even and odd branches of the integer feed, each delivered as its own output folder."""
     out = run_dir(spark, "split_even_odd")
     write_parquet(T.branch_of_parity(read_table(spark, data_dir, "numbers")), out, ["branch"])
-    return spark.read.parquet(out).select("seq", "value", "branch")
+    return spark.read.schema("seq bigint, value int, branch string").parquet(out)
 
 
 def union_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +35,20 @@ def connect_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.connect_prefixed(read_table(spark, data_dir, "numbers"), read_table(spark, data_dir, "number_texts"))
 
 
+def open_task_log(task: int) -> IO[str]:
+    """A scratch log of one task on its executor; the file is gone once it is closed."""
+    log = tempfile.TemporaryFile("w+", prefix=f"keyflow-task-{task}-")
+    log.write(f"task {task} began\n")
+    return log
+
+
+def close_task_log(log: IO[str]) -> None:
+    log.close()
+
+
 def map_with_task_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``value + 1`` per row with per-task setup and teardown, tagged with the task index."""
-    return T.plus_one_with_task(read_table(spark, data_dir, "numbers"))
+    """``value + 1`` per row, tagged with the task index; each task keeps a log file open while it runs."""
+    return T.plus_one_with_task(read_table(spark, data_dir, "numbers"), open_task_log, close_task_log)
 
 
 def partition_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +81,7 @@ def partition_global(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "partition_global")
     placed = D.to_first_partition(read_table(spark, data_dir, "numbers"))
     write_parquet(placed, out)
-    return spark.read.parquet(out).select("seq", "value", "part")
+    return spark.read.schema(placed.schema).parquet(out).select("seq", "value", "part")
 
 
 def partition_custom(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from keyflow.operators.event_time import flag_late, late_share_by_delay
 from keyflow.plans._io import report_counts, write_parquet
 from keyflow.session import run_dir
 from keyflow.sources.tables import read_table
+from keyflow.sources.text import read_lines
 
 
 def parse_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def parse_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("line"), "reason", status.alias("status"),
     )
     write_parquet(rows, out, ["status"])
-    written = spark.read.parquet(out)
+    written = spark.read.schema(rows.schema).parquet(out)
     report_counts(written, "status", "parse_reading_lines")
     return written.where(F.col("status") == "valid").select("seq", "arrived_at", "id", "ts", "vc")
 
@@ -50,7 +51,7 @@ def route_side_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("reason").isNotNull(), F.lit("quarantine")).otherwise(F.col("route")).alias("route"),
     )
     write_parquet(rows, out, ["route"])
-    return spark.read.parquet(out).where(F.col("route") != "quarantine").select("seq", "id", "ts", "vc", "route")
+    return spark.read.schema(rows.schema).parquet(out).where(F.col("route") != "quarantine").select("seq", "id", "ts", "vc", "route")
 
 
 def map_sensor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def labelled_lines_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = T.route(read_table(spark, data_dir, "sensor_readings"))
     lines = readings.select(render_reading(F.col("id"), F.col("ts"), F.col("vc"), F.col("route")).alias("line"))
     lines.write.mode("overwrite").text(out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return read_lines(spark, out).select(F.col("value").alias("line"))
 
 
 def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = flag_late(valid.select("seq", "id", "ts", "vc"), "10 seconds", "3 seconds")
     rows = flagged.select("seq", "id", "ts", "vc", "window_start", "late")
     write_parquet(rows, out, ["late"])
-    written = spark.read.parquet(out)
+    written = spark.read.schema(rows.schema).parquet(out)
     return written.select("seq", "id", "ts", "window_start", F.col("late").cast("boolean").alias("late"))
 
 

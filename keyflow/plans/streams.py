@@ -18,7 +18,7 @@ import time
 from keyflow.functions.text import tokens
 from keyflow.operators import transforms as T
 from keyflow.operators.event_time import window_report, window_stats, window_summary
-from keyflow.session import run_dir
+from keyflow.session import path_exists, run_dir
 from keyflow.sources.generator import numbered_stream
 from keyflow.sources.tables import read_table, stream_table
 from keyflow.streaming import keyed_state as K
@@ -133,10 +133,13 @@ def word_count_stream(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def sensor_totals_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Current totals per sensor, merged into a table keyed by id after each batch."""
+    """Current totals per sensor over its distinct arrivals, merged into a table keyed by id after each batch."""
     out = _out(spark, "sensor_totals_upsert", out)
-    changes = K.keyed_scan(stream_table(spark, data_dir, "sensor_readings"), K.TotalsScan())
-    table = _upsert_job(out, changes, ["id"], mode="append")
+    arrivals = stream_table(spark, data_dir, "sensor_readings").dropDuplicates(["seq"])
+    changes = arrivals.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("bigint")).alias("sum_vc"), F.min("vc").alias("min_vc"),
+        F.max("vc").alias("max_vc"), F.max("seq").alias("last_seq"), F.max_by("ts", "seq").alias("last_ts"))
+    table = _upsert_job(out, changes, ["id"])
     return table.read(spark).select("id", "n", "sum_vc", "min_vc", "max_vc", "last_seq", "last_ts")
 
 
@@ -172,12 +175,11 @@ def latest_reading_per_sensor(spark: SparkSession, data_dir: str, out: str | Non
 def readings_replay_dedup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Typed readings with replayed rows (same ``seq``) removed, appended to a table.
 
-    A replay repeats an earlier arrival of the same sensor, and each sensor's
-    arrivals come in rising ``seq``, so the state is one last ``seq`` per
-    sensor rather than every ``seq`` ever seen.
+    Arrivals may come in any order, so the state holds every ``seq`` seen; keep
+    it in RocksDB.
     """
     out = _out(spark, "readings_replay_dedup", out)
-    distinct = K.keyed_scan(stream_table(spark, data_dir, "sensor_readings"), K.DedupScan())
+    distinct = stream_table(spark, data_dir, "sensor_readings").dropDuplicates(["seq"])
     drain(_files(distinct, out))
     return _read(spark, out, READINGS_SCHEMA)
 
@@ -245,24 +247,32 @@ def keyed_join_time_bounded(
 # Windows of arrival time ---------------------------------------------------------------------
 
 
-def _valid_lines_with_end(spark, data_dir, out):
+# Rows exactly at the watermark count as late to Spark, so the delay is never zero.
+ARRIVAL_DELAY = "1 millisecond"
+
+
+def _valid_lines_with_end(spark, data_dir, out, delay):
     """Valid parsed reading lines as a stream, plus a control stream for the end-of-input marker."""
     parsed = T.valid_readings(T.parse_lines(stream_table(spark, data_dir, "reading_lines")))
     rows = parsed.select("seq", "arrived_at", "id", "ts", "vc")
     schema = "seq bigint, arrived_at timestamp, id string, ts bigint, vc int"
     control = control_stream(spark, f"{out}/control", schema)
-    return rows.unionByName(control).withWatermark("arrived_at", "0 seconds"), schema
+    return rows.unionByName(control).withWatermark("arrived_at", delay), schema
 
 
-def _arrival_window_job(spark, data_dir, out, job, windowing, aggregate, schema_out, end_of_input=True):
+def _arrival_window_job(spark, data_dir, out, job, windowing, aggregate, schema_out, end_of_input=True, delay=ARRIVAL_DELAY):
     """Windows of arrival time in append mode: each window is written once, when it closes.
 
     With ``end_of_input`` the feed is complete: after it drains, an end-of-input
-    marker closes the windows still open, and the stream accepts no later rows.
+    marker closes the windows still open.  The stream accepts no later rows, so
+    running the job on the same ``out`` again is an error.
     Without it the job only stops, and a later run resumes from the checkpoint.
+    ``delay`` is how much later than newer rows a row may be read and still count.
     """
     out = _out(spark, job, out)
-    rows, schema = _valid_lines_with_end(spark, data_dir, out)
+    if path_exists(spark, f"{out}/control"):
+        raise ValueError(f"{job}: the input of {out} was declared complete; start a new output folder for more rows")
+    rows, schema = _valid_lines_with_end(spark, data_dir, out, delay)
     result = aggregate(rows.groupBy("id", windowing(F.col("arrived_at")).alias("w")))
     drain(_files(result, out))
     if end_of_input:
@@ -272,7 +282,8 @@ def _arrival_window_job(spark, data_dir, out, job, windowing, aggregate, schema_
 
 
 def window_reduce_arrival(
-    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True,
+    delay: str = ARRIVAL_DELAY,
 ) -> DataFrame:
     """Per sensor and 10 s window of arrival time: latest-arrived ``ts`` and summed ``vc``."""
     return _arrival_window_job(
@@ -281,12 +292,13 @@ def window_reduce_arrival(
         lambda g: g.agg(F.max_by("ts", "seq").alias("ts"), F.sum(F.col("vc").cast("bigint")).alias("vc")).select(
             "id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ts", "vc"),
         "id string, window_start timestamp, window_end timestamp, ts bigint, vc bigint",
-        end_of_input,
+        end_of_input, delay,
     )
 
 
 def window_aggregate_arrival(
-    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True,
+    delay: str = ARRIVAL_DELAY,
 ) -> DataFrame:
     """Per sensor and 10 s window of arrival time: the sum of ``vc`` delivered as text."""
     return _arrival_window_job(
@@ -296,12 +308,13 @@ def window_aggregate_arrival(
             "id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
             F.col("s").cast("string").alias("sum_vc")),
         "id string, window_start timestamp, window_end timestamp, sum_vc string",
-        end_of_input,
+        end_of_input, delay,
     )
 
 
 def window_sliding_arrival(
-    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True,
+    delay: str = ARRIVAL_DELAY,
 ) -> DataFrame:
     """Per sensor, count and sum over 10 s windows of arrival time starting every 2 s."""
     return _arrival_window_job(
@@ -310,12 +323,13 @@ def window_sliding_arrival(
         lambda g: g.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("bigint")).alias("sum_vc")).select(
             "id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "sum_vc"),
         "id string, window_start timestamp, window_end timestamp, n bigint, sum_vc bigint",
-        end_of_input,
+        end_of_input, delay,
     )
 
 
 def window_session_arrival(
-    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True,
+    delay: str = ARRIVAL_DELAY,
 ) -> DataFrame:
     """Per sensor, sessions of arrival time split by more than 10 s of silence."""
     return _arrival_window_job(
@@ -324,7 +338,7 @@ def window_session_arrival(
         lambda g: g.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("bigint")).alias("sum_vc")).select(
             "id", F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"), "n", "sum_vc"),
         "id string, session_start timestamp, session_end timestamp, n bigint, sum_vc bigint",
-        end_of_input,
+        end_of_input, delay,
     )
 
 

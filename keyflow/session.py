@@ -68,6 +68,12 @@ def int_conf(spark: SparkSession, key: str, default: int) -> int:
     return int(value) if value not in (None, "") else default
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any file system that the session can read."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -247,43 +247,6 @@ class CountSlidingScan(_Scan):
         return out, (int(pdf["seq"].iloc[-1]), int(k) + m, new_tail)
 
 
-class DedupScan(_Scan):
-    """Arrivals with copies removed: ``seq, id, ts, vc``; state is the key's last ``seq``."""
-
-    output_schema = "seq bigint, id string, ts bigint, vc int"
-    state_schema = "last_seq bigint"
-
-    def step(self, key, pdf, state):
-        out = pd.DataFrame({
-            "seq": pdf["seq"].to_numpy(dtype="int64"), "id": key[0],
-            "ts": pdf["ts"].astype("Int64"), "vc": pdf["vc"].astype("Int32"),
-        })
-        return out, (int(pdf["seq"].iloc[-1]),)
-
-
-class TotalsScan(_Scan):
-    """Current totals per key, emitted for every key that changed in the batch."""
-
-    output_schema = ("id string, n bigint, sum_vc bigint, min_vc int, max_vc int, "
-                     "last_seq bigint, last_ts bigint")
-    state_schema = "last_seq bigint, n bigint, has_sum boolean, total bigint, lo bigint, hi bigint, last_ts bigint"
-
-    def step(self, key, pdf, state):
-        last_seq, n, has_sum, total, lo, hi, last_ts = state or (None, 0, False, 0, None, None, None)
-        vc = pdf["vc"].dropna().astype("int64")
-        n = int(n) + len(pdf)
-        if len(vc):
-            has_sum, total = True, int(total) + int(vc.sum())
-            lo = int(vc.min()) if lo is None else min(int(lo), int(vc.min()))
-            hi = int(vc.max()) if hi is None else max(int(hi), int(vc.max()))
-        last_seq, last_ts = int(pdf["seq"].iloc[-1]), _opt_int(pdf["ts"].iloc[-1])
-        out = pd.DataFrame([(key[0], n, total if has_sum else None, lo, hi, last_seq, last_ts)],
-                           columns=["id", "n", "sum_vc", "min_vc", "max_vc", "last_seq", "last_ts"]).astype(
-            {"n": "int64", "sum_vc": "Int64", "min_vc": "Int32", "max_vc": "Int32", "last_seq": "int64",
-             "last_ts": "Int64"})
-        return out, (last_seq, n, has_sum, total, lo, hi, last_ts)
-
-
 def keyed_scan(stream: DataFrame, scan: _Scan) -> DataFrame:
     """Apply ``scan`` per key of ``stream`` with state kept across micro-batches (append mode)."""
     order, dedup = scan.order, scan.dedup
