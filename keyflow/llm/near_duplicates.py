@@ -186,19 +186,32 @@ def compact(df: DataFrame) -> tuple[DataFrame, int]:
     return saved.coalesce(width), width
 
 
+def thinned(links: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the same nodes, with about one for each node.
+
+    A node linked with several others keeps the link to the smallest, and the
+    others are linked with that one.
+    """
+    least = links.groupBy("b").agg(F.min("a").alias("least"))
+    others = links.join(least, "b").where("a <> least").select(F.col("least").alias("a"), F.col("a").alias("b")).distinct()
+    return least.select(F.col("least").alias("a"), "b").unionByName(others)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each node of the links (a, b), as (node, label)."""
+    links = thinned(links)
     edges, width = compact(
         links.select(F.col("a").alias("node"), F.col("b").alias("other"))
         .unionByName(links.select(F.col("b").alias("node"), F.col("a").alias("other"))).distinct())
-    labels = checkpointed(
-        edges.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("label")).coalesce(width))
+    labels = edges.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("label"))
+    labels = checkpointed(labels.coalesce(width)).coalesce(width)
     while True:
         near = (edges.join(labels.withColumnRenamed("node", "other"), "other")
                 .groupBy("node").agg(F.min("label").alias("near")))
         step = labels.join(near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
         jump = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))
-        step = checkpointed(step.join(jump, "label").select("node", "old", F.least("label", "further").alias("label")).coalesce(width))
+        step = step.join(jump, "label").select("node", "old", F.least("label", "further").alias("label"))
+        step = checkpointed(step.coalesce(width)).coalesce(width)
         labels = step.select("node", "label")
         if step.where("label < old").isEmpty():
             return labels
