@@ -5,9 +5,8 @@ rows up to and including that row, in a given order.  The direct plan,
 ``Window.partitionBy(key).orderBy(order)``, sends every row of a key to one
 task, so one sensor holding a third of the data would hold a third of the job.
 
-Here the order range is cut into chunks of about equal row counts (between
-the 0.1% and 99.9% quantiles of the order column).  Rows are shuffled once by
-``(key, chunk)``; each chunk computes its running values locally, a small
+Here the order range is cut at its quantiles into chunks of about equal row
+counts.  Rows are shuffled once by ``(key, chunk)``; each chunk computes its running values locally, a small
 table of per-chunk partial aggregates gives each chunk the aggregate of all
 earlier chunks of its key (an exclusive prefix), and a join on ``(key, chunk)``
 adds that carry to every row.  The big side keeps its partitioning through the
@@ -15,8 +14,7 @@ window and the join.  Partials that copies of a row cannot change (extremes,
 first and last values, winners) come from a map-side aggregate of the scan,
 so only per-chunk summaries are shuffled for them; sums and counts over
 deduplicated rows are taken after the same exchange as the window, which
-adaptive execution may compute a second time rather than reuse.  When the
-input is smaller than one chunk the plan is a plain window.
+adaptive execution may compute a second time rather than reuse.
 
 Keys are compared through a struct, so a null key is one key of its own.
 Aggregates must be associative: sums, counts, extremes, first and last
@@ -28,6 +26,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +34,11 @@ from keyflow.session import int_conf
 
 ROWS_PER_CHUNK_CONF = "keyflow.scan.rowsPerChunk"
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
+QUANTILES = 1000
 
 _KEY = "_scan_key"
 _CHUNK = "_scan_chunk"
+_VALUE = "_scan_value"
 
 
 @dataclass
@@ -59,10 +60,6 @@ class RunningAgg:
         """Final value from running columns named with prefix ``cur`` and carry ``car``."""
         raise NotImplementedError
 
-    def result(self, cur: str) -> Column:
-        """Final value when there is no carry (a single chunk)."""
-        raise NotImplementedError
-
 
 def _c(prefix: str, name: str, part: str = "") -> Column:
     return F.col(f"{prefix}{name}{part}")
@@ -87,9 +84,6 @@ class RunningSum(RunningAgg):
         a, b = _c(cur, self.name), _c(car, self.name)
         return F.when(b.isNull(), a).when(a.isNull(), b).otherwise(a + b)
 
-    def result(self, cur):
-        return _c(cur, self.name)
-
 
 @dataclass
 class RunningCount(RunningAgg):
@@ -107,9 +101,6 @@ class RunningCount(RunningAgg):
     def combine(self, cur, car):
         return F.coalesce(_c(car, self.name), F.lit(0)).cast("bigint") + _c(cur, self.name)
 
-    def result(self, cur):
-        return _c(cur, self.name)
-
 
 @dataclass
 class RunningExtreme(RunningAgg):
@@ -134,9 +125,6 @@ class RunningExtreme(RunningAgg):
         a, b = _c(cur, self.name), _c(car, self.name)
         return F.greatest(a, b) if self.largest else F.least(a, b)
 
-    def result(self, cur):
-        return _c(cur, self.name)
-
 
 @dataclass
 class RunningFirst(RunningAgg):
@@ -157,9 +145,6 @@ class RunningFirst(RunningAgg):
     def combine(self, cur, car):
         return F.coalesce(_c(car, self.name), _c(cur, self.name)).getField("v")
 
-    def result(self, cur):
-        return _c(cur, self.name).getField("v")
-
 
 @dataclass
 class RunningLast(RunningAgg):
@@ -183,9 +168,6 @@ class RunningLast(RunningAgg):
     def combine(self, cur, car):
         return F.coalesce(_c(cur, self.name), _c(car, self.name)).getField("v")
 
-    def result(self, cur):
-        return _c(cur, self.name).getField("v")
-
 
 @dataclass
 class RunningWinner(RunningAgg):
@@ -231,32 +213,41 @@ class RunningWinner(RunningAgg):
         take_carry = ck.isNotNull() & (ak.isNull() | better)
         return F.when(take_carry, _c(car, self.name, "_p")).otherwise(_c(cur, self.name, "_p"))
 
-    def result(self, cur):
-        return _c(cur, self.name, "_p")
-
 
 def _order_cols(order: list[str]) -> list[Column]:
     return [F.col(o) for o in order]
 
 
-def chunk_width(df: DataFrame, order0: str, rows_per_chunk: int) -> tuple[int, int, int] | None:
-    """``(low, width, chunks)`` cutting ``order0`` into about rows/rows_per_chunk ranges.
+def order_cuts(df: DataFrame, order0: str, rows_per_chunk: int) -> list[float]:
+    """Values of ``order0`` that cut the rows into chunks of about ``rows_per_chunk`` rows, two at least.
 
-    The range spans the 0.1% to 99.9% quantiles, so a few outlying values
-    cannot stretch it; values outside fall into the first or last chunk.  One
-    small aggregate over a single column; ``None`` when one chunk suffices.
+    The cuts are quantiles, so gaps and outlying values don't matter; only rows
+    that share one value always stay together.  One aggregate over a single
+    column finds up to ``QUANTILES`` chunks; more take a second one that cuts each
+    of those again.
     """
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(order0, [0.001, 0.999], 10000).alias("q"),
-    ).first()
-    n, q = stats["n"], stats["q"]
-    if not n or n <= rows_per_chunk or not q or q[0] is None:
-        return None
-    lo, hi = int(q[0]), int(q[1])
-    chunks = math.ceil(n / rows_per_chunk)
-    width = max(1, math.ceil((hi - lo + 1) / chunks))
-    return lo, width, chunks
+    n, cuts = df.agg(F.count(F.lit(1)), _quantiles(order0, QUANTILES)).first()
+    chunks = max(2, math.ceil(n / rows_per_chunk))
+    if cuts and chunks <= QUANTILES // 4:
+        cuts = [cuts[i * QUANTILES // chunks - 1] for i in range(1, chunks)]
+    elif cuts and chunks > QUANTILES:
+        finer = _quantiles(order0, math.ceil(chunks / QUANTILES))
+        coarse = with_chunk(df.select(order0), order0, sorted({float(c) for c in cuts}))
+        cuts += [row[0] for row in coarse.groupBy(_CHUNK).agg(finer.alias("cuts")).select(F.explode("cuts")).collect()]
+    return sorted({float(c) for c in cuts or [0]})
+
+
+def _quantiles(order0: str, parts: int) -> Column:
+    return F.percentile_approx(order0, [i / parts for i in range(1, parts)] or [0.5], 10 * max(parts, 100))
+
+
+def with_chunk(df: DataFrame, order0: str, cuts: list[float]) -> DataFrame:
+    """``df`` with the number of each row's chunk, which rises with ``order0``; nulls come first."""
+    value = F.coalesce(F.col(order0).cast("double"), F.lit(float("-inf")))
+    edges = [float("-inf"), *cuts, float("inf")]
+    chunked = Bucketizer(splits=edges, inputCol=_VALUE, outputCol=_CHUNK).transform(df.withColumn(_VALUE, value))
+    # Whole numbers keep the partitioning: Spark rewrites fractions before it groups by them.
+    return chunked.withColumn(_CHUNK, F.col(_CHUNK).cast("int")).drop(_VALUE)
 
 
 def running_aggregates(
@@ -280,25 +271,15 @@ def running_aggregates(
     keep = list(df.columns) if keep is None else keep
     if rows_per_chunk is None:
         rows_per_chunk = int_conf(df.sparkSession, ROWS_PER_CHUNK_CONF, DEFAULT_ROWS_PER_CHUNK)
-    cut = chunk_width(df, order[0], rows_per_chunk)
-    # Partition by the real key and chunk columns only: a constant column would be
-    # folded away by the optimizer and break the partitioning the steps share.
-    tagged, parts = df, []
+    tagged, parts = with_chunk(df, order[0], order_cuts(df, order[0], rows_per_chunk)), [_CHUNK]
     if keys:
         tagged = tagged.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
-        parts.append(_KEY)
-    if cut is not None:
-        lo, width, chunks = cut
-        # Monotone in the order column, so chunk order is row order.
-        tagged = tagged.withColumn(
-            _CHUNK, F.expr(f"least(greatest(({order[0]} - {lo}) div {width}, 0), {chunks - 1})")
-        )
-        parts.append(_CHUNK)
-    rows = tagged.repartition(*parts) if parts else tagged
+        parts = [_KEY, _CHUNK]
+    rows = tagged.repartition(*parts)
     if dedup:
         rows = rows.dropDuplicates([*parts, *df.columns])
     w = (
-        (Window.partitionBy(*parts) if parts else Window)
+        Window.partitionBy(*parts)
         .orderBy(*_order_cols(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
@@ -308,8 +289,6 @@ def running_aggregates(
         for name, expr in agg.running(w).items():
             running_cols[cur + name] = expr
     windowed = rows.select(*keep, *parts, *[e.alias(n) for n, e in running_cols.items()])
-    if cut is None:
-        return windowed.select(*keep, *[agg.result(cur).alias(agg.name) for agg in aggs])
 
     partial_cols = {}
     for agg in aggs:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 import math
 import time
@@ -186,15 +187,20 @@ def readings_replay_dedup(spark: SparkSession, data_dir: str, out: str | None =
 
 def resumable_delivery(
     spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Typed readings delivered to files with a commit log; a restart neither loses nor repeats rows.
 
-    With ``every`` (for example ``"2 seconds"``) the query runs live and
-    commits a batch at that interval; without, a stored feed drains at once.
-    Returns the committed rows (so far, when live).
+    Without ``every`` a stored feed drains at once, and the committed rows are
+    returned.  With it (for example ``"2 seconds"``) the query runs live, commits a
+    batch at that interval and is returned; ``delivered_readings`` reads its rows.
     """
     out = _out(spark, "resumable_delivery", out)
-    run(_files(stream_table(spark, data_dir, "sensor_readings"), out), every)
+    query = run(_files(stream_table(spark, data_dir, "sensor_readings"), out), every)
+    return query if every else delivered_readings(spark, out)
+
+
+def delivered_readings(spark: SparkSession, out: str) -> DataFrame:
+    """The rows that ``resumable_delivery`` has committed to ``out`` so far."""
     return _read(spark, out, READINGS_SCHEMA)
 
 

@@ -6,9 +6,10 @@ import os
 import time
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from keyflow.plans import delivery
+from keyflow.plans import delivery, streams
 from keyflow.sources.generator import numbered_records, numbered_stream
 from keyflow.streaming.sinks import jdbc_insert, write_rolled_text
 from tests.conftest import data_dir
@@ -147,3 +148,41 @@ def test_upsert_table_resolves_by_batch_or_by_version(spark, scratch_dir):
     assert got == {"a": (3, 2), "b": (4, 4), None: (1, 7)}
     got = {r.id: (r.seq, r.v) for r in by_seq.read(spark).collect()}
     assert got == {"a": (5, 1), "b": (4, 4), None: (1, 7)}
+
+
+def _live_until(start, delivered, want):
+    """Start a live job, stop it once ``delivered()`` reaches ``want`` rows, and return that number."""
+    query, deadline = start(), time.time() + 60
+    try:
+        while time.time() < deadline:
+            if query.lastProgress and not query.status["isTriggerActive"] and delivered() >= want:
+                break
+            time.sleep(0.2)
+        assert query.exception() is None
+    finally:
+        query.stop()
+    return delivered()
+
+
+def _live_case(job, spark, out):
+    if job == "rolled":
+        return (lambda: delivery.sink_rolled_files(spark, data_dir("sf0.001"), out, every="1 second"),
+                lambda: delivery.rolled_lines(spark, out).count(), "reading_lines")
+    if job == "files":
+        return (lambda: streams.resumable_delivery(spark, data_dir("sf0.001"), out, every="1 second"),
+                lambda: streams.delivered_readings(spark, out).count(), "sensor_readings")
+    url = f"jdbc:derby:memory:live_{os.path.basename(out).replace('-', '_')};create=true"
+    return (lambda: delivery.readings_to_jdbc(spark, data_dir("sf0.001"), out, url, every="1 second"),
+            lambda: delivery.inserted_readings(spark, url).count(), None)
+
+
+@pytest.mark.parametrize("job", ["rolled", "files", "jdbc"])
+def test_live_delivery_returns_its_query_and_resumes(spark, scratch_dir, job):
+    start, delivered, table = _live_case(job, spark, scratch_dir)
+    if table:
+        want = pq.read_metadata(os.path.join(data_dir("sf0.001"), f"{table}.parquet")).num_rows
+    else:
+        lines = pq.read_table(os.path.join(data_dir("sf0.001"), "reading_lines.parquet")).column("value").to_pylist()
+        want = sum(_parse(x) is not None for x in lines)
+    assert _live_until(start, delivered, want) == want
+    assert _live_until(start, delivered, want) == want

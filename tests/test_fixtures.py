@@ -19,7 +19,7 @@ from keyflow.operators import distribution as D
 from keyflow.operators import transforms as T
 from keyflow.operators import windows as W
 from keyflow.operators.event_time import flag_late
-from keyflow.operators.scan import ROWS_PER_CHUNK_CONF
+from keyflow.operators.scan import ROWS_PER_CHUNK_CONF, order_cuts, with_chunk
 
 READINGS = "seq bigint, id string, ts bigint, vc int"
 
@@ -248,11 +248,7 @@ def test_rows_in_order_and_sliding_windows(spark):
 
 def test_outlying_order_values_do_not_collapse_the_chunks(spark):
     """One far-away seq must not put every other row into a single chunk."""
-    from keyflow.operators.scan import chunk_width
-
     df = spark.range(1000).select(F.col("id").alias("seq")).union(spark.createDataFrame([(10**15,)], "seq bigint"))
-    lo, width, chunks = chunk_width(df, "seq", 100)
-    assert chunks == 11 and width <= 200
     spark.conf.set(ROWS_PER_CHUNK_CONF, "100")
     try:
         rows = df.select("seq", F.lit("k").alias("id"), F.lit(0).cast("bigint").alias("ts"),
@@ -263,6 +259,16 @@ def test_outlying_order_values_do_not_collapse_the_chunks(spark):
     assert got[999] == 1000 and got[10**15] == 1001 and got[0] == 1
 
 
+@pytest.mark.parametrize("target", [50, 700, 30_000])
+def test_chunks_hold_about_their_target_whatever_the_gaps(spark, target):
+    """Nine rows of ten share a thousandth of the range; no chunk may pass twice its target."""
+    seq = F.when(F.col("id") % 10 == 0, F.col("id") * 1_000_000).otherwise(F.col("id"))
+    df = spark.range(100_000).select(seq.alias("seq"))
+    chunked = with_chunk(df, "seq", order_cuts(df, "seq", target))
+    sizes = [r["count"] for r in chunked.groupBy(chunked.columns[-1]).count().collect()]
+    assert sum(sizes) == 100_000 and max(sizes) <= 2 * target
+
+
 @pytest.mark.parametrize("cut", range(1, 12))
 def test_count_window_state_survives_any_batch_cut(cut):
     """vc 1..12 split into two batches at every position: the same firings as one pass."""
