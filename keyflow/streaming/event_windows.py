@@ -9,10 +9,12 @@ micro-batch applies the rule row by row (``keyflow.operators.event_time``),
 carrying the greatest event time from batch to batch.
 
 Per micro-batch (``foreachBatch``) the job writes three folders keyed by the
-batch id, each replaced when a batch is retried: the kept readings
-(partitioned by hour of window start, so closing windows read only their
-hours), the progress (greatest event time so far) and the windows that closed.
-``finish`` reports the windows still open at the end of a bounded input.
+batch id, each replaced when a batch is retried: the readings of windows that
+were open when the batch began or opened in it, split by whether their window
+has closed; the progress (greatest event time so far); and the report of the
+closed windows.  The next batch reads only this batch's progress and open
+readings, so its cost doesn't grow with the job's age.  ``finish`` reports the
+windows still open at the end of a bounded input.
 """
 
 from __future__ import annotations
@@ -24,9 +26,10 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.event_time import flag_late
 from keyflow.operators.windows import _interval_seconds
+from keyflow.session import path_exists
 from keyflow.streaming.sinks import BATCH
 
-HOUR = 3600
+KEPT = "seq bigint, id string, ts bigint, vc int, window_start timestamp, window_end timestamp"
 
 
 class LateAwareWindows:
@@ -38,79 +41,51 @@ class LateAwareWindows:
 
     def __init__(self, path: str, size: str, delay: str, summarize: Callable[[DataFrame], DataFrame]):
         self.path = path.rstrip("/")
-        self.size_s = _interval_seconds(size)
         self.delay_s = _interval_seconds(delay)
         self.size, self.delay = size, delay
         self.summarize = summarize
 
-    # Folders
-    @property
-    def kept_dir(self):
-        return f"{self.path}/kept"
+    def _folder(self, kind: str, batch: int | str) -> str:
+        return f"{self.path}/{kind}/{BATCH}={batch}"
 
-    @property
-    def progress_dir(self):
-        return f"{self.path}/progress"
+    def _progress(self, spark: SparkSession, batch_id: int) -> int | None:
+        """Greatest event time up to the end of a batch, null before any."""
+        return spark.read.schema("max_ts bigint").parquet(self._folder("progress", batch_id)).first()[0]
 
-    @property
-    def report_dir(self):
-        return f"{self.path}/report"
-
-    def _progress_before(self, spark: SparkSession, batch_id: int) -> int | None:
-        try:
-            rows = spark.read.parquet(self.progress_dir)
-        except Exception:
-            return None
-        value = rows.where(F.col(BATCH) < batch_id).agg(F.max("max_ts")).first()[0]
-        return None if value is None else int(value)
-
-    def _closing(self, spark: SparkSession, low: int | None, high: int | None) -> DataFrame | None:
-        """Kept readings of windows with ``low < end + delay <= high`` (open bounds when None)."""
-        try:
-            kept = spark.read.parquet(self.kept_dir)
-        except Exception:
-            return None
-        close_at = F.unix_seconds("window_end") + self.delay_s
-        cond = F.lit(True)
-        if low is not None:
-            first_hour = (low - self.delay_s - self.size_s) // HOUR
-            cond = cond & (F.col("_wh") >= first_hour) & (close_at > low)
-        if high is not None:
-            last_hour = (high - self.delay_s - self.size_s) // HOUR + 1
-            cond = cond & (F.col("_wh") <= last_hour) & (close_at <= high)
-        return kept.where(cond).drop("_wh", BATCH)
+    def _open(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Readings of the windows still open at the end of a batch."""
+        return spark.read.schema(f"{KEPT}, closed boolean").parquet(self._folder("kept", batch_id)).where("NOT closed").drop("closed")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Take the readings of one batch; ids count up from 0."""
         spark = batch.sparkSession
         readings = batch.select("seq", "id", "ts", "vc").persist()
         try:
-            prior = self._progress_before(spark, batch_id)
-            flagged = flag_late(readings, self.size, self.delay, prior_max=prior)
-            kept = flagged.where(~F.col("late")).drop("late").withColumn(
-                "_wh", F.floor(F.unix_seconds("window_start") / HOUR)
-            )
-            kept.write.mode("overwrite").partitionBy("_wh").parquet(f"{self.kept_dir}/{BATCH}={batch_id}")
-            batch_max = readings.agg(F.max("ts")).first()[0]
-            new_max = prior if batch_max is None else (batch_max if prior is None else max(prior, int(batch_max)))
-            spark.createDataFrame([(new_max,)], "max_ts bigint").coalesce(1).write.mode("overwrite").parquet(
-                f"{self.progress_dir}/{BATCH}={batch_id}"
-            )
-            if new_max is not None and new_max != prior:
-                closing = self._closing(spark, prior, new_max)
-                if closing is not None:
-                    self.summarize(closing).write.mode("overwrite").parquet(f"{self.report_dir}/{BATCH}={batch_id}")
+            prior = self._progress(spark, batch_id - 1) if batch_id else None
+            times = [t for t in (prior, readings.agg(F.max("ts")).first()[0]) if t is not None]
+            newest = max(times, default=None)
+            # A reading without an event time belongs to no window.
+            kept = flag_late(readings, self.size, self.delay, prior_max=prior).where("NOT late AND ts IS NOT NULL").drop("late")
+            if batch_id:
+                kept = kept.unionByName(self._open(spark, batch_id - 1))
+            closed = F.coalesce(F.unix_seconds("window_end") + self.delay_s <= F.lit(newest).cast("bigint"), F.lit(False))
+            kept.withColumn("closed", closed).write.mode("overwrite").partitionBy("closed").parquet(self._folder("kept", batch_id))
+            if newest != prior:
+                done = spark.read.schema(f"{KEPT}, closed boolean").parquet(self._folder("kept", batch_id)).where("closed").drop("closed")
+                self.summarize(done).write.mode("overwrite").parquet(self._folder("report", batch_id))
+            spark.createDataFrame([(newest,)], "max_ts bigint").coalesce(1).write.mode("overwrite").parquet(
+                self._folder("progress", batch_id))
         finally:
             readings.unpersist()
 
     def finish(self, spark: SparkSession) -> None:
         """End of a bounded input: report every window that has not closed."""
-        final = self._progress_before(spark, 1 << 62)
-        closing = self._closing(spark, final, None)
-        if closing is not None:
-            self.summarize(closing).write.mode("overwrite").parquet(f"{self.report_dir}/{BATCH}=final")
+        if path_exists(spark, f"{self.path}/progress"):
+            last = spark.read.parquet(f"{self.path}/progress").agg(F.max(BATCH)).first()[0]
+            self.summarize(self._open(spark, last)).write.mode("overwrite").parquet(self._folder("report", "final"))
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        try:
-            return spark.read.parquet(self.report_dir).drop(BATCH)
-        except Exception:
+        """All windows reported so far."""
+        if not path_exists(spark, f"{self.path}/report"):
             return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{self.path}/report").drop(BATCH)
