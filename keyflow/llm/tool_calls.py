@@ -58,28 +58,66 @@ def schema_fault(value: Any, schema: Mapping, at: str = "arguments") -> str | No
     return None
 
 
+def _chain_starts(jumps: DataFrame, longest: int) -> DataFrame:
+    """Follow chains of single needs to where they start, in steps that double: ``at`` and the ``steps`` to it.
+
+    ``start`` is null while a call only points to the next one.  Chains that lead
+    into a circle have no start and get no row.
+    """
+    done, moving = jumps.where("start IS NOT NULL"), jumps.where("start IS NULL")
+    for _ in range(longest.bit_length()):
+        if moving.isEmpty():
+            break
+        ahead = done.unionByName(moving).select(
+            "conv_id", F.col("call_id").alias("at"), F.col("at").alias("next"), F.col("steps").alias("more"), F.col("start").alias("found"))
+        moved = checkpointed(moving.join(ahead, ["conv_id", "at"]).select(
+            "conv_id", "call_id", F.col("next").alias("at"), (F.col("steps") + F.col("more")).alias("steps"), F.col("found").alias("start")))
+        done, moving = done.unionByName(moved.where("start IS NOT NULL")), moved.where("start IS NULL")
+    return done
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
     """Level per (conv_id, call_id): 0 without needs, else one above the highest call needed.
 
     Needed ids that the conversation has no call for are ignored.  Calls that need
-    each other in a circle, or need such a call, get no row.  Takes one turn per level.
+    each other in a circle, or need such a call, get no row.  A chain of calls that
+    each need one other takes a number of turns that grows with the logarithm of its length;
+    calls with several needs take one turn per level of such calls.
     """
-    ids = calls.select("conv_id", "call_id").dropna().distinct()
-    needs = (calls.select("conv_id", "call_id", F.explode("needs").alias("need")).distinct()
-             .join(ids.withColumnRenamed("call_id", "need"), ["conv_id", "need"]))
-    waiting = checkpointed(needs)
-    levels = ids.join(waiting, ["conv_id", "call_id"], "left_anti").withColumn("level", F.lit(0))
-    level = 0
-    while not waiting.isEmpty():
-        level += 1
-        done = checkpointed(levels)
-        counted = waiting.join(done.select("conv_id", F.col("call_id").alias("need"), F.lit(1).alias("met")), ["conv_id", "need"], "left")
-        ready = checkpointed(counted.groupBy("conv_id", "call_id").agg(F.count("*").alias("n"), F.count("met").alias("met"))
-                             .where("n = met").select("conv_id", "call_id"))
+    key = ["conv_id", "call_id"]
+    ids = calls.select(*key).dropna().distinct()
+    needs = checkpointed(calls.select(*key, F.explode("needs").alias("need")).distinct()
+                         .join(ids.withColumnRenamed("call_id", "need"), ["conv_id", "need"]))
+    counted = ids.join(needs.groupBy(*key).agg(F.count("*").alias("n"), F.min("need").alias("need")), key, "left")
+    one = F.coalesce(F.col("n") == 1, F.lit(False))
+    jumps = checkpointed(counted.select(
+        *key, F.when(one, F.col("need")).otherwise(F.col("call_id")).alias("at"), one.cast("int").alias("steps"),
+        F.when(~one, F.when(F.col("n").isNull(), "free").otherwise("several")).alias("start")))
+    longest = jumps.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    starts = _chain_starts(jumps, longest)
+    levels = starts.where("start = 'free'").select(*key, F.col("steps").alias("level"))
+    several = jumps.where("start = 'several'")
+    if several.isEmpty():
+        return levels
+
+    above = starts.select("conv_id", F.col("call_id").alias("need"), "at", (F.col("steps") + 1).alias("above"), "start")
+    waiting = needs.join(several.select(*key), key).join(above, ["conv_id", "need"], "left").select(
+        *key, "at", "above", F.when(F.col("start") == "free", F.col("above")).alias("level"))
+    found = []
+    while True:
+        waiting = checkpointed(waiting)
+        ready = checkpointed(waiting.groupBy(*key).agg(F.count("*").alias("n"), F.count("level").alias("met"), F.max("level").alias("level"))
+                             .where("n = met").select(*key, "level"))
         if ready.isEmpty():
             break
-        waiting = checkpointed(waiting.join(ready, ["conv_id", "call_id"], "left_anti"))
-        levels = done.unionByName(ready.withColumn("level", F.lit(level)))
+        found.append(ready)
+        new = ready.select("conv_id", F.col("call_id").alias("at"), F.col("level").alias("reached"))
+        waiting = waiting.join(ready, key, "left_anti").join(new, ["conv_id", "at"], "left").select(
+            *key, "at", "above", F.coalesce("level", F.col("reached") + F.col("above")).alias("level"))
+    for ready in found:
+        reached = ready.select("conv_id", F.col("call_id").alias("at"), "level")
+        after = starts.where("start = 'several'").join(reached, ["conv_id", "at"])
+        levels = levels.unionByName(after.select(*key, (F.col("level") + F.col("steps")).alias("level")))
     return levels
 
 

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from keyflow.llm import tool_calls as C
@@ -30,3 +32,17 @@ def test_calls_are_linked_ordered_and_checked(spark):
 @pytest.mark.parametrize(("a", "b"), [({"x": 1, "é": [1.0]}, {"é": [1], "x": 1.0}), ([], []), (None, None)])
 def test_equal_values_have_one_spelling(a, b):
     assert C.canonical_json(a) == C.canonical_json(b)
+
+
+def test_levels_of_chains_branches_and_circles(spark):
+    """Made-up needs: a long chain, calls with several needs, and circles, against a plain walk."""
+    rng = random.Random(5)
+    needs = {f"c{i}": [f"c{i - 1}"] if i else [] for i in range(70)}
+    needs |= {f"b{i}": rng.sample([*needs, *(f"b{j}" for j in range(i))], rng.choice([0, 1, 1, 2, 3])) for i in range(60)}
+    needs |= {"x": ["y"], "y": ["z"], "z": ["x"], "own": ["own"], "after": ["x", "c1"], "then": ["after"]}
+    want = {}
+    while ready := {c: 1 + max((want[n] for n in ns), default=-1) for c, ns in needs.items() if c not in want and all(n in want for n in ns)}:
+        want |= ready
+    calls = spark.createDataFrame([(k, c, ns) for k in (1, None, 2) for c, ns in needs.items()], "conv_id long, call_id string, needs array<string>")
+    got = C.call_levels(calls).collect()
+    assert sorted((r.conv_id, r.call_id, r.level) for r in got) == sorted((k, c, n) for k in (1, 2) for c, n in want.items())
