@@ -22,3 +22,8 @@ def tokens(line: Column | str) -> Column:
         .when(trimmed == F.lit(""), F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, " ", -1))
     )
+
+
+def words(line: Column | str) -> Column:
+    """The longest runs of characters other than the space U+0020; nothing is normalised."""
+    return F.filter(F.split(line, " "), lambda word: word != "")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.text import tokens
+from keyflow.functions.text import tokens, words
 from keyflow.operators.scan import (
     RunningCount,
     RunningExtreme,
@@ -39,8 +39,20 @@ def word_count(lines: DataFrame, value: str = "value") -> DataFrame:
     Counting is partially aggregated before the shuffle, so a very frequent
     word costs one row per map task, not one per occurrence.
     """
-    words = lines.select(F.explode(tokens(value)).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    found = lines.select(F.explode(tokens(value)).alias("word"))
+    return found.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def word_index(lines: DataFrame, n_files: int) -> DataFrame:
+    """Per word and file of ``lines`` (``value, file_name``): ``n``, the ``files`` that have the word, and ``weight``.
+
+    The weight, n x ln(n_files / files), is high for words that set a file apart and 0 for those in every file.
+    """
+    counts = lines.select("file_name", F.explode(words("value")).alias("word")).groupBy("word", "file_name").agg(
+        F.count("*").alias("n"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    return counts.join(spread, "word").select(
+        "word", "file_name", "n", "files", (F.col("n") * F.ln(F.lit(n_files) / F.col("files"))).alias("weight"))
 
 
 def running_word_count(lines: DataFrame, line_id: str = "line_id", value: str = "value") -> DataFrame:

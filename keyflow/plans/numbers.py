@@ -95,3 +95,8 @@ def partition_custom(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Many-to-many inner join of the two keyed feeds on ``k`` over all history."""
     return C.keyed_inner_join(read_table(spark, data_dir, "pair_left"), read_table(spark, data_dir, "pair_right"))
+
+
+def keyed_latest_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each left row with the right row of its key that was current when it arrived."""
+    return C.latest_match(read_table(spark, data_dir, "pair_left"), read_table(spark, data_dir, "pair_right"))

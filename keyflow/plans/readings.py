@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.functions.parsing import with_parsed_reading
 from keyflow.functions.rendering import render_reading
 from keyflow.operators import transforms as T
 from keyflow.operators.aggregates import arrival_gaps
@@ -13,6 +14,7 @@ from keyflow.plans._io import report_counts, write_parquet
 from keyflow.session import run_dir
 from keyflow.sources.tables import read_table
 from keyflow.sources.text import read_lines
+from keyflow.streaming.sinks import UpsertTable
 
 
 def parse_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +110,49 @@ def sensor_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     time, to spot sensors that stopped reporting and when they came back."""
     valid = T.valid_readings(T.parse_lines(read_table(spark, data_dir, "reading_lines"), keep=["seq", "arrived_at"]))
     return arrival_gaps(valid, 600, "id", "arrived_at")
+
+
+def feed_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour of arrival: lines received, how many were unusable and why, how many repeated
+    an earlier line, and how many sensors reported."""
+    lines = with_parsed_reading(read_table(spark, data_dir, "reading_lines"))
+    seconds = F.unix_seconds("arrived_at")
+    lines = lines.withColumn("hour_start", F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))))
+    valid, reason = F.col("reason").isNull(), F.col("reason")
+    hours = lines.groupBy("hour_start").agg(
+        F.count("*").alias("lines"), F.count_if(valid).alias("valid"),
+        F.count_if(reason == "fewer than three fields").alias("missing_field"),
+        F.count_if(reason == "ts is not a bigint").alias("bad_ts"), F.count_if(reason == "vc is not an int").alias("bad_vc"),
+        F.count_distinct(F.when(valid, F.col("id"))).alias("sensors"))
+    # A valid line is either the first with its text or a repeat.
+    firsts = lines.where(valid).groupBy("value").agg(F.min_by("hour_start", "seq").alias("hour_start")).groupBy(
+        "hour_start").agg(F.count("*").alias("first"))
+    repeated = (F.col("valid") - F.coalesce("first", F.lit(0))).alias("repeated")
+    return hours.join(firsts, "hour_start", "left").select(
+        "hour_start", "lines", "valid", "missing_field", "bad_ts", "bad_vc", repeated, "sensors")
+
+
+def late_window_corrections(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """10 s event-time windows whose live result missed late readings (3 s delay), with both results.
+
+    Writes the live results to the table ``out/windows`` and then replaces
+    those of the affected windows; ``window_results`` reads the table.
+    """
+    out = out or run_dir(spark, "late_window_corrections")
+    valid = T.valid_readings(T.parse_lines(read_table(spark, data_dir, "reading_lines"), keep=["seq"]))
+    flagged = flag_late(valid.select("seq", "id", "ts", "vc"), "10 seconds", "3 seconds")
+    level = F.col("vc").cast("bigint")
+    both = flagged.groupBy("id", "window_start").agg(
+        F.count_if(~F.col("late")).alias("live_n"), F.count("*").alias("full_n"),
+        F.sum(F.when(~F.col("late"), level)).alias("live_sum"), F.sum(level).alias("full_sum"))
+    write_parquet(both, f"{out}/compared")
+    both = spark.read.schema(both.schema).parquet(f"{out}/compared")
+    missed, table = both.where("live_n < full_n"), UpsertTable(f"{out}/windows", ["id", "window_start"])
+    for batch, rows, kind in ((0, both.where("live_n > 0"), "live"), (1, missed, "full")):
+        table.write_batch(rows.select("id", "window_start", F.col(f"{kind}_n").alias("n"), F.col(f"{kind}_sum").alias("sum_vc")), batch)
+    return missed
+
+
+def window_results(spark: SparkSession, out: str) -> DataFrame:
+    """The table of window results that ``late_window_corrections`` wrote to ``out``: id, window_start, n, sum_vc."""
+    return UpsertTable(f"{out}/windows", ["id", "window_start"]).read(spark)

@@ -365,6 +365,87 @@ NUMBERED_RECORDS = """
 SELECT 'Number:' || CAST(row_number() OVER () - 1 AS VARCHAR) AS value FROM numbers
 """
 
+HOURLY_FEED_QUALITY = """
+WITH classed AS (
+  SELECT date_trunc('hour', arrived_at AT TIME ZONE 'UTC') AS hour_start, seq, value, f[1] AS id,
+         CASE WHEN len(f) < 3 THEN 'missing_field'
+              WHEN NOT regexp_full_match(f[2], '[+-]?[0-9]+') OR TRY_CAST(f[2] AS BIGINT) IS NULL THEN 'bad_ts'
+              WHEN NOT regexp_full_match(f[3], '[+-]?[0-9]+') OR TRY_CAST(f[3] AS INTEGER) IS NULL THEN 'bad_vc'
+              ELSE 'valid' END AS class
+  FROM (SELECT *, string_split(value, ',') AS f FROM reading_lines)),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY value ORDER BY seq) AS nth FROM classed)
+SELECT hour_start, count(*), count(*) FILTER (class = 'valid'), count(*) FILTER (class = 'missing_field'),
+       count(*) FILTER (class = 'bad_ts'), count(*) FILTER (class = 'bad_vc'),
+       count(*) FILTER (class = 'valid' AND nth > 1), count(DISTINCT id) FILTER (class = 'valid')
+FROM numbered GROUP BY 1
+"""
+
+LATE_WINDOW_CORRECTIONS = f"""
+SELECT id, window_start, count(*) FILTER (NOT late) AS live_n, count(*) AS full_n,
+       CAST(sum(vc) FILTER (NOT late) AS BIGINT) AS live_sum, CAST(sum(vc) AS BIGINT) AS full_sum
+FROM (WITH {_PARSED} SELECT seq, vc FROM valid) JOIN ({LATE_READINGS}) USING (seq)
+GROUP BY 1, 2 HAVING bool_or(late)
+"""
+
+LATEST_MATCH = """
+SELECT l.k, l.l, l.ts AT TIME ZONE 'UTC' AS left_ts, r.v.r, r.v.n, r.ts AT TIME ZONE 'UTC' AS right_ts
+FROM pair_left l ASOF LEFT JOIN (
+  SELECT k, ts, min({'r': r, 'n': n}) AS v FROM pair_right WHERE k IS NOT NULL GROUP BY k, ts) r
+ON l.k = r.k AND l.ts >= r.ts
+"""
+
+# Rows with the same latest earlier clearing level make up one stretch, which ends with the next clearing.
+ALARM_EPISODES = f"""
+WITH {_ARRIVALS},
+stretches AS (
+  SELECT *, coalesce(max(CASE WHEN vc BETWEEN 0 AND 250 THEN seq END) OVER (
+    PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1) AS cleared
+  FROM arrivals)
+SELECT id, min(seq) FILTER (vc >= 300) AS start_seq, arg_min(ts, seq) FILTER (vc >= 300) AS start_ts,
+       max(seq) FILTER (vc BETWEEN 0 AND 250) AS end_seq, arg_max(ts, seq) FILTER (vc BETWEEN 0 AND 250) AS end_ts,
+       max(vc) AS peak_vc
+FROM stretches GROUP BY id, cleared HAVING max(vc) >= 300
+"""
+
+HOURLY_MEAN_LEVEL = """
+WITH levels AS (SELECT id, ts, arg_max(vc, seq) AS vc FROM sensor_readings WHERE vc >= 0 GROUP BY id, ts),
+spans AS (SELECT *, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS until FROM levels),
+hours AS (SELECT *, unnest(generate_series(ts // 3600, (until - 1) // 3600)) * 3600 AS h FROM spans WHERE until IS NOT NULL),
+parts AS (SELECT *, least(until, h + 3600) - greatest(ts, h) AS s FROM hours)
+SELECT id, make_timestamp(h * 1000000) AS hour_start, CAST(sum(s) AS BIGINT) AS seconds,
+       CAST(sum(vc * s) AS BIGINT) / CAST(sum(s) AS BIGINT) AS mean_level
+FROM parts GROUP BY id, h
+"""
+
+LEVEL_OUTLIERS = f"""
+WITH {_ARRIVALS},
+ranked AS (
+  SELECT id, CAST(vc AS BIGINT) AS vc, row_number() OVER (PARTITION BY id ORDER BY vc) AS nth, count(*) OVER (PARTITION BY id) AS n
+  FROM arrivals WHERE vc IS NOT NULL),
+quartiles AS (
+  SELECT id, min(vc) FILTER (4 * nth >= n) AS q1, min(vc) FILTER (4 * nth >= 3 * n) AS q3 FROM ranked GROUP BY id)
+SELECT seq, a.id, ts, vc, q1 - 3 * (q3 - q1) AS low, q3 + 3 * (q3 - q1) AS high
+FROM arrivals a JOIN quartiles q ON a.id IS NOT DISTINCT FROM q.id
+WHERE vc < q1 - 3 * (q3 - q1) OR vc > q3 + 3 * (q3 - q1)
+"""
+
+HOURLY_TOP_WORDS = """
+WITH found AS (
+  SELECT date_trunc('hour', timestamp AT TIME ZONE 'UTC') AS hour_start, unnest(string_split(decode(value), ' ')) AS word
+  FROM topic_records WHERE topic = 'plant.notes.lines'),
+counts AS (SELECT hour_start, word, count(*) AS n FROM found WHERE word <> '' GROUP BY 1, 2)
+SELECT *, rank() OVER (PARTITION BY hour_start ORDER BY n DESC) AS rank FROM counts QUALIFY rank <= 10
+"""
+
+WORD_INDEX = """
+WITH counts AS (
+  SELECT word, file_name, count(*) AS n
+  FROM (SELECT file_name, unnest(string_split(value, ' ')) AS word FROM text_lines) WHERE word <> '' GROUP BY 1, 2)
+SELECT *, count(*) OVER (PARTITION BY word) AS files,
+       n * ln((SELECT count(DISTINCT file_name) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM counts
+"""
+
 ORACLES: dict[str, str] = {
     "window_tumbling_event": TUMBLING_EVENT_WINDOWS,
     "window_session_event": EVENT_SESSIONS,
@@ -398,6 +479,12 @@ ORACLES: dict[str, str] = {
     "late_share_by_delay": LATE_SHARE_BY_DELAY,
     "sequence_numbers_stream": NUMBERED_RECORDS,
     "sensor_gap_report": ARRIVAL_GAPS,
+    "feed_quality_hourly": HOURLY_FEED_QUALITY,
+    "late_window_corrections": LATE_WINDOW_CORRECTIONS,
+    "keyed_latest_match": LATEST_MATCH,
+    "sensor_alarm_episodes": ALARM_EPISODES,
+    "sensor_hourly_mean_level": HOURLY_MEAN_LEVEL,
+    "sensor_level_outliers": LEVEL_OUTLIERS,
 }
 
 STREAM_ORACLES: dict[str, str] = {
@@ -429,4 +516,5 @@ STREAM_ORACLES: dict[str, str] = {
     "sink_rolled_files": RAW_LINE_VALUES,
     "lines_to_kafka": PUBLISHED_LINES,
     "readings_to_jdbc": JDBC_READINGS,
+    "notes_top_words_hourly": HOURLY_TOP_WORDS,
 }

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from keyflow.operators.scan import ROWS_PER_CHUNK_CONF
-from keyflow.plans import numbers, readings, running, streams, windows, words
+from keyflow.plans import levels, numbers, readings, running, streams, windows, words
 from keyflow.plans.sql import ORACLES
 from tests.conftest import data_dir, duck, duck_rows, spark_rows
 
@@ -43,13 +43,20 @@ JOBS = {
     "late_share_by_delay": readings.late_share_by_delay_report,
     "sequence_numbers_stream": streams.sequence_numbers_stream,
     "sensor_gap_report": readings.sensor_gap_report,
+    "feed_quality_hourly": readings.feed_quality_hourly,
+    "late_window_corrections": readings.late_window_corrections,
+    "keyed_latest_match": numbers.keyed_latest_match,
+    "sensor_alarm_episodes": levels.sensor_alarm_episodes,
+    "sensor_hourly_mean_level": levels.sensor_hourly_mean_level,
+    "sensor_level_outliers": levels.sensor_level_outliers,
 }
 
 SCAN_JOBS = {
     "running_sum_vc", "running_max_vc", "running_min_vc", "running_max_by_vc", "running_min_by_vc",
     "running_reduce_readings", "running_word_count", "late_rows", "window_count_tumbling",
     "window_count_sliding", "window_session_event", "sensor_fault_runs", "late_share_by_delay",
-    "sensor_gap_report",
+    "sensor_gap_report", "late_window_corrections", "keyed_latest_match", "sensor_alarm_episodes",
+    "sensor_hourly_mean_level", "sensor_level_outliers",
 }
 
 
