@@ -6,6 +6,9 @@ arrival.  A null id is one sensor.  All steps split a busy sensor over many task
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,9 @@ from keyflow.operators.fold import running_fold
 from keyflow.operators.scan import RunningLast, RunningSum, running_aggregates
 from keyflow.session import checkpointed
 
+# The merge function travels to the Python workers by value, so they need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _alarm_state(earlier: dict, later: dict) -> dict:
     """Whether a stretch of readings cleared an alarm, and the reading that raised the one still on."""
@@ -31,7 +37,6 @@ def alarm_episodes(readings: DataFrame, raise_at: int = 300, clear_at: int = 250
         F.coalesce(F.col("vc").between(0, clear_at), F.lit(False)).alias("cleared"),
         F.when(F.col("vc") >= raise_at, F.col("seq")).alias("since"),
     )
-    # Workers get the merge function itself, so they need not have this package.
     folded = running_fold(readings.select("seq", "id", "ts", "vc"), ["id"], ["seq"], element, _alarm_state, dedup=True)
     alarm = F.coalesce("before.since", "after.since")
     ends = F.when(F.col("before.since").isNotNull() & F.col("after.since").isNull(), F.struct("seq", "ts"))
