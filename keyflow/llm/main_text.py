@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +35,20 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-ASIDE_ELEMENTS = {"nav", "footer", "aside", "form", "menu", "dialog"}
-# Words in a class, id or role that mark a container as standing beside the text.
+ASIDE_ELEMENTS = {"nav", "footer", "aside", "menu", "dialog"}
+# Words in a class, id or role that mark a container as standing beside the text,
+# unless it turns out to hold the text (see ``_beside``).
 ASIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "copyright", "disqus", "footer", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "notices", "pager", "pagination", "popup", "promo", "promotion", "recommended", "related", "replies", "reply", "search",
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# With one of these, a name tells how the page is set up ("has-sidebar", "comments-open"), not what the container is.
+STATES = {"has", "no", "with", "without", "open", "closed", "enabled", "disabled"}
+# What these names mark can be longer than the text itself, so they hold it only if nearly nothing is left elsewhere.
+OFTEN_LONG = {"comment", "comments", "consent", "cookie", "cookies", "disqus", "replies", "reply"}
+# Comments and teasers are often article elements too, which don't make them the article of the page.
+OWN_ARTICLES = {"comment", "comments", "disqus", "promo", "promotion", "recommended", "related", "replies", "reply", "sponsor", "sponsored"}
 
 # Made-up pages: (container, words, words in links, main text?) for each block in page order.
 LABELLED_PAGES = [
@@ -65,15 +73,18 @@ def page_blocks(page: str) -> list[tuple[str, int, int, int]]:
     An unclosed element ends with the container around it, and unclosed comments
     or hidden elements end with the page.
     """
-    found, text, linked = [], [], []
-    around: list[tuple[str, int]] = []
-    place, links, at, size = PLAIN, 0, 0, len(page)
+    found, inner, text, linked = [], [], [], []
+    around: list[tuple[str, int, int]] = []
+    # Containers with names that mark them, as (number of the one around it, names); the page itself is number 0.
+    marked: list[tuple[int, frozenset[str]]] = [(0, frozenset())]
+    place, mark, links, at, size = PLAIN, 0, 0, 0, len(page)
 
     def close() -> None:
         if text:
             words = html.unescape("".join(text)).split()
             if words:
                 found.append((" ".join(words), place, len(words), min(len(words), len(html.unescape(" ".join(linked)).split()))))
+                inner.append(mark)
             text.clear()
             linked.clear()
 
@@ -114,37 +125,81 @@ def page_blocks(page: str) -> list[tuple[str, int, int, int]]:
         if closing:
             for depth in range(len(around) - 1, -1, -1):
                 if around[depth][0] == name:
-                    place = around[depth][1]
+                    _, place, mark = around[depth]
                     del around[depth:]
                     break
-        elif name not in ("p", "li", "html", "body"):
-            around.append((name, place))
-            place = _place_in(name, tag[3] or tag[6] or "", place)
-        elif place != ASIDE and name in ("p", "li") and _is_aside(tag[3] or tag[6] or ""):
-            around.append((name, place))
-            place = ASIDE
+            continue
+        if name in ("html", "body"):
+            continue
+        hidden, names = _described(tag[3] or tag[6] or "")
+        if name == "form":
+            names = names | {"form"}
+        if name not in ("p", "li") or hidden or names:
+            around.append((name, place, mark))
+            place = ASIDE if hidden else _place_in(name, place)
+            if names:
+                marked.append((mark, names))
+                mark = len(marked) - 1
     close()
+    if len(marked) > 1:
+        found = [(t, ASIDE if b else p, w, n) for (t, p, w, n), b in zip(found, _beside(found, inner, marked), strict=True)]
     if any(block[1] == ARTICLE for block in found):
         found = [(t, OUTSIDE if p == PLAIN else p, w, n) for t, p, w, n in found]
     return found
 
 
-def _is_aside(attributes: str) -> bool:
-    if not attributes:
-        return False
-    for name, value in _ATTRIBUTE.findall(attributes):
+def _beside(blocks: list[tuple[str, int, int, int]], inner: list[int], marked: list[tuple[int, frozenset[str]]]) -> list[bool]:
+    """Whether each block stands in a container that its name marks as beside the text.
+
+    A name says nothing about a container that holds most of the page's text, and
+    nothing at all if the containers with that name do so together, as where a page
+    builder wraps every paragraph.  The text is what isn't linked in the page's
+    article, or on the whole page if it has none.
+    """
+    own = [False]
+    for around, names in marked[1:]:
+        own.append(own[around] or not names.isdisjoint(OWN_ARTICLES))
+    article = any(block[1] == ARTICLE and not own[mark] for block, mark in zip(blocks, inner, strict=True))
+    weights = [words - links if place >= (ARTICLE if article else PLAIN) else 0 for _, place, words, links in blocks]
+    total = sum(weights)
+
+    def beside(name: str, inside: int) -> bool:
+        return not total or inside <= (20 if name in OFTEN_LONG else 1) * (total - inside)
+
+    held = [0] * len(marked)
+    for weight, mark in zip(weights, inner, strict=True):
+        held[mark] += weight
+    for mark in range(len(marked) - 1, 0, -1):
+        held[marked[mark][0]] += held[mark]
+    left = [frozenset()]
+    for (around, names), inside in zip(marked[1:], held[1:], strict=True):
+        left.append(left[around].union(x for x in names if beside(x, inside)))
+    together = Counter()
+    for weight, mark in zip(weights, inner, strict=True):
+        for name in left[mark]:
+            together[name] += weight
+    return [any(beside(name, together[name]) for name in left[mark]) for mark in inner]
+
+
+def _described(attributes: str) -> tuple[bool, frozenset[str]]:
+    """Whether an element is hidden, and the names that mark it as beside the text."""
+    names: frozenset[str] = frozenset()
+    for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
+            return True, names
         if name == "style" and re.search(r"display\s*:\s*none", value, re.I):
-            return True
-        if name in ("class", "id", "role") and any(x.lower() in ASIDE_NAMES for x in _NAME_PARTS.findall(value)):
-            return True
-    return False
+            return True, names
+        if name in ("class", "id", "role"):
+            for token in value.split():
+                parts = {x.lower() for x in _NAME_PARTS.findall(token)}
+                if parts.isdisjoint(STATES):
+                    names |= parts & ASIDE_NAMES
+    return False, names
 
 
-def _place_in(name: str, attributes: str, place: int) -> int:
-    if place == ASIDE or name in ASIDE_ELEMENTS or _is_aside(attributes):
+def _place_in(name: str, place: int) -> int:
+    if place == ASIDE or name in ASIDE_ELEMENTS:
         return ASIDE
     if name in ("article", "main"):
         return ARTICLE

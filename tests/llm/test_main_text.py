@@ -17,6 +17,17 @@ PAGES = {
     "inline markup": ("<main>un<b>bro</b>ken  <i>line</i>\n of&nbsp;text<!-- gone > --> here</main>", "unbroken line of text here"),
     "form and notice": (f"<article><p>{BODY}</p><form><p>Your name</p></form><p class='cookie-notice'>We use cookies</p><p>End</p></article>", f"{BODY}\nEnd"),
     "article header": (f"<article><header><h1>Head</h1></header><p>{BODY}</p></article>", f"Head\n{BODY}"),
+    "marked wrapper": (
+        f"<body class='no-sidebar'><div class='sidebar-layout'><article class='post comments-open'><h1>Head</h1><p>{BODY}</p></article>"
+        f"<div class='sidebar'><p>{BODY}</p></div></div></body>", f"Head\n{BODY}"),
+    "marked wrapper without article": (
+        f"<div class='content has-sidebar'><div class='post comments-open'><p>{BODY}</p><p>{BODY}</p></div><div id=comments>{BODY}</div></div>",
+        f"{BODY}\n{BODY}"),
+    "page builder": (
+        "<main>" + f"<div class='elementor-widget'><p>{BODY}</p></div>" * 3 + f"<div class='related'><article>{BODY}</article></div></main>",
+        f"{BODY}\n{BODY}\n{BODY}"),
+    "page in a form": (f"<form id=page><div><p>{BODY}</p></div><div class='search'>Search the site</div></form>", BODY),
+    "long comments": (f"<div><p>{BODY}</p></div><div class='comments'>" + f"<article class='comment'>{BODY}</article>" * 9 + "</div>", BODY),
     "empty": ("", ""),
     "null": (None, ""),
     "cut off": ("<article><p>whole <a href='x", "whole <a href='x"),
