@@ -11,8 +11,8 @@ document of every linked group stays.
    sets of any size while the number of equal coordinates stays concentrated
    around the similarity.
 3. Coordinates are grouped into bands; classes sharing a band meet in a bucket.
-   With 25 bands of 4 coordinates, a pair at similarity 0.85 misses every
-   bucket with a probability of 1 in 10**8.
+   With 25 bands of 4 coordinates, a pair at similarity 0.8 misses every
+   bucket with a probability of 2 in a million, at 0.85 of 1 in 10**8.
 4. Buckets never emit all their pairs.  The member that meets the most others
    leads its bucket and is compared with each other member on the full sets.
    The leader then leaves the bucket, because all its pairs are decided, and
@@ -217,7 +217,7 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """Per document: ``n_shingles``, ``component_id`` and ``kept``, beside its id.
 
     ``component_id`` is the smallest id reachable over links with a similarity
@@ -284,7 +284,7 @@ def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "t
         .withColumn("kept", F.col(id).eqNullSafe(F.col("component_id"))))
 
 
-def keep_one_of_each_group(docs: DataFrame, *, id: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, *, id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """The documents without those that nearly repeat another; one of each group stays."""
     name = free_name(docs, "dropped")
     dropped = (near_duplicate_groups(docs, id=id, text=text, percent=percent)
@@ -294,4 +294,4 @@ def keep_one_of_each_group(docs: DataFrame, *, id: str = "doc_id", text: str = "
 
 def near_duplicates(spark, sf_dir: str) -> DataFrame:
     """The group of near-duplicates that every document of the corpus belongs to."""
-    return near_duplicate_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return near_duplicate_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"), percent=85)

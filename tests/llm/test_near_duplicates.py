@@ -32,8 +32,8 @@ def brute_force(docs, percent=85):
     return sorted((i, len(sets[i]), root(i), i == root(i)) for i in ids)
 
 
-@pytest.mark.parametrize(("turns", "block"), [(3, 512), (0, 4), (1, 7)])
-def test_groups_equal_brute_force(spark, monkeypatch, turns, block):
+@pytest.mark.parametrize(("turns", "block", "percent"), [(3, 512, 85), (0, 4, 85), (1, 7, 85), (1, 7, 80)])
+def test_groups_equal_brute_force(spark, monkeypatch, turns, block, percent):
     monkeypatch.setattr(N, "LED_TURNS", turns)
     monkeypatch.setattr(N, "BLOCK_TEXTS", block)
     rng = random.Random(3)
@@ -48,8 +48,8 @@ def test_groups_equal_brute_force(spark, monkeypatch, turns, block):
             i += 1
     docs += [(i, None), (i + 1, ""), (i + 2, " \t"), (i + 3, "One two"), (i + 4, "one  TWO"), (i + 5, "two one"), (i + 6, None)]
     rng.shuffle(docs)
-    found = N.near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string"))
-    assert sorted(tuple(r) for r in found.collect()) == brute_force(docs)
+    found = N.near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string"), percent=percent)
+    assert sorted(tuple(r) for r in found.collect()) == brute_force(docs, percent)
 
 
 def test_kept_documents_keep_their_columns(spark):
@@ -61,6 +61,14 @@ def test_kept_documents_keep_their_columns(spark):
     assert N.keep_one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_one_document_stays_from_a_similarity_of_four_fifths(spark):
+    words = [f"w{i}" for i in range(94)]
+    docs = [(1, " ".join(words)), (2, " ".join([*words[:84], *(f"v{i}" for i in range(10))])), (3, " ".join([*words[:83], *(f"u{i}" for i in range(11))]))]
+    assert [len(shingles(docs[0][1]) & shingles(t)) / len(shingles(docs[0][1]) | shingles(t)) for _, t in docs[1:]] == [0.8, 79 / 101]
+    kept = N.keep_one_of_each_group(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_equal_coordinates_follow_the_similarity():
     """Sets of any size fill every coordinate, and the share of equal ones is near the similarity."""
     words = [f"w{i}" for i in range(4000)]
