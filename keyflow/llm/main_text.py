@@ -2,13 +2,15 @@
 
 A page becomes a flat list of text blocks.  Each block is described by its number
 of words and the share of them inside links, the same for the blocks before and
-after it, and the kind of container it stands in.  A decision tree, trained on the
-small table ``LABELLED_PAGES``, tells main text from the rest.
+after it, and the kind of container it stands in.  A decision tree, trained on
+made-up pages, tells main text from the rest.
 """
 
 from __future__ import annotations
 
 import html
+import itertools
+import math
 import re
 from collections import Counter
 
@@ -67,6 +69,27 @@ LABELLED_PAGES = [
 ]
 
 
+def composed_pages() -> list:
+    """Made-up pages of unnamed containers, in which only lengths, links and neighbours tell text from the rest.
+
+    The same blocks are all text in an article, and none is text outside or beside it.
+    """
+    pages = []
+    for link, notice, text in itertools.product((1, 4, 12, 30, 120), (1, 6, 12, 22), (30, 50, 120)):
+        for share in (0.5, 1):
+            links, notices = (PLAIN, link, math.ceil(share * link), 0), (PLAIN, notice, 0, 0)
+            paragraph, short, more = (PLAIN, text, text // 20, 1), (PLAIN, notice, 0, 1), (PLAIN, min(link, 12), min(link, 12), 0)
+            linked = (PLAIN, text - 14, int(share * (text - 14)), 1)
+            pages += [
+                # Notices and teasers among links, then text with a linked paragraph and a line that links to more.
+                [links, notices, links, notices, links, short, short, paragraph, short, paragraph, linked, paragraph, more, paragraph, links, links, notices],
+                # Text right after links and right before them.
+                [links, short, paragraph, links, links, paragraph, links, notices, links],
+                [short, paragraph, short, links, links]]
+    return pages + [
+        [(place, words, linked, int(place == ARTICLE)) for _, words, linked, _ in page] for place in (ASIDE, OUTSIDE, ARTICLE) for page in pages]
+
+
 def page_blocks(page: str) -> list[tuple[str, int, int, int]]:
     """The text blocks of a page as (text, container, words, words in links).
 
@@ -216,7 +239,7 @@ def block_features(blocks: list[tuple[int, int, int]]) -> np.ndarray:
     return np.column_stack([rows[1:-1, 0], own[1:-1], own[:-2], own[2:]])
 
 
-def train_tree(features: np.ndarray, labels: np.ndarray, depth: int = 6) -> tuple | float:
+def train_tree(features: np.ndarray, labels: np.ndarray, depth: int = 8) -> tuple | float:
     """A decision tree as (feature, threshold, tree up to it, tree above it) or a share of label 1."""
     share = float(labels.mean()) if len(labels) else 0.0
     best = (share * (1 - share) * len(labels) - 1e-9, None, None)
@@ -234,13 +257,17 @@ def train_tree(features: np.ndarray, labels: np.ndarray, depth: int = 6) -> tupl
     return best[1], best[2], train_tree(features[low], labels[low], depth - 1), train_tree(features[~low], labels[~low], depth - 1)
 
 
-def labelled_table(pages: list = LABELLED_PAGES) -> tuple[np.ndarray, np.ndarray]:
+def labelled_table() -> tuple[np.ndarray, np.ndarray]:
+    pages = LABELLED_PAGES + composed_pages()
     features = np.concatenate([block_features([block[:3] for block in page]) for page in pages])
     return features, np.array([block[3] for page in pages for block in page], float)
 
 
 def main_text(page: str | None, tree: tuple | float) -> str:
-    """The blocks of a page that the tree takes for main text, one line each."""
+    """The blocks of a page that the tree takes for main text, one line each.
+
+    If it takes none, the text is as short as a notice, and what isn't linked stays.
+    """
     blocks = page_blocks(page or "")
     kept = []
     for (text, *_), row in zip(blocks, block_features([b[1:] for b in blocks]), strict=True):
@@ -249,7 +276,7 @@ def main_text(page: str | None, tree: tuple | float) -> str:
             node = node[2] if row[node[0]] <= node[1] else node[3]
         if node >= 0.5:
             kept.append(text)
-    return "\n".join(kept)
+    return "\n".join(kept or [text for text, place, words, linked in blocks if place == PLAIN and 2 * linked < words])
 
 
 def extract_main_text(pages: DataFrame, *, page: str = "html", keep: list[str] | None = None, name: str = "text") -> DataFrame:

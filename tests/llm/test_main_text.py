@@ -28,6 +28,11 @@ PAGES = {
         f"{BODY}\n{BODY}\n{BODY}"),
     "page in a form": (f"<form id=page><div><p>{BODY}</p></div><div class='search'>Search the site</div></form>", BODY),
     "long comments": (f"<div><p>{BODY}</p></div><div class='comments'>" + f"<article class='comment'>{BODY}</article>" * 9 + "</div>", BODY),
+    "notices among links": (
+        f"<div><a href=1>One</a></div><div>All rights reserved</div><div><a href=2>Two</a></div><div>Head</div><p>{BODY} {BODY}</p>"
+        f"<p><a href=3>{BODY}</a> again</p><p>{BODY} {BODY}</p><div><a href=4>Next</a></div><div><a href=5>Last</a></div><div>Made by hand</div>",
+        f"Head\n{BODY} {BODY}\n{BODY} again\n{BODY} {BODY}"),
+    "short text among links": ("<div><a href=1>One</a></div><p>Closed today</p><div><a href=2>Two</a></div>", "Closed today"),
     "empty": ("", ""),
     "null": (None, ""),
     "cut off": ("<article><p>whole <a href='x", "whole <a href='x"),
@@ -41,6 +46,15 @@ def test_main_text_of_a_page(name):
     assert M.main_text(page, TREE) == want
 
 
+def test_the_tree_judges_by_length_links_and_neighbours():
+    def used(node):
+        return {node[0]} | used(node[2]) | used(node[3]) if isinstance(node, tuple) else set()
+
+    container, words, density, *_ = range(7)
+    assert used(TREE) >= {container, words, density}
+    assert used(TREE) & {3, 5} and used(TREE) >= {4, 6}  # lengths, and link densities, of the blocks before and after
+
+
 def test_every_page_comes_back(spark):
     rows = [(i, page, "x") for i, (page, _) in enumerate(PAGES.values())] + [(0, None, "x"), (99, "<p>" + "word " * 200_000, "x")]
     found = M.extract_main_text(spark.createDataFrame(rows, "page_id long, html string, found string"), name="body")
