@@ -25,7 +25,7 @@ document of every linked group stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -217,8 +217,10 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
-    """Per document: ``n_shingles``, ``component_id`` and ``kept``, beside its id.
+def near_duplicate_groups(
+    docs: DataFrame, *, id: str = "doc_id", text: str = "text", percent: int = 80, keep: Iterable[str] = ()
+) -> DataFrame:
+    """Per document: ``n_shingles``, ``component_id`` and ``kept``, beside its id and the columns ``keep``.
 
     ``component_id`` is the smallest id reachable over links with a similarity
     of ``percent`` hundredths or more, and ``kept`` marks the document that has
@@ -226,10 +228,10 @@ def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "t
     nothing.  Ids should be unique; rows that repeat an id and its text are
     reported once each with the same group.
     """
-    docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), *keep)
     described = checkpointed(with_text_result(
-        docs, "text", describe, "n bigint, name_a bigint, name_b bigint, bands array<bigint>", "set", ["id"]
-    ).select("id", "set.*"))
+        docs, "text", describe, "n bigint, name_a bigint, name_b bigint, bands array<bigint>", "set", ["id", *keep]
+    ).select("id", *keep, "set.*"))
     name = ["name_a", "name_b", "n"]
     filled = described.where("n > 0 AND id IS NOT NULL")
     classes = checkpointed(filled.groupBy(*name).agg(F.min("id").alias("rep"), F.first("bands").alias("bands")))
@@ -238,7 +240,7 @@ def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "t
     crowded = members.groupBy("bucket").agg(F.count("*").alias("m")).where("m > 1")
     live = checkpointed(members.join(crowded, "bucket"))
     met = live.groupBy("rep").agg(F.sum("m").alias("met"))
-    texts = checkpointed(docs.join(met.select(F.col("rep").alias("id")), "id").dropDuplicates(["id"]))
+    texts = checkpointed(docs.select("id", "text").join(met.select(F.col("rep").alias("id")), "id").dropDuplicates(["id"]))
     live = live.drop("m").join(met, "rep").withColumn("label", F.col("rep"))
 
     links = labels = None
@@ -280,16 +282,28 @@ def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "t
         grouped = grouped.select(*name, F.coalesce("label", "rep").alias("rep"))
     return (
         described.drop("bands").join(grouped, name, "left")
-        .select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("rep", "id").alias("component_id"))
+        .select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("rep", "id").alias("component_id"), *keep)
         .withColumn("kept", F.col(id).eqNullSafe(F.col("component_id"))))
 
 
 def keep_one_of_each_group(docs: DataFrame, *, id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
-    """The documents without those that nearly repeat another; one of each group stays."""
-    name = free_name(docs, "dropped")
-    dropped = (near_duplicate_groups(docs, id=id, text=text, percent=percent)
-               .where("NOT kept").select(F.col(id).alias(name)).distinct())
-    return docs.join(dropped, F.col(id) == F.col(name), "left_anti")
+    """The documents without those that nearly repeat another; the one with the smallest id of each group stays.
+
+    Rows are told apart by a number of their own, so ids may be missing or shared:
+    a repeated row is one more copy, and texts that share an id are judged each.
+    """
+    row = free_name(docs, "row")
+    docs = checkpointed(docs.withColumn(row, F.monotonically_increasing_id()))
+    numbered = docs.select(F.col(row).alias("row"), F.col(text).alias("text"), F.col(id).alias("own"))
+    found = checkpointed(near_duplicate_groups(numbered, id="row", percent=percent, keep=["own"]))
+    # Groups go by their smallest row number; where another row has the smallest id, the two change places.
+    swapped = (
+        found.groupBy("component_id").agg(F.min(F.struct(F.col("own").isNull().alias("none"), "own", "row")).alias("first"))
+        .where("first.row <> component_id").select("first.row", "component_id"))
+    dropped = (
+        found.where("NOT kept").select("row").join(swapped.select("row"), "row", "left_anti")
+        .unionByName(swapped.select(F.col("component_id").alias("row"))))
+    return docs.join(dropped.withColumnRenamed("row", row), row, "left_anti").drop(row)
 
 
 def near_duplicates(spark, sf_dir: str) -> DataFrame:

@@ -61,6 +61,14 @@ def test_kept_documents_keep_their_columns(spark):
     assert N.keep_one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_rows_are_told_apart_without_ids(spark):
+    one, two, three = "a b c d e f", "g h i j k l", "m n o p q r"
+    docs = [(3, one), (3, one), (4, one), (None, two), (None, two), (5, three), (5, "s t u v w x"), (1, three), (None, three), (6, None), (6, None)]
+    kept = N.keep_one_of_each_group(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(3, one), (None, two), (1, three), (5, "s t u v w x"), (6, None), (6, None)], key=str)
+
+
 def test_one_document_stays_from_a_similarity_of_four_fifths(spark):
     words = [f"w{i}" for i in range(94)]
     docs = [(1, " ".join(words)), (2, " ".join([*words[:84], *(f"v{i}" for i in range(10))])), (3, " ".join([*words[:83], *(f"u{i}" for i in range(11))]))]
