@@ -41,7 +41,7 @@ PLAIN_WORDS = byte_codes(NOT_ALPHANUMERIC)
 _powers: dict[str, np.ndarray] = {}
 
 
-def _powers_of_base(length: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_of_base(length: int) -> tuple[np.ndarray, np.ndarray]:
     if "up" not in _powers or len(_powers["up"]) < length:
         size = max(length, SLICE_BYTES + (SLICE_BYTES >> 2))
         for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
@@ -97,7 +97,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray
         before = borders[borders > 0] - 1
         last[before] = inside[before]
         first, last = np.flatnonzero(first), np.flatnonzero(last)
-        up, down = _powers_of_base(len(values))
+        up, down = powers_of_base(len(values))
         total = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * up[:len(values)], out=total[1:])
         hashes.append(mix((total[last + 1] - total[first]) * down[first]) | np.uint64(1))
@@ -111,6 +111,28 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray
     return np.concatenate(hashes), starts, np.concatenate(ends), np.searchsorted(starts, offsets)
 
 
+def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each range of ``codes`` (64-bit values, none of them 0); ranges are not empty and follow one another."""
+    hashes, at = [np.zeros(0, np.uint64)], 0
+    while at < len(starts):
+        begin = starts[at]
+        to = max(at + 1, int(np.searchsorted(ends, begin + SLICE_BYTES, side="right")))
+        values = codes[begin:ends[to - 1]]
+        up, down = powers_of_base(len(values))
+        total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[:len(values)], out=total[1:])
+        first = starts[at:to] - begin
+        hashes.append(mix((total[ends[at:to] - begin] - total[first]) * down[first]))
+        at = to
+    return np.concatenate(hashes)
+
+
+def joined_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions ``starts[i]``, ..., ``starts[i] + sizes[i] - 1`` of all ranges, one range after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
+
+
 def word_hashes(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of the texts, and where each text's words begin."""
     data, offsets = text_buffer(texts)
