@@ -29,7 +29,8 @@ from keyflow.session import run_dir
 
 LONGEST = 4
 LEAST = 30
-PART_SUFFIXES = 2_000_000
+PART_SUFFIXES = 1_000_000
+CHUNK_BYTES = 4 << 20
 FILTER_WORDS = 1 << 20  # 64 bits each
 RANK_PARTS = 64
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -52,14 +53,14 @@ def coded_words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarra
     salt = np.array(langs, np.uint64)[own.indices.to_numpy()]
     text = np.repeat(np.arange(len(salt)), np.diff(bounds))
     codes = (mix(hashes ^ mix(salt)[text]) >> np.uint64(1)).astype(np.int64) | 1
-    borders = np.append(0, np.cumsum(_ENDS_PIECE[data], dtype=np.int64))
-    return codes, borders[starts] + text, starts, ends, data, bounds
+    piece = np.searchsorted(np.flatnonzero(_ENDS_PIECE[data]), starts) + text
+    return codes, piece, starts, ends, data, bounds
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct words of (lang, text) with their code and count."""
     for batch in batches:
-        for part in chunks(batch, "text"):
+        for part in chunks(batch, "text", CHUNK_BYTES):
             codes, _, starts, ends, data, bounds = coded_words(part)
             place, distinct = pd.factorize(codes)
             first = np.zeros(len(distinct), np.int64)
@@ -99,7 +100,7 @@ def _suffixes(part: pa.RecordBatch, frequent: np.ndarray) -> tuple[np.ndarray, n
 def _sampled_keys(frequent, every: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", CHUNK_BYTES):
                 keys = routing_keys(_suffixes(part, frequent.value)[0])
                 yield pa.RecordBatch.from_arrays([pa.array(keys[every // 2::every])], names=["key"])
 
@@ -111,7 +112,7 @@ def _route(frequent, cuts: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", CHUNK_BYTES):
                 words, counts = _suffixes(part, frequent.value)
                 keys = routing_keys(words)
                 order = np.argsort(keys)
@@ -132,15 +133,17 @@ def equal_partitions(words: np.ndarray, counts: np.ndarray, least: int) -> tuple
     middle: smaller ones and greater ones are split again by the same word, equal
     ones go on with the next.  Partitions with a count below ``least`` are given up.
     """
-    pointers = np.arange(words.shape[1])
+    pointers = np.arange(words.shape[1], dtype=np.int32)
     starts, depth = np.array([0] if len(pointers) else [], np.int64), np.zeros(min(1, len(pointers)), np.int64)
     found = []
     while len(starts):
         sizes = np.diff(np.append(starts, len(pointers)))
-        own = np.repeat(np.arange(len(starts)), sizes)
+        own = np.repeat(np.arange(len(starts), dtype=np.int32), sizes)
         word = words[depth[own], pointers]
         pivot = word[starts + sizes // 2]
-        side = own * 3 + np.sign(word - pivot[own]) + 1
+        pivots = pivot[own]
+        side = own * 3 + (word >= pivots) + (word > pivots)
+        del own, word, pivots
         order = np.argsort(side, kind="stable")
         pointers, side = pointers[order], side[order]
         totals = np.bincount(side, counts[pointers], 3 * len(starts)).astype(np.int64)
@@ -173,6 +176,7 @@ def _count_part(cuts: np.ndarray, least: int):
         part = rows.column("part")[0].as_py()
         words = np.concatenate([np.frombuffer(x.as_buffer(), np.int64).reshape(LONGEST, -1) for x in rows.column("words")], axis=1)
         counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in rows.column("counts")])
+        del rows
         keys, ends = routing_keys(words), cuts[max(part - 1, 0):part + 1]
         shared = np.isin(keys >> shifts[1], ends >> shifts[1])  # two leading words in common with a cut
         results = []

@@ -140,15 +140,15 @@ def word_hashes(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashes, bounds
 
 
-def chunks(batch: pa.RecordBatch, text_column: str) -> Iterator[pa.RecordBatch]:
-    """Row ranges of a batch with about ``CHUNK_BYTES`` of text each, at least one row."""
+def chunks(batch: pa.RecordBatch, text_column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Row ranges of a batch with about ``size`` bytes of text each, at least one row."""
     column = batch.column(batch.schema.get_field_index(text_column))
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     at = 0
     while at < batch.num_rows:
         done = ends[at - 1] if at else 0
-        to = int(np.searchsorted(ends, done + CHUNK_BYTES, side="right"))
+        to = int(np.searchsorted(ends, done + size, side="right"))
         to = min(max(to, at + 1), at + CHUNK_ROWS, batch.num_rows)
         yield batch.slice(at, to - at)
         at = to
