@@ -28,37 +28,45 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.text_arrays import SPACED_WORDS, chunks, text_buffer, word_hashes
+from keyflow.llm.text_arrays import SLICE_BYTES, SPACED_WORDS, chunks, text_buffer, word_hashes
 from keyflow.session import run_dir
 
 DEPTH = 5
 BLOCK_BYTES = 16 << 20
 SHARED_RUNS = 8_000_000
+HELD_KEYS = 2_000_000
+RUN_GROUPS = 512
 END_OF_TEXT = -1
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
-def byte_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte and the end of each text, the run that it ends, and where each text's runs begin.
+def byte_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every byte and the end of each text, the run that it ends, and the number of the text.
 
     A run is a whole number: the bytes before, the latest in the highest place,
-    then the byte itself.  Before a text stand zero bytes.
+    then the byte itself.  Before a text stand zero bytes.  Comes in slices of
+    ``SLICE_BYTES``, also within a long text, because runs take many times the
+    memory of the text.
     """
     data, offsets = text_buffer(texts)
     count = len(texts)
-    sizes = np.diff(offsets)
     # Zero bytes after each text end it and keep the next one's contexts apart.
-    begin = offsets[:-1] + DEPTH * np.arange(1, count + 1)
-    padded = np.zeros(len(data) + DEPTH * (count + 1), np.int64)
-    text = np.repeat(np.arange(count), sizes)
-    padded[np.arange(len(data)) + DEPTH * (text + 1)] = _LOWER[data]
-    runs = padded[DEPTH:].copy()
-    for k in range(1, DEPTH + 1):
-        runs |= padded[DEPTH - k:len(padded) - k] << (8 * (DEPTH + 1 - k))
-    bounds = np.append(0, np.cumsum(sizes + 1))
-    owner = np.repeat(np.arange(count), sizes + 1)
-    return runs[np.arange(bounds[-1]) - bounds[owner] + begin[owner] - DEPTH], bounds
+    ends = offsets[1:] + DEPTH * np.arange(1, count + 1)
+    inside = np.ones(len(data) + DEPTH * (count + 1), bool)
+    inside[:DEPTH] = False
+    inside[(ends[:, None] + np.arange(DEPTH)).ravel()] = False
+    padded = np.zeros(len(inside), np.uint8)
+    padded[inside] = _LOWER[data]
+    inside[ends] = True
+    for begin in range(DEPTH, len(padded), SLICE_BYTES):
+        part = padded[begin - DEPTH:begin + SLICE_BYTES].astype(np.int64)
+        runs = part[DEPTH:].copy()
+        for k in range(1, DEPTH + 1):
+            runs |= part[DEPTH - k:len(part) - k] << (8 * (DEPTH + 1 - k))
+        at = np.flatnonzero(inside[begin:begin + SLICE_BYTES])
+        border = np.searchsorted(at + begin, ends, side="right")
+        yield runs[at], np.repeat(np.arange(count), np.diff(border, prepend=0))
 
 
 def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,40 +75,54 @@ def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return -2 - (hashes >> np.uint64(2)).astype(np.int64), bounds
 
 
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all parts (keys, counts) and their summed counts."""
+    place, distinct = pd.factorize(np.concatenate([keys for keys, _ in parts]))
+    return distinct, np.bincount(place, np.concatenate([counts for _, counts in parts]), len(distinct)).astype(np.int64)
+
+
 def _keys_of_blocks(*kinds: str):
-    """Distinct keys (block, key) of (block, learn, text) and ``n``, their places in training texts.
+    """Keys (block, key) of (block, learn, text) and ``n``, their places in training texts.
 
-    Of "words" and "runs" per block, and "all runs" under block -1.
+    Of "words" and "runs" per block, and "all runs" under block -1.  A task holds
+    about ``HELD_KEYS`` keys at most; a key may come several times.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered: dict[int, list[pd.Series]] = {}
+        gathered: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        held = 0
 
-        def add(block: int, keys: np.ndarray, counts: np.ndarray) -> None:
+        def add(block: int, keys: np.ndarray, counts: np.ndarray) -> int:
             parts = gathered.setdefault(block, [])
-            parts.append(pd.Series(counts.astype(np.int64), keys))
+            parts.append(_summed([(keys, counts)]))
+            before = sum(len(k) for k, _ in parts[:-1])
             if len(parts) >= 8:
-                parts[:] = [pd.concat(parts).groupby(level=0).sum()]
+                parts[:] = [_summed(parts)]
+            return sum(len(k) for k, _ in parts) - before
+
+        def flushed() -> Iterator[pa.RecordBatch]:
+            for block in list(gathered):
+                keys, counts = _summed(gathered.pop(block))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys), pa.array(counts)], names=["block", "key", "n"])
 
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", 4 * SLICE_BYTES):
                 blocks, learn = part.column(0).to_numpy(), part.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
                 for kind in kinds:
-                    keys, bounds = (word_keys if kind == "words" else byte_runs)(part.column(2))
-                    taught = np.repeat(learn, np.diff(bounds))
-                    cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)] if kind != "all runs" else [0, len(blocks)]
-                    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-                        mine = slice(bounds[low], bounds[high])
-                        place, distinct = pd.factorize(keys[mine])
-                        block = -1 if kind == "all runs" else int(blocks[low])
-                        add(block, distinct, np.bincount(place, taught[mine], len(distinct)))
-                        if kind == "words":
-                            add(block, np.array([END_OF_TEXT]), learn[low:high].sum(keepdims=True))
-        for block, parts in gathered.items():
-            total = pd.concat(parts).groupby(level=0).sum()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(total), block)), pa.array(total.index.to_numpy(np.int64)), pa.array(total.to_numpy())],
-                names=["block", "key", "n"])
+                    if kind == "words":
+                        keys, bounds = word_keys(part.column(2))
+                        slices = [(keys, np.repeat(np.arange(len(blocks)), np.diff(bounds))), (np.full(len(blocks), END_OF_TEXT), np.arange(len(blocks)))]
+                    else:
+                        slices = byte_runs(part.column(2))
+                    for keys, text in slices:
+                        block = blocks[text] if kind != "all runs" else np.full(len(text), -1)
+                        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)] if len(block) else []
+                        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+                            held += add(int(block[low]), keys[low:high], learn[text[low:high]])
+                if held > HELD_KEYS:
+                    yield from flushed()
+                    held = 0
+        yield from flushed()
 
     return run
 
@@ -120,15 +142,19 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 class ContextTree:
-    """All contexts of one to ``DEPTH`` bytes among some runs, one node per context and decision."""
+    """All contexts of two to ``DEPTH`` bytes among some runs, one node per context and decision.
+
+    The runs must hold all that share their latest two bytes.
+    """
 
     def __init__(self, runs: np.ndarray, counts: np.ndarray):
         symbol = runs & 255
         steps = np.arange(8)
         self.bit = (symbol[:, None] >> (7 - steps)) & 1
+        self.latest = runs >> (8 * DEPTH)
         self.decision = (1 << steps) | (symbol[:, None] >> (8 - steps))
         self.levels = []
-        for depth in range(1, DEPTH + 1):
+        for depth in range(2, DEPTH + 1):
             nodes, place = np.unique(((runs >> (8 * (DEPTH + 1 - depth))) << 8)[:, None] | self.decision, return_inverse=True)
             place = place.reshape(self.bit.shape)
             totals = [np.bincount(place.ravel(), (counts[:, None] * (self.bit == b)).ravel(), len(nodes)) for b in (0, 1)]
@@ -144,9 +170,14 @@ class ContextTree:
             level[3], level[4] = weighted, np.exp(own + np.log(0.5) - weighted) if deeper is not None else np.ones(len(nodes))
             deeper = level
 
-    def probabilities(self, root_totals: np.ndarray, root_stop: np.ndarray) -> np.ndarray:
-        """Log10 probability of the last byte of each run after the bytes before it."""
-        levels = [(self.decision, root_totals, root_stop), *((place, totals, stop) for _, place, totals, _, stop in self.levels)]
+    def probabilities(self, root: tuple[np.ndarray, np.ndarray], latest: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """Log10 probability of the last byte of each run after the bytes before it.
+
+        ``root`` and ``latest`` hold the totals of zeros and ones and the weight of
+        stopping for the contexts of no byte and of one byte (256 times the byte plus decision).
+        """
+        levels = [(self.decision, *root), ((self.latest << 8)[:, None] | self.decision, *latest),
+                  *((place, totals, stop) for _, place, totals, _, stop in self.levels)]
         mixed, seen = None, None
         for place, totals, stop in reversed(levels):
             zeros, ones = totals[0][place], totals[1][place]
@@ -156,31 +187,35 @@ class ContextTree:
         return np.log10(mixed).sum(axis=1)
 
 
-def _root_parts(table: pa.Table) -> pa.Table:
-    """What the contexts below one latest byte add to the context of no bytes."""
+def _short_context_parts(table: pa.Table) -> pa.Table:
+    """What contexts of two bytes add to those of their latest byte, for each decision."""
     runs, counts = table.column("key").to_numpy(), table.column("n").to_numpy()
-    tree = ContextTree(runs, counts)
-    nodes, _, totals, weighted, _ = tree.levels[0]
-    return pa.table({"decision": nodes & 255, "zeros": totals[0], "ones": totals[1], "weighted": weighted})
+    nodes, _, totals, weighted, _ = ContextTree(runs, counts).levels[0]
+    place, node = pd.factorize((nodes >> 16) << 8 | (nodes & 255))
+    return pa.table({"node": node, **{name: np.bincount(place, x, len(node)) for name, x in (("zeros", totals[0]), ("ones", totals[1]), ("weighted", weighted))}})
 
 
 def run_probabilities(runs: DataFrame) -> DataFrame:
     """Log10 probability (key, value) of the last byte of every run (key, n)."""
-    latest = runs.groupBy(F.shiftright("key", 8 * DEPTH))  # at most 256 groups of distinct runs
-    parts = (latest.applyInArrow(_root_parts, "decision bigint, zeros double, ones double, weighted double")
-             .groupBy("decision").agg(F.sum("zeros"), F.sum("ones"), F.sum("weighted")).toPandas().to_numpy(float))
-    totals, stop = np.zeros((2, 256)), np.ones(256)
-    if len(parts):
-        decision = parts[:, 0].astype(int)
-        totals[:, decision] = parts[:, 1:3].T
-        own = _estimate(parts[:, 1], parts[:, 2])
-        stop[decision] = np.exp(own - np.logaddexp(own, parts[:, 3]))
+    # Runs with the same latest two bytes meet in one group; a single byte such as the space would hold a seventh of all.
+    groups = runs.groupBy(F.pmod(F.xxhash64(F.shiftright("key", 8 * (DEPTH - 1))), F.lit(RUN_GROUPS)))
+    parts = (groups.applyInArrow(_short_context_parts, "node bigint, zeros double, ones double, weighted double")
+             .groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("weighted")).toPandas().to_numpy(float))  # at most 65,536 rows
+    nodes = parts[:, 0].astype(np.int64)
+    latest, latest_stop = np.zeros((2, 1 << 16)), np.ones(1 << 16)
+    latest[:, nodes] = parts[:, 1:3].T
+    own = _estimate(parts[:, 1], parts[:, 2])
+    weighted = np.logaddexp(own, parts[:, 3]) + np.log(0.5)
+    latest_stop[nodes] = np.exp(own + np.log(0.5) - weighted)
+    root = latest.reshape(2, 256, 256).sum(axis=1)
+    own = _estimate(*root)
+    root_stop = np.where(root.sum(axis=0) > 0, np.exp(own - np.logaddexp(own, np.bincount(nodes & 255, weighted, 256))), 1)
 
     def predict(table: pa.Table) -> pa.Table:
         keys = table.column("key").to_numpy()
-        return pa.table({"key": keys, "value": ContextTree(keys, table.column("n").to_numpy()).probabilities(totals, stop)})
+        return pa.table({"key": keys, "value": ContextTree(keys, table.column("n").to_numpy()).probabilities((root, root_stop), (latest, latest_stop))})
 
-    return latest.applyInArrow(predict, "key bigint, value double")
+    return groups.applyInArrow(predict, "key bigint, value double")
 
 
 def _score_block(train_tokens: int, distinct: int, shared):
@@ -198,21 +233,21 @@ def _score_block(train_tokens: int, distinct: int, shared):
         smoothed = np.log10(train_tokens + distinct + 1)
         results = []
         for batch in docs.combine_chunks().to_batches():
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", 4 * SLICE_BYTES):
                 texts = part.column(part.schema.get_field_index("text"))
-                sums = []
-                for keys, bounds in (byte_runs(texts), word_keys(texts)):
+                score = np.zeros(len(texts))
+                for keys, text in byte_runs(texts):
                     place, found = pd.factorize(keys)
-                    value = look_up(found)
-                    totals = [value] if not sums else [np.log10(value + 1), (value > 0).astype(float)]
-                    for each in totals:
-                        so_far = np.append(0.0, np.cumsum(each[place]))
-                        sums.append(so_far[bounds[1:]] - so_far[bounds[:-1]])
+                    score += np.bincount(text, look_up(found)[place], len(texts))
+                keys, bounds = word_keys(texts)
+                place, found = pd.factorize(keys)
+                value = look_up(found)
+                base, known = (np.append(0.0, np.cumsum(x[place])) for x in (np.log10(value + 1), (value > 0).astype(float)))
                 tokens = np.diff(bounds) + 1
                 results.append(pa.table({
                     "id": part.column(part.schema.get_field_index("id")),
-                    "n_tokens": tokens, "n_known": sums[2].round().astype(np.int64) + int(end > 0),
-                    "base_score": sums[1] + np.log10(end + 1) - tokens * smoothed, "score": sums[0],
+                    "n_tokens": tokens, "n_known": np.diff(known[bounds]).round().astype(np.int64) + int(end > 0),
+                    "base_score": np.diff(base[bounds]) + np.log10(end + 1) - tokens * smoothed, "score": score,
                     "n_bytes": np.diff(text_buffer(texts)[1])}))
         return pa.concat_tables(results)
 

@@ -62,9 +62,11 @@ def context_tree(train, text, depth=L.DEPTH):
 TEXTS = ["The cat sat on the mat.", "the dog sat on the log", "A cat", "", None, "zebra\nÉ x", "the cat sat on the log " * 3, "the cat sat"]
 
 
-@pytest.mark.parametrize("shared", [8_000_000, 0])
-def test_scores_equal_the_definition(spark, monkeypatch, shared):
+@pytest.mark.parametrize(("shared", "held"), [(8_000_000, 2_000_000), (0, 2_000_000), (0, 20)])
+def test_scores_equal_the_definition(spark, monkeypatch, shared, held):
+    """Also with counts that leave a task early."""
     monkeypatch.setattr(L, "SHARED_RUNS", shared)
+    monkeypatch.setattr(L, "HELD_KEYS", held)
     rows = [(i, t) for i, t in enumerate(TEXTS)] + [(None, "the end"), (3, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = L.score_texts(docs, L.F.col("doc_id") < 5).collect()
@@ -81,13 +83,13 @@ def test_scores_equal_the_definition(spark, monkeypatch, shared):
 
 
 def test_probabilities_of_the_next_byte_add_up_to_one():
-    runs, _ = L.byte_runs(pa.array(TEXTS))
+    runs = np.concatenate([runs for runs, _ in L.byte_runs(pa.array(TEXTS))])
     keys, counts = np.unique(runs, return_counts=True)
     for context in (keys[3] >> 8, keys[-1] >> 8, keys[5] >> 8 ^ 1):
         every = np.unique(np.append(keys, (context << 8) + np.arange(256)))
         n = np.zeros(len(every), np.int64)
         n[np.searchsorted(every, keys)] = counts
-        chances = 10 ** L.ContextTree(every, n).probabilities(np.ones((2, 256)), np.full(256, 0.5))
+        chances = 10 ** L.ContextTree(every, n).probabilities((np.ones((2, 256)), np.full(256, 0.5)), (np.ones((2, 1 << 16)), np.full(1 << 16, 0.5)))
         assert chances[every >> 8 == context].sum() == pytest.approx(1)
 
 
@@ -95,3 +97,13 @@ def test_empty_tables_and_no_training(spark):
     docs = spark.createDataFrame([(1, "ab")], "doc_id long, text string")
     assert L.score_texts(docs.limit(0), L.F.lit(True)).count() == 0
     assert L.score_texts(docs, L.F.lit(False)).first().bits_per_byte == pytest.approx(8)
+
+
+def test_runs_do_not_depend_on_the_slices(monkeypatch):
+    def runs():
+        return [np.concatenate(x).tolist() for x in zip(*L.byte_runs(pa.array(TEXTS)), strict=True)]
+
+    whole = runs()
+    assert np.bincount(whole[1]).tolist() == [len((t or "").encode()) + 1 for t in TEXTS]
+    monkeypatch.setattr(L, "SLICE_BYTES", 7)
+    assert runs() == whole

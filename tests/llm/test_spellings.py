@@ -3,6 +3,8 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
+
 from keyflow.llm import spellings as S
 
 
@@ -38,7 +40,6 @@ def brute_force(docs, every=97, least=3):
 
 def test_variants_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(S, "HELD_WORDS", 50)
-    monkeypatch.setattr(S, "ROTATED_LETTERS", 64)
     rng = random.Random(6)
     stems = ["aaaaaa", "aabbaa", "banana", "Colour", "naïveté", "öööööö", "letters", "ÀÉÎÕü", "x×÷xyz"]
     docs = [(0, None), (1, ""), (2, "a b c"), (3, "日本語 letters日本letters")]
@@ -74,6 +75,15 @@ def test_long_words_take_one_small_row_per_letter():
     assert len(one) == 2 * (100_000 + 5) + 2 and len(set(zip(one.tolist(), two.tolist()))) == len(one)
 
 
+def test_rotations_do_not_depend_on_the_parts(monkeypatch):
+    batch = pa.RecordBatch.from_pydict({"place": list(range(0, 400, 2)), "word": [f"wörd{i}" * (i % 5 + 1) for i in range(200)]})
+    whole = pa.Table.from_batches(S._rotate([batch])).to_pandas()
+    monkeypatch.setattr(S, "ROTATED_LETTERS", 64)
+    parts = pa.Table.from_batches(S._rotate([batch])).to_pandas()
+    order = list(whole.columns)
+    assert parts.sort_values(order).to_numpy().tolist() == whole.sort_values(order).to_numpy().tolist()
+
+
 def test_slices_of_a_long_text_cut_no_word(monkeypatch):
     text = "Één twee drie, vier".encode() * 50
     whole = sum(S.words_of(text), Counter())
