@@ -18,24 +18,28 @@ tasks, so no length, however common, has to pass through one task.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from keyflow.llm.text_arrays import byte_codes, chunks, joined_ranges, range_hashes, text_buffer
+from keyflow.llm.text_arrays import SLICE_BYTES, byte_codes, chunks, joined_ranges, range_hashes, text_buffer
 from keyflow.session import run_dir
 
 WINDOW = 1024
 SOLVER_STEPS = 400
+# How byte-level vocabularies of this kind split a text before any tokens are merged.
+TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACES, _STOPS = np.isin(np.arange(256), list(b" \n")), np.isin(np.arange(256), list(b",.;:!?"))
 _BYTES = byte_codes(b"")
 _BYTES[ord("A"):ord("Z") + 1] ^= np.uint64(0x5DEECE66D)  # capitals differ from small letters here
@@ -57,73 +61,71 @@ def word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(border)
 
 
+def read_vocabulary(file: str) -> dict[bytes, int]:
+    """The tokens of a rank file (base64 and id on each line) with their ids."""
+    with open(file, "rb") as lines:
+        return {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
+
+
 class WordTokens:
     """Token ids of distinct words, each tokenized once; forgets them all when there are too many."""
 
-    def __init__(self, tokenizer: Tokenizer, end_id: int, most: int = 1_000_000):
-        self.tokenizer, self.end_id, self.most = tokenizer, end_id, most
-        vocabulary = tokenizer.get_vocab()
-        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, number in vocabulary.items():
-            self.widths[number] = len(token)  # one character stands for one byte
+    def __init__(self, vocabulary: dict[bytes, int], end_id: int, most: int = 250_000):
+        # Without special tokens, the name of a control token in a text is plain text.
+        self.encoding = tiktoken.Encoding("words", pat_str=TOKEN_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+        self.end_id, self.most = end_id, most
         self.forget()
 
     def forget(self) -> None:
         self.places: dict[int, int] = {}
-        self.sizes, self.ids = [np.ones(1, np.int64)], [np.array([self.end_id], np.int32)]
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
-    def look_up(self, hashes: np.ndarray, word: Callable[[int], bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Place of each word among all that are known (place 0 is the end id), and sizes and ids of those."""
+    def look_up(self, hashes: np.ndarray, word: Callable[[int], bytes]) -> np.ndarray:
+        """Place of each word in ``sizes``, the numbers of ids, which stand one after the other in ``ids``."""
         if len(self.places) > self.most:
             self.forget()
-        joined, alone = [], []
-        keys = hashes.tolist()
+        keys, sizes, ids = hashes.tolist(), array("q"), array("i")
         for i, key in enumerate(keys):
             if key not in self.places:
-                text = word(i)
-                (joined if text[0] in b" \n" and text[-1] > 0x20 and text[-1] < 0x7F else alone).append((key, text))
-        # Words that start with a space and end visibly give the same tokens one after the other as alone.
-        if joined:
-            ids = np.array(self.tokenizer.encode(b"".join(text for _, text in joined).decode("utf-8", "replace"), add_special_tokens=False).ids, np.int32)
-            ends = np.cumsum(np.fromiter((len(text) for _, text in joined), np.int64, len(joined)))
-            self.sizes.append(np.diff(np.searchsorted(np.cumsum(self.widths[ids]), ends, side="right"), prepend=0))
-            self.ids.append(ids)
-        if alone:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace") for _, text in alone], add_special_tokens=False)]
-            self.sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            self.ids.append(np.fromiter((i for ids in found for i in ids), np.int32))
-        for key, _ in (*joined, *alone):
-            self.places[key] = len(self.places) + 1
-        self.sizes, self.ids = [np.concatenate(self.sizes)], [np.concatenate(self.ids)]
-        return np.fromiter(map(self.places.__getitem__, keys), np.int64, len(keys)), self.sizes[0], self.ids[0]
+                self.places[key] = len(self.places)
+                found = self.encoding.encode_ordinary(word(i).decode("utf-8", "replace"))
+                sizes.append(len(found))
+                ids.extend(found)
+        self.sizes, self.ids = np.append(self.sizes, np.array(sizes, np.int64)), np.append(self.ids, np.array(ids, np.int32))
+        return np.fromiter(map(self.places.__getitem__, keys), np.int64, len(keys))
 
 
 def token_ids(known: WordTokens, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts, each followed by the end id, and where each text's ids begin."""
+    """Token ids of all texts, each followed by the end id, and where each text's ids begin.
+
+    Works through about ``SLICE_BYTES`` of text at a time, also inside a very long text.
+    """
     data, offsets = text_buffer(texts)
     starts = word_borders(data, offsets)
     ends = np.append(starts[1:], len(data))[:len(starts)]
-    word, distinct = pd.factorize(range_hashes(_BYTES[data], starts, ends))
-    first = np.zeros(len(distinct), np.int64)
-    first[word[::-1]] = np.arange(len(word))[::-1]
-    place, sizes, ids = known.look_up(distinct, lambda i: data[starts[first[i]]:ends[first[i]]].tobytes())
-    word_bounds = np.searchsorted(starts, offsets)
-    place = np.insert(place[word], word_bounds[1:], 0)
-    so_far = np.append(0, np.cumsum(sizes[place]))
-    return ids[joined_ranges((np.cumsum(sizes) - sizes)[place], sizes[place])], so_far[word_bounds + np.arange(len(word_bounds))]
-
-
-def _cut_into_windows(tokenizer_json: str, end_id: int, window: int):
+    tokens, found, at = np.zeros(len(starts) + 1, np.int64), [np.zeros(0, np.int32)], 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + SLICE_BYTES, side="right")))
+        begin, first_byte, last_byte = starts[at], starts[at:to], ends[at:to]
+        word, distinct = pd.factorize(range_hashes(_BYTES[data[begin:last_byte[-1]]], first_byte - begin, last_byte - begin))
+        first = np.zeros(len(distinct), np.int64)
+        first[word[::-1]] = np.arange(len(word))[::-1]
+        place = known.look_up(distinct, lambda i: data[first_byte[first[i]]:last_byte[first[i]]].tobytes())[word]
+        tokens[at + 1:to + 1] = known.sizes[place]
+        found.append(known.ids[joined_ranges((np.cumsum(known.sizes) - known.sizes)[place], known.sizes[place])])
+        at = to
+    bounds = np.cumsum(tokens)[np.searchsorted(starts, offsets)]
+    return np.insert(np.concatenate(found), bounds[1:], known.end_id), bounds + np.arange(len(bounds))
+
+
+def _cut_into_windows(vocabulary: dict[bytes, int], end_id: int, window: int):
     """Documents (id, text) as pieces of at most ``window`` ids, numbered in their task among those of the same size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True  # the name of a control token in a text is plain text
-        known = WordTokens(tokenizer, end_id)
+        known = WordTokens(vocabulary, end_id)
         task, seen = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64)
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", 2 * SLICE_BYTES):
                 ids, bounds = token_ids(known, part.column(1))
                 lengths = np.diff(bounds)
                 pieces = -(-lengths // window)
@@ -248,7 +250,7 @@ def _place_tails(plan: Plan):
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, *, id: str = "doc_id", text: str = "text", window: int = WINDOW, end_id: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, rank_file: str, *, id: str = "doc_id", text: str = "text", window: int = WINDOW, end_id: int = 0) -> DataFrame:
     """Pieces of documents and their places in sequences of ``window`` tokens.
 
     Returns one row per piece: the id, ``start`` (ids of its document before it),
@@ -258,16 +260,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, id: str = "doc_id",
 
     A null text is empty and gives just the end id.  Repeated rows, null and
     repeated ids are packed like any others.  No documents give no pieces.
-    ``tokenizer_file`` is read here, not where the tasks run.
+    ``rank_file`` holds a byte-level vocabulary; it is read here, not where the tasks run.
     """
     spark = docs.sparkSession
-    with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer_json = file.read()
     kind = docs.schema[id].dataType.simpleString()
     columns = f"id {kind}, start bigint, ids array<int>, doc_tokens bigint"
     path = f"{run_dir(spark, 'packing')}/pieces"
     (docs.select(F.col(f"`{id}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-     .mapInArrow(_cut_into_windows(tokenizer_json, end_id, window), f"{columns}, task bigint, size bigint, place bigint")
+     .mapInArrow(_cut_into_windows(read_vocabulary(rank_file), end_id, window), f"{columns}, task bigint, size bigint, place bigint")
      .write.parquet(path))
     pieces = spark.read.parquet(path)
     tails = pieces.where(F.col("size") < window)
@@ -287,7 +287,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, id: str = "doc_id",
     return full.unionByName(shared).withColumnRenamed("id", id)
 
 
-def _checksums(id_column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _checksums() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
@@ -301,11 +301,11 @@ def _checksums(id_column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return run
 
 
-def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def packed_documents(spark: SparkSession, sf_dir: str, rank_file: str | None = None) -> DataFrame:
     """Where every token of the corpus stands in training sequences of 1,024 tokens, with a checksum of each piece."""
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    packed = pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer_file)
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    packed = pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), rank_file)
     kind = packed.schema["doc_id"].dataType.simpleString()
     return packed.mapInArrow(
-        _checksums("doc_id"), f"doc_id {kind}, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, length bigint, ids_crc32 bigint"
+        _checksums(), f"doc_id {kind}, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, length bigint, ids_crc32 bigint"
     ).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

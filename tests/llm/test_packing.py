@@ -10,12 +10,12 @@ from tokenizers import Tokenizer
 
 from keyflow.llm import packing as P
 
-FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    tokenizer = Tokenizer.from_file(FILE)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     return tokenizer
 
@@ -28,7 +28,7 @@ ODD_TEXTS = [
 def test_word_by_word_ids_equal_those_of_whole_texts(tokenizer):
     rng = random.Random(5)
     texts = ODD_TEXTS + ["".join(rng.choice("ab AB  \n\t.,'sé9 中") for _ in range(rng.randrange(80))) for _ in range(500)]
-    known = P.WordTokens(tokenizer, 0, most=400)
+    known = P.WordTokens(P.read_vocabulary(FILE), 0, most=400)
     for some in (texts, texts[:40], texts[::-1]):
         ids, bounds = P.token_ids(known, pa.array(some))
         for i, text in enumerate(some):
