@@ -487,6 +487,19 @@ ORACLES: dict[str, str] = {
     "sensor_level_outliers": LEVEL_OUTLIERS,
 }
 
+BURST_PROFILES = f"""
+WITH {_ARRIVED},
+placed AS (
+  SELECT *, t - lag(t) OVER (PARTITION BY id ORDER BY seq) <= 10000000 AS joins, lag(vc) OVER (PARTITION BY id ORDER BY seq) AS before
+  FROM arrived),
+numbered AS (
+  SELECT *, sum(CASE WHEN joins THEN 0 ELSE 1 END) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS burst FROM placed)
+SELECT id, make_timestamp(min(t)) AS burst_start, count(*) AS n, arg_min(vc, seq) AS first_vc, arg_max(vc, seq) AS last_vc,
+       max(vc) AS peak_vc, arg_max(ts, (vc, -seq)) AS peak_ts, CAST(max(CASE WHEN joins THEN CAST(vc AS BIGINT) - before END) AS BIGINT) AS max_rise
+FROM numbered GROUP BY id, burst
+"""
+
+
 STREAM_ORACLES: dict[str, str] = {
     "running_sum_vc_stream": RUNNING_SUM,
     "running_max_vc_stream": RUNNING_MAX,
@@ -508,6 +521,7 @@ STREAM_ORACLES: dict[str, str] = {
     "window_aggregate_arrival": ARRIVAL_WINDOW_SUM_TEXT,
     "window_sliding_arrival": ARRIVAL_SLIDING_WINDOWS,
     "window_session_arrival": ARRIVAL_SESSIONS,
+    "sensor_burst_profiles_stream": BURST_PROFILES,
     "event_window_report_monotonic": WINDOW_REPORT_NO_DISORDER,
     "event_window_report_bounded": WINDOW_REPORT_3S_DISORDER,
     "sensor_hourly_stats_stream": HOURLY_STATS,

@@ -9,22 +9,24 @@ checkpoint: it processes only new input and repeats no output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 import math
 import time
+from collections.abc import Callable
 
 from keyflow.functions.text import tokens
 from keyflow.operators import transforms as T
 from keyflow.operators.event_time import window_report, window_stats, window_summary
-from keyflow.session import path_exists, run_dir
+from keyflow.session import run_dir
 from keyflow.sources.generator import numbered_stream
-from keyflow.sources.tables import read_table, stream_table
-from keyflow.streaming import keyed_state as K
+from keyflow.sources.tables import SCHEMAS, read_table, stream_table
+from keyflow.streaming import ordered as O
 from keyflow.streaming.event_windows import LateAwareWindows
-from keyflow.streaming.runner import control_stream, drain, end_marker, run
+from keyflow.streaming.arrival_windows import ArrivalSessions, ArrivalWindows, with_clock
+from keyflow.streaming.runner import drain, run
 from keyflow.streaming.sinks import UpsertTable
 
 READINGS_SCHEMA = "seq bigint, id string, ts bigint, vc int"
@@ -47,67 +49,96 @@ def _read(spark: SparkSession, out: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{out}/table")
 
 
-def _scan_job(spark, data_dir, out, job, scan, table="sensor_readings", prepare=None):
-    out = _out(spark, job, out)
-    stream = stream_table(spark, data_dir, table)
-    if prepare is not None:
-        stream = prepare(stream)
-    drain(_files(K.keyed_scan(stream, scan), out))
-    return _read(spark, out, scan.output_schema)
+def ordered_job(
+    spark: SparkSession, data_dir: str, out: str, job: O.RunningJob, table: str = "sensor_readings", order: str = "seq",
+    end_of_input: bool = True, disorder: int = O.DISORDER,
+) -> O.OrderedArrivals:
+    """Run ``job`` over a feed in the order of its numbers, however the feed is cut and mixed.
+
+    The newest ``disorder`` arrivals are held back for older ones that may follow;
+    with ``end_of_input`` they are released when the feed has drained.  Arrivals
+    that come after their turn stand in the result's ``late`` rows.
+    """
+    arrivals = O.OrderedArrivals(f"{out}/arrivals", job, SCHEMAS[table], order, disorder)
+    drain(stream_table(spark, data_dir, table).writeStream.foreachBatch(arrivals.process).option("checkpointLocation", f"{out}/checkpoint"))
+    if end_of_input:
+        arrivals.finish(spark)
+    return arrivals
 
 
 # Per-arrival running aggregates --------------------------------------------------------------
 
 
-def running_sum_vc_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def running_sum_vc_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True, disorder: int = O.DISORDER
+) -> DataFrame:
     """Per sensor, after each arrival on the stream: running total of ``vc`` and first ``ts``."""
-    return _scan_job(spark, data_dir, out, "running_sum_vc_stream", K.RunningSumScan())
+    out = _out(spark, "running_sum_vc_stream", out)
+    return ordered_job(spark, data_dir, out, O.running_sum(), end_of_input=end_of_input, disorder=disorder).results(spark)
 
 
-def running_max_vc_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def running_max_vc_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True, disorder: int = O.DISORDER
+) -> DataFrame:
     """Per sensor, after each arrival on the stream: running maximum of ``vc`` and first ``ts``."""
-    return _scan_job(spark, data_dir, out, "running_max_vc_stream", K.RunningExtremeScan(True))
+    out = _out(spark, "running_max_vc_stream", out)
+    return ordered_job(spark, data_dir, out, O.running_extreme(True), end_of_input=end_of_input, disorder=disorder).results(spark)
 
 
-def running_min_vc_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def running_min_vc_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True, disorder: int = O.DISORDER
+) -> DataFrame:
     """Per sensor, after each arrival on the stream: running minimum of ``vc`` and first ``ts``."""
-    return _scan_job(spark, data_dir, out, "running_min_vc_stream", K.RunningExtremeScan(False))
+    out = _out(spark, "running_min_vc_stream", out)
+    return ordered_job(spark, data_dir, out, O.running_extreme(False), end_of_input=end_of_input, disorder=disorder).results(spark)
 
 
-def running_max_by_vc_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def running_max_by_vc_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True, disorder: int = O.DISORDER
+) -> DataFrame:
     """Per sensor, after each arrival on the stream: the reading with the greatest ``vc`` so far."""
-    return _scan_job(spark, data_dir, out, "running_max_by_vc_stream", K.RunningWinnerScan(True))
+    out = _out(spark, "running_max_by_vc_stream", out)
+    return ordered_job(spark, data_dir, out, O.running_winner(True), end_of_input=end_of_input, disorder=disorder).results(spark)
 
 
-def running_min_by_vc_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def running_min_by_vc_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True, disorder: int = O.DISORDER
+) -> DataFrame:
     """Per sensor, after each arrival on the stream: the reading with the smallest ``vc`` so far."""
-    return _scan_job(spark, data_dir, out, "running_min_by_vc_stream", K.RunningWinnerScan(False))
+    out = _out(spark, "running_min_by_vc_stream", out)
+    return ordered_job(spark, data_dir, out, O.running_winner(False), end_of_input=end_of_input, disorder=disorder).results(spark)
 
 
-def running_reduce_readings_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def running_reduce_readings_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True, disorder: int = O.DISORDER
+) -> DataFrame:
     """Per sensor, after each arrival on the stream: latest-arrived ``ts`` and summed ``vc``."""
-    return _scan_job(spark, data_dir, out, "running_reduce_readings_stream", K.RunningSumScan(own_ts=True))
+    out = _out(spark, "running_reduce_readings_stream", out)
+    return ordered_job(spark, data_dir, out, O.running_reduce(), end_of_input=end_of_input, disorder=disorder).results(spark)
 
 
-def window_count_tumbling_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def window_count_tumbling_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True, disorder: int = O.DISORDER
+) -> DataFrame:
     """Per sensor on the stream, sums over consecutive groups of 5 arrivals."""
-    return _scan_job(spark, data_dir, out, "window_count_tumbling_stream", K.CountTumblingScan(5))
+    out = _out(spark, "window_count_tumbling_stream", out)
+    return ordered_job(spark, data_dir, out, O.count_tumbling(5), end_of_input=end_of_input, disorder=disorder).results(spark)
 
 
-def window_count_sliding_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def window_count_sliding_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True, disorder: int = O.DISORDER
+) -> DataFrame:
     """Per sensor on the stream, at every second arrival, the sum over the last 5 arrivals."""
-    return _scan_job(spark, data_dir, out, "window_count_sliding_stream", K.CountSlidingScan(5, 2))
-
-
-def _line_tokens(lines: DataFrame) -> DataFrame:
-    return lines.select("line_id", F.posexplode(tokens("value")).alias("pos", "word")).select(
-        "line_id", F.col("pos").cast("int").alias("pos"), "word"
-    )
+    out = _out(spark, "window_count_sliding_stream", out)
+    return ordered_job(spark, data_dir, out, O.count_sliding(5, 2), end_of_input=end_of_input, disorder=disorder).results(spark)
 
 
-def running_word_count_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def running_word_count_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True, disorder: int = O.DISORDER
+) -> DataFrame:
     """For every token as it arrives on the stream, the word's count so far."""
-    return _scan_job(spark, data_dir, out, "running_word_count_stream", K.WordCountScan(), "text_lines", _line_tokens)
+    out = _out(spark, "running_word_count_stream", out)
+    return ordered_job(spark, data_dir, out, O.word_counts(), "text_lines", "line_id", end_of_input=end_of_input, disorder=disorder).results(spark)
 
 
 # Upserted tables -----------------------------------------------------------------------------
@@ -253,99 +284,105 @@ def keyed_join_time_bounded(
 # Windows of arrival time ---------------------------------------------------------------------
 
 
-# Rows exactly at the watermark count as late to Spark, so the delay is never zero.
-ARRIVAL_DELAY = "1 millisecond"
+def arrival_job(
+    spark: SparkSession, data_dir: str, windows: ArrivalWindows, out: str, end_of_input: bool = True, every: str | None = None,
+) -> StreamingQuery | ArrivalWindows:
+    """Report each window of the raw reading feed once, when it closes.
 
+    A stored feed drains; with ``end_of_input`` it is complete, so windows still
+    open are reported too, and the same ``out`` takes no more rows.  Without it
+    a later run resumes from the checkpoint.  With ``every`` (``"1 second"``) the
+    job runs live and is returned; a clock then closes windows in silence too.
+    """
+    if windows.finished(spark):
+        raise ValueError(f"the input of {out} was declared complete; start a new output folder for more rows")
+    rows = T.valid_readings(T.parse_lines(stream_table(spark, data_dir, "reading_lines"))).select("seq", "arrived_at", "id", "ts", "vc")
+    writer = (with_clock(rows) if every else rows).writeStream.foreachBatch(windows.process).option("checkpointLocation", f"{out}/checkpoint")
+    query = run(writer, every)
+    if every:
+        return query
+    if end_of_input:
+        windows.finish(spark)
+    return windows
 
-def _valid_lines_with_end(spark, data_dir, out, delay):
-    """Valid parsed reading lines as a stream, plus a control stream for the end-of-input marker."""
-    parsed = T.valid_readings(T.parse_lines(stream_table(spark, data_dir, "reading_lines")))
-    rows = parsed.select("seq", "arrived_at", "id", "ts", "vc")
-    schema = "seq bigint, arrived_at timestamp, id string, ts bigint, vc int"
-    control = control_stream(spark, f"{out}/control", schema)
-    return rows.unionByName(control).withWatermark("arrived_at", delay), schema
 
+def _window_job(spark, data_dir, out, job, columns, aggregates, end_of_input, delay, slide=None) -> DataFrame:
+    out = _out(spark, job, out)
+    summarize = lambda rows: rows.groupBy("id", "window_start", "window_end").agg(*aggregates)
+    windows = ArrivalWindows(f"{out}/windows", summarize, f"id string, window_start timestamp, window_end timestamp, {columns}", "10 seconds", slide, delay)
+    return arrival_job(spark, data_dir, windows, out, end_of_input).results(spark)
 
-def _arrival_window_job(spark, data_dir, out, job, windowing, aggregate, schema_out, end_of_input=True, delay=ARRIVAL_DELAY):
-    """Windows of arrival time in append mode: each window is written once, when it closes.
 
-    With ``end_of_input`` the feed is complete: after it drains, an end-of-input
-    marker closes the windows still open.  The stream accepts no later rows, so
-    running the job on the same ``out`` again is an error.
-    Without it the job only stops, and a later run resumes from the checkpoint.
-    ``delay`` is how much later than newer rows a row may be read and still count.
-    """
-    out = _out(spark, job, out)
-    if path_exists(spark, f"{out}/control"):
-        raise ValueError(f"{job}: the input of {out} was declared complete; start a new output folder for more rows")
-    rows, schema = _valid_lines_with_end(spark, data_dir, out, delay)
-    result = aggregate(rows.groupBy("id", windowing(F.col("arrived_at")).alias("w")))
-    drain(_files(result, out))
-    if end_of_input:
-        end_marker(spark, f"{out}/control", schema, "arrived_at")
-        drain(_files(result, out))
-    return _read(spark, out, schema_out)
+def _sum_vc() -> Column:
+    return F.sum(F.col("vc").cast("bigint"))
 
 
 def window_reduce_arrival(
-    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True,
-    delay: str = ARRIVAL_DELAY,
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True, delay: str = "0 seconds",
 ) -> DataFrame:
     """Per sensor and 10 s window of arrival time: latest-arrived ``ts`` and summed ``vc``."""
-    return _arrival_window_job(
-        spark, data_dir, out, "window_reduce_arrival",
-        lambda t: F.window(t, "10 seconds"),
-        lambda g: g.agg(F.max_by("ts", "seq").alias("ts"), F.sum(F.col("vc").cast("bigint")).alias("vc")).select(
-            "id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ts", "vc"),
-        "id string, window_start timestamp, window_end timestamp, ts bigint, vc bigint",
-        end_of_input, delay,
-    )
+    return _window_job(spark, data_dir, out, "window_reduce_arrival", "ts bigint, vc bigint",
+                       [F.max_by("ts", "seq").alias("ts"), _sum_vc().alias("vc")], end_of_input, delay)
 
 
 def window_aggregate_arrival(
-    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True,
-    delay: str = ARRIVAL_DELAY,
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True, delay: str = "0 seconds",
 ) -> DataFrame:
     """Per sensor and 10 s window of arrival time: the sum of ``vc`` delivered as text."""
-    return _arrival_window_job(
-        spark, data_dir, out, "window_aggregate_arrival",
-        lambda t: F.window(t, "10 seconds"),
-        lambda g: g.agg(F.sum(F.col("vc").cast("bigint")).alias("s")).select(
-            "id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            F.col("s").cast("string").alias("sum_vc")),
-        "id string, window_start timestamp, window_end timestamp, sum_vc string",
-        end_of_input, delay,
-    )
+    return _window_job(spark, data_dir, out, "window_aggregate_arrival", "sum_vc string",
+                       [_sum_vc().cast("string").alias("sum_vc")], end_of_input, delay)
 
 
 def window_sliding_arrival(
-    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True,
-    delay: str = ARRIVAL_DELAY,
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True, delay: str = "0 seconds",
 ) -> DataFrame:
     """Per sensor, count and sum over 10 s windows of arrival time starting every 2 s."""
-    return _arrival_window_job(
-        spark, data_dir, out, "window_sliding_arrival",
-        lambda t: F.window(t, "10 seconds", "2 seconds"),
-        lambda g: g.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("bigint")).alias("sum_vc")).select(
-            "id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "sum_vc"),
-        "id string, window_start timestamp, window_end timestamp, n bigint, sum_vc bigint",
-        end_of_input, delay,
-    )
+    return _window_job(spark, data_dir, out, "window_sliding_arrival", "n bigint, sum_vc bigint",
+                       [F.count("*").alias("n"), _sum_vc().alias("sum_vc")], end_of_input, delay, "2 seconds")
 
 
 def window_session_arrival(
-    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True,
-    delay: str = ARRIVAL_DELAY,
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True, delay: str = "0 seconds",
 ) -> DataFrame:
     """Per sensor, sessions of arrival time split by more than 10 s of silence."""
-    return _arrival_window_job(
-        spark, data_dir, out, "window_session_arrival",
-        lambda t: F.session_window(t, "10 seconds"),
-        lambda g: g.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("bigint")).alias("sum_vc")).select(
-            "id", F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"), "n", "sum_vc"),
-        "id string, session_start timestamp, session_end timestamp, n bigint, sum_vc bigint",
-        end_of_input, delay,
-    )
+    out = _out(spark, "window_session_arrival", out)
+    summarize = lambda rows: rows.groupBy("id", F.col("window_start").alias("session_start"), F.col("window_end").alias("session_end")).agg(
+        F.count("*").alias("n"), _sum_vc().alias("sum_vc"))
+    sessions = ArrivalSessions(
+        f"{out}/windows", summarize, "id string, session_start timestamp, session_end timestamp, n bigint, sum_vc bigint", "10 seconds", delay=delay)
+    return arrival_job(spark, data_dir, sessions, out, end_of_input).results(spark)
+
+
+BURST_SCHEMA = ("id string, burst_start timestamp, n bigint, first_vc int, last_vc int, peak_vc int, "
+                "peak_ts bigint, max_rise bigint")
+
+
+def burst_profile(readings: DataFrame) -> DataFrame:
+    """How the level moved in each burst: its ends, its peak and the greatest rise between two readings."""
+    return readings.groupBy("id", F.col("window_start").alias("burst_start")).agg(
+        F.count("*").alias("n"), F.min_by("vc", "seq").alias("first_vc"), F.max_by("vc", "seq").alias("last_vc"), F.max("vc").alias("peak_vc"),
+        F.max_by("ts", F.struct("vc", -F.col("seq"))).alias("peak_ts"), F.max(F.col("vc").cast("bigint") - F.col("previous.vc")).alias("max_rise"))
+
+
+def sensor_burst_profiles_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, end_of_input: bool = True, every: str | None = None,
+    silence: str = "10 seconds", delay: str = "0 seconds", profile: Callable[[DataFrame], DataFrame] = burst_profile, schema: str = BURST_SCHEMA,
+) -> DataFrame | StreamingQuery:
+    """When a sensor has been silent for 10 s, what ``profile`` makes of the burst of readings that has ended.
+
+    ``profile`` gets the readings of ended bursts with ``window_start``, the burst's
+    first arrival, and ``previous``, the reading before in the burst, and returns
+    rows of ``schema``.  With ``every`` the job runs live, and silence alone ends a
+    burst; ``burst_profiles`` reads what it has reported.
+    """
+    out = _out(spark, "sensor_burst_profiles_stream", out)
+    done = arrival_job(spark, data_dir, ArrivalSessions(f"{out}/windows", profile, schema, silence, delay=delay), out, end_of_input, every)
+    return done if every else done.results(spark)
+
+
+def burst_profiles(spark: SparkSession, out: str, schema: str = BURST_SCHEMA) -> DataFrame:
+    """The bursts that ``sensor_burst_profiles_stream`` has reported to ``out`` so far."""
+    return ArrivalSessions(f"{out}/windows", burst_profile, schema).results(spark)
 
 
 # Event-time windows with a shared lateness rule ------------------------------------------------

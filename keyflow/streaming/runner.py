@@ -1,25 +1,13 @@
-"""Running stream queries over stored feeds, and marking the end of a bounded input.
+"""Running stream queries over stored and live feeds.
 
 ``drain`` runs a query until everything available has been processed
-(``availableNow``), so a stored feed replays through the same plan as a live
-one.  Event-time operators in append mode only emit a window once the
-watermark passes it; for a bounded replay, ``end_marker`` drops one marker row
-with a far-future time into the query's control folder, and the next drain
-closes every window still open.  The marker's own window never closes, so it
-is never emitted.
+(``availableNow``), so a stored feed replays through the same plan as a live one.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Far-future event time of the end marker: 9999-01-01 00:00:00 UTC, in epoch seconds.
-END_OF_INPUT_SECONDS = 253370764800
-
 
 def drain(writer: DataStreamWriter) -> StreamingQuery:
     """Start ``writer`` on everything available now and wait until it stops."""
@@ -39,19 +27,3 @@ def run(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
     if every is None:
         return drain(writer)
     return writer.trigger(processingTime=every).start()
-
-
-def control_stream(spark: SparkSession, control_dir: str, schema: str) -> DataFrame:
-    """Stream of marker rows dropped into ``control_dir`` (one sub-folder per marker)."""
-    return spark.readStream.schema(schema).parquet(f"{control_dir}/*/*.parquet")
-
-
-def end_marker(spark: SparkSession, control_dir: str, schema: str, time_col: str) -> None:
-    """Write one end-of-input marker row into ``control_dir``: ``time_col`` far in the future,
-    every other column null."""
-    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
-    cols = [
-        (F.timestamp_seconds(F.lit(END_OF_INPUT_SECONDS)) if name == time_col else F.lit(None)).cast(kind).alias(name)
-        for name, kind in fields
-    ]
-    spark.range(1).select(*cols).coalesce(1).write.parquet(f"{control_dir}/end-{uuid.uuid4().hex[:8]}")

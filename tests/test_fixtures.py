@@ -267,23 +267,3 @@ def test_chunks_hold_about_their_target_whatever_the_gaps(spark, target):
     chunked = with_chunk(df, "seq", order_cuts(df, "seq", target))
     sizes = [r["count"] for r in chunked.groupBy(chunked.columns[-1]).count().collect()]
     assert sum(sizes) == 100_000 and max(sizes) <= 2 * target
-
-
-@pytest.mark.parametrize("cut", range(1, 12))
-def test_count_window_state_survives_any_batch_cut(cut):
-    """vc 1..12 split into two batches at every position: the same firings as one pass."""
-    import pandas as pd
-
-    from keyflow.streaming.keyed_state import CountSlidingScan, CountTumblingScan
-
-    rows = pd.DataFrame({"seq": range(12), "vc": pd.array([*range(1, 12), None], dtype="Int32"),
-                         "ts": range(12)})
-    rows.loc[11, "vc"] = 12
-    for scan, want in [(CountTumblingScan(5), [15, 40]), (CountSlidingScan(5, 2), [3, 10, 20, 30, 40, 50])]:
-        out1, state = scan.step(("k",), rows.iloc[:cut].reset_index(drop=True), None)
-        out2, _ = scan.step(("k",), rows.iloc[cut:].reset_index(drop=True), state)
-        got = [int(x) for x in pd.concat([out1, out2])["sum_vc"]]
-        assert got == want
-    nulls = pd.DataFrame({"seq": range(4), "vc": pd.array([None, None, 3, None], dtype="Int32"), "ts": range(4)})
-    out, _ = CountSlidingScan(5, 2).step(("k",), nulls, None)
-    assert list(out["sum_vc"].astype("object").where(out["sum_vc"].notna(), None)) == [None, 3]
