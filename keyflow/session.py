@@ -74,6 +74,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what is in a folder; none if it isn't there."""
+    if not path_exists(spark, path):
+        return []
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(jvm_path)
+    return [f.getPath().getName() for f in found]
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import logging
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.scan import RunningSum, running_aggregates
+from keyflow.session import folder_names, path_exists
 
 log = logging.getLogger("keyflow")
 
@@ -23,27 +25,52 @@ BATCH = "_batch"
 class UpsertTable:
     """A table keyed by ``keys`` that takes the rows of changed keys after each batch.
 
-    Each batch's changed rows are written as their own folder (merge on read):
-    a batch writes only what changed, a retried batch replaces its folder, and
-    ``read`` resolves every key to its row from the latest batch, or to the row
-    with the greatest ``version`` column when one is named.
+    Each batch's changed rows are written as their own folder: a batch writes only
+    what changed, and a retried batch replaces its folder.  Every ``compact_every``
+    batches, the last snapshot and the changes since are merged into a new snapshot,
+    with one row per key.  A snapshot counts once it is complete, so a merge that
+    fails or is repeated loses nothing, and ``read`` touches one snapshot and the
+    few changes after it, however old the table is.
+
+    A key's row is the one from the latest batch, or the one with the greatest
+    ``version`` column when one is named.  Older folders are left in place.
     """
 
-    def __init__(self, path: str, keys: list[str], version: str | None = None):
+    def __init__(self, path: str, keys: list[str], version: str | None = None, compact_every: int = 10):
         self.path = path.rstrip("/")
         self.keys = keys
         self.version = version
+        self.compact_every = compact_every
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.parquet(self.path)
+        if (batch_id + 1) % self.compact_every == 0:
+            self._resolved(changed.sparkSession, batch_id).write.mode("overwrite").parquet(f"{self.path}/snapshots/{batch_id}")
+
+    def folders(self, spark: SparkSession, until: int | None = None) -> tuple[str | None, list[str]]:
+        """The latest complete snapshot, and the changes after it up to batch ``until``."""
+        batches = sorted(int(f.split("=")[1]) for f in folder_names(spark, self.path) if f.startswith(f"{BATCH}="))
+        batches = [b for b in batches if until is None or b <= until]
+        # The snapshot of ``until`` itself may be one that is being written again.
+        snapshots = sorted((int(f) for f in folder_names(spark, f"{self.path}/snapshots") if until is None or int(f) < until), reverse=True)
+        last = next((n for n in snapshots if path_exists(spark, f"{self.path}/snapshots/{n}/_SUCCESS")), None)
+        changes = [f"{self.path}/{BATCH}={b}" for b in batches if last is None or b > last]
+        return None if last is None else f"{self.path}/snapshots/{last}", changes
+
+    def _resolved(self, spark: SparkSession, until: int | None = None) -> DataFrame:
+        snapshot, changes = self.folders(spark, until)
+        rows = [spark.read.parquet(snapshot).withColumn(BATCH, F.lit(-1))] if snapshot else []
+        if changes:
+            rows.append(spark.read.option("basePath", self.path).parquet(*changes))
+        rows = reduce(DataFrame.unionByName, rows)
         values = [c for c in rows.columns if c not in self.keys and c != BATCH]
-        newest = F.col(self.version) if self.version else F.col(BATCH).cast("bigint")
+        newest = F.struct(self.version, BATCH) if self.version else F.col(BATCH)
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), newest).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._resolved(spark)
+
 
 def format_in_zone(time_col: str, pattern: str, session_zone: str, zone: str = "UTC"):
     """``time_col`` (an instant) formatted as wall-clock time in ``zone``, whatever the session zone."""
