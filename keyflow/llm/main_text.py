@@ -94,13 +94,17 @@ def page_blocks(page: str) -> list[tuple[str, int, int, int]]:
     """The text blocks of a page as (text, container, words, words in links).
 
     An unclosed element ends with the container around it, and unclosed comments
-    or hidden elements end with the page.
+    or hidden elements end with the page.  The time grows with the length of the
+    page, also for broken markup.
     """
     found, inner, text, linked = [], [], [], []
     around: list[tuple[str, int, int]] = []
     # Containers with names that mark them, as (number of the one around it, names); the page itself is number 0.
     marked: list[tuple[int, frozenset[str]]] = [(0, frozenset())]
+    opened: Counter[str] = Counter()
     place, mark, links, at, size = PLAIN, 0, 0, 0, len(page)
+    # No tag ends after this, so nothing looks for its end there.
+    last = page.rfind(">") + 1
 
     def close() -> None:
         if text:
@@ -118,19 +122,21 @@ def page_blocks(page: str) -> list[tuple[str, int, int, int]]:
                 linked.append(piece)
 
     while at < size:
-        tag = _MARKUP.search(page, at)
+        tag = _MARKUP.search(page, at, last)
         if tag is None:
-            add(page[at:])
+            add(page[at:].partition("<!--")[0])
             break
         add(page[at:tag.start()])
         at = tag.end()
+        if at == last and tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+            break
         name = (tag[2] or tag[5] or "").lower()
         closing = bool(tag[1] or tag[4])
         if not name:
             continue
         if name in HIDDEN:
             if not closing and not (tag[3] or tag[6] or "").endswith("/"):
-                end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
+                end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at, last)
                 at = end.end() if end else size
             continue
         if name == "br":
@@ -146,10 +152,10 @@ def page_blocks(page: str) -> list[tuple[str, int, int, int]]:
         close()
         links = 0
         if closing:
-            for depth in range(len(around) - 1, -1, -1):
-                if around[depth][0] == name:
-                    _, place, mark = around[depth]
-                    del around[depth:]
+            while opened[name]:
+                ended, place, mark = around.pop()
+                opened[ended] -= 1
+                if ended == name:
                     break
             continue
         if name in ("html", "body"):
@@ -159,6 +165,7 @@ def page_blocks(page: str) -> list[tuple[str, int, int, int]]:
             names = names | {"form"}
         if name not in ("p", "li") or hidden or names:
             around.append((name, place, mark))
+            opened[name] += 1
             place = ASIDE if hidden else _place_in(name, place)
             if names:
                 marked.append((mark, names))

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from keyflow.llm import main_text as M
@@ -61,3 +63,19 @@ def test_every_page_comes_back(spark):
     assert found.columns == ["page_id", "found", "body"]
     texts = sorted((r.page_id, r.body) for r in found.collect())
     assert texts == sorted([*((i, want) for i, (_, want) in enumerate(PAGES.values())), (0, ""), (99, ("word " * 200_000).strip())])
+
+
+@pytest.mark.parametrize("part", [
+    "<a ", "<a '", '<a "', "</script", "<script", "<!", "<!-- ", "</x>", "<div>", "<div></x>", "<b><p class='ad'>", "<", "&", "<a href='x'>"])
+def test_broken_markup_takes_time_in_proportion(part):
+    """A million characters of it, also after a script and before an ordinary paragraph."""
+    many = part * (1_000_000 // len(part))
+    for page in (many, f"<script>{many}", f"<div>{many}<p>Some words.</p>", "<div>" * 100_000 + many[:500_000]):
+        began = time.process_time()
+        M.page_blocks(page)
+        assert time.process_time() - began < 10
+
+
+def test_unclosed_comments_end_with_the_page():
+    for page in ("<p>One</p> two <!-- three", "<p>One</p> two <!-- three > four", "<p>One</p> two <!-- a --> <!-- <p>three</p>"):
+        assert [b[0] for b in M.page_blocks(page)] == ["One", "two"]
