@@ -500,7 +500,14 @@ FROM numbered GROUP BY id, burst
 """
 
 
+# Requests without an answer from their own time to an hour later.
+UNANSWERED_REQUESTS = """
+SELECT k, l, ts AT TIME ZONE 'UTC' AS requested_at, ts AT TIME ZONE 'UTC' + INTERVAL 1 HOUR AS alert_at FROM pair_left p
+WHERE NOT EXISTS (SELECT 1 FROM pair_right r WHERE r.k = p.k AND r.ts BETWEEN p.ts AND p.ts + INTERVAL 1 HOUR)
+"""
+
 STREAM_ORACLES: dict[str, str] = {
+    "unanswered_requests": UNANSWERED_REQUESTS,
     "running_sum_vc_stream": RUNNING_SUM,
     "running_max_vc_stream": RUNNING_MAX,
     "running_min_vc_stream": RUNNING_MIN,

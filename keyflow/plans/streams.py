@@ -246,16 +246,22 @@ def _join_sides(spark, data_dir):
     return left, right
 
 
-def keyed_inner_join_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def keyed_inner_join_stream(spark: SparkSession, data_dir: str, out: str | None = None, spread: int = 3) -> DataFrame:
     """Many-to-many inner join of two streams on ``k``; each pair once, when its later row arrives.
 
-    Both sides are kept whole as join state (RocksDB in production).
+    Both sides are kept whole as join state (RocksDB in production).  Every key has
+    ``spread`` x ``spread`` cells: a left row goes to one row of them, a right row to one
+    column, and they meet in one cell.  So a hot key's state and pairs lie in up to that many
+    tasks, for ``spread`` copies of every row.  The cells stay the same over restarts, so ``spread`` must too.
     """
     out = _out(spark, "keyed_inner_join_stream", out)
     left, right = _join_sides(spark, data_dir)
-    joined = left.join(right, F.col("k") == F.col("rk"), "inner").select(
-        "k", "l", "left_ts", "r", "n", "right_ts")
-    drain(_files(joined, out))
+    every = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    own = lambda side: F.pmod(F.xxhash64(*side.columns), F.lit(spread)).cast("int")
+    left = left.select("*", own(left).alias("across"), every.alias("down"))
+    right = right.select("*", own(right).alias("right_down"), every.alias("right_across"))
+    cell = (F.col("k") == F.col("rk")) & (F.col("across") == F.col("right_across")) & (F.col("down") == F.col("right_down"))
+    drain(_files(left.join(right, cell, "inner").select("k", "l", "left_ts", "r", "n", "right_ts"), out))
     return _read(spark, out, JOIN_SCHEMA)
 
 

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,31 +122,100 @@ def topic_records(df: DataFrame, key: str, value: str, topic: str) -> DataFrame:
     )
 
 
-def jdbc_insert(
-    batch: DataFrame,
-    url: str,
-    table: str,
-    properties: dict | None = None,
-    batch_size: int = 100,
-    retries: int = 3,
-    column_types: str | None = None,
-) -> None:
-    """Insert ``batch`` into ``table`` over JDBC in statements of ``batch_size`` rows.
-
-    A failed write is retried up to ``retries`` times.  A plain insert can
-    repeat rows when a failure comes after a partial commit.
-    """
-    writer = batch.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", batch_size)
+def _jdbc_writer(rows: DataFrame, url: str, table: str, properties: dict | None, batch_size: int, column_types: str | None):
+    writer = rows.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", batch_size)
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
-    for attempt in range(retries + 1):
+    return writer
+
+
+class JdbcBatches:
+    """Inserts named batches into a table over JDBC, each once, however often it is tried.
+
+    The tasks write a batch to a table of its own.  Then one transaction in the database
+    moves its rows to ``table`` and notes its name in the table ``ledger``.  A write that
+    fails halfway has therefore changed nothing that readers see, and a batch whose name is in
+    the ledger is skipped.  Missing tables are created.  The rows never pass through the driver.
+    """
+
+    def __init__(self, url: str, table: str, job: str, properties: dict | None = None, batch_size: int = 100, retries: int = 3,
+                 column_types: str | None = None, ledger: str = "keyflow_batches"):
+        self.url, self.table, self.properties, self.ledger = url, table, properties, ledger
+        self.job, self.batch_size, self.retries, self.column_types = uuid.uuid5(uuid.NAMESPACE_URL, job).hex[:16], batch_size, retries, column_types
+
+    def insert(self, rows: DataFrame, name: str | int) -> None:
+        """Insert a batch; after a failure, try up to ``retries`` times more."""
+        for attempt in range(self.retries + 1):
+            try:
+                return self._insert(rows, f"{self.job}-{name}")
+            except Exception:
+                if attempt == self.retries:
+                    raise
+                log.warning("JDBC insert into %s failed, retry %d of %d", self.table, attempt + 1, self.retries)
+                time.sleep(1.0 * (attempt + 1))
+
+    def _insert(self, rows: DataFrame, name: str) -> None:
+        spark, incoming = rows.sparkSession, f"{self.table}_{self.job}"
+        write = lambda df, table: _jdbc_writer(df, self.url, table, self.properties, self.batch_size, self.column_types)
+        connection = self._connect(spark)
+        try:
+            if self._noted(connection, name):
+                return
+            write(rows.limit(0), self.table).mode("append").save()
+            write(rows, incoming).mode("overwrite").save()
+            self._move(spark, connection, incoming, name)
+            self._execute(connection, f"DROP TABLE {incoming}")
+        finally:
+            connection.close()
+
+    def _move(self, spark: SparkSession, connection, incoming: str, name: str) -> None:
+        """Move the rows and note the batch in one transaction."""
+        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        names = {table: {c.lower(): quoted(c) for c in self._columns(spark, table)} for table in (self.table, incoming)}
+        columns = [(names[self.table][c], own) for c, own in names[incoming].items()]
+        connection.setAutoCommit(False)
         try:
-            writer.mode("append").save()
-            return
+            self._execute(connection, f"INSERT INTO {self.ledger} VALUES ('{name}')")
+            self._execute(connection, f"INSERT INTO {self.table} ({', '.join(c for c, _ in columns)}) SELECT {', '.join(c for _, c in columns)} FROM {incoming}")
+            connection.commit()
         except Exception:
-            if attempt == retries:
-                raise
-            log.warning("JDBC insert into %s failed, retry %d of %d", table, attempt + 1, retries)
-            time.sleep(1.0 * (attempt + 1))
+            connection.rollback()
+            raise
+        connection.setAutoCommit(True)
+
+    def _columns(self, spark: SparkSession, table: str) -> list[str]:
+        return self.read(spark, table).columns
+
+    def read(self, spark: SparkSession, table: str | None = None) -> DataFrame:
+        """The rows of the table, with its own column names."""
+        return spark.read.format("jdbc").options(**(self.properties or {})).option("url", self.url).option("dbtable", table or self.table).load()
+
+    def _connect(self, spark: SparkSession):
+        """A connection made as Spark makes its own, with the same drivers and login."""
+        jvm = spark._jvm
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
+            self.url, self.table, jvm.org.apache.spark.api.python.PythonUtils.toScalaMap(
+                {k: str(v) for k, v in (self.properties or {}).items()}))
+        return jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+
+    def _noted(self, connection, name: str) -> bool:
+        """Whether the batch has been inserted.  The ledger is created if it isn't there."""
+        statement = connection.createStatement()
+        try:
+            try:
+                return statement.executeQuery(f"SELECT batch FROM {self.ledger} WHERE batch = '{name}'").next()
+            except Py4JJavaError:
+                statement.execute(f"CREATE TABLE {self.ledger} (batch VARCHAR(200) NOT NULL PRIMARY KEY)")
+                return False
+        finally:
+            statement.close()
+
+    @staticmethod
+    def _execute(connection, sql: str) -> None:
+        statement = connection.createStatement()
+        try:
+            statement.execute(sql)
+        finally:
+            statement.close()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyflow.plans import delivery, streams
 from keyflow.sources.generator import numbered_records, numbered_stream
-from keyflow.streaming.sinks import jdbc_insert, write_rolled_text
+from keyflow.streaming.sinks import JdbcBatches, write_rolled_text
 from tests.conftest import data_dir
 
 
@@ -79,12 +79,25 @@ def test_time_buckets_round_trip(spark):
     assert got.count() == pq.read_metadata(os.path.join(data_dir("sf0.001"), "reading_lines.parquet")).num_rows
 
 
-def test_jdbc_insert_in_batches(spark):
-    url = "jdbc:derby:memory:keyflow_test;create=true"
+def test_jdbc_batches_leave_each_row_once(spark, monkeypatch):
+    """A write that fails after its rows are staged, and one whose success got lost, are repeated without repeating rows."""
+    table = JdbcBatches("jdbc:derby:memory:keyflow_test;create=true", "ws", "job", retries=2, column_types="id VARCHAR(64)")
     rows = spark.createDataFrame([(f"s{i % 3}", i, i) for i in range(250)], "id string, ts bigint, vc int")
-    jdbc_insert(rows, url, "ws", batch_size=100, column_types="id VARCHAR(64)")
-    back = spark.read.format("jdbc").option("url", url).option("dbtable", "ws").load()
-    assert back.count() == 250
+    real, failures = JdbcBatches._execute, ["INSERT INTO ws", "DROP TABLE"]
+
+    def execute(connection, sql):
+        if failures and sql.startswith(failures[0]):
+            failures.pop(0)
+            raise OSError("made-up failure")
+        real(connection, sql)
+
+    monkeypatch.setattr(JdbcBatches, "_execute", staticmethod(execute))
+    monkeypatch.setattr("time.sleep", lambda seconds: None)
+    table.insert(rows, 0)
+    assert not failures
+    for name in (0, 1, 1):
+        table.insert(rows.limit(7) if name else rows, name)
+    assert table.read(spark).count() == 257
 
 
 def test_numbered_records_bounded_and_paced(spark, scratch_dir):
