@@ -20,10 +20,57 @@ from pyspark.sql import functions as F
 from keyflow.session import checkpointed
 
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list, "null": type(None)}
+DEEPEST = 100
+
+
+class _OutOfRange(ValueError):
+    """A number that JSON allows but that can't be kept."""
+
+
+def _number(read):
+    def run(digits: str):
+        try:
+            value = read(digits)
+        except ValueError as e:
+            raise _OutOfRange from e
+        if value in (float("inf"), float("-inf")):
+            raise _OutOfRange
+        return value
+
+    return run
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(name)  # NaN and Infinity aren't JSON
+
+
+def _depth(value: Any) -> int:
+    """How many arrays and objects lie in each other, up to one more than ``DEEPEST``."""
+    level, depth = [value], 0
+    while depth <= DEEPEST and (level := [x for x in level if isinstance(x, (dict, list))]):
+        level = [y for x in level for y in (x.values() if isinstance(x, dict) else x)]
+        depth += 1
+    return depth
+
+
+def read_arguments(text: str | None) -> tuple[Any, str | None]:
+    """The value of a JSON text and the fault that keeps it from being read.  No text is a null."""
+    try:
+        value = json.loads(text or "null", parse_constant=_no_constant, parse_float=_number(float), parse_int=_number(int))
+    except _OutOfRange:
+        return None, "arguments: number out of range"
+    except ValueError:
+        return None, "arguments: not JSON"
+    except RecursionError:
+        return None, "arguments: nested too deeply"
+    return (None, "arguments: nested too deeply") if _depth(value) > DEEPEST else (value, None)
 
 
 def canonical_json(value: Any) -> str:
-    """One spelling for equal values: sorted keys, no spaces, whole numbers without a fraction, text unescaped."""
+    """One spelling for equal values: sorted keys, no spaces, whole numbers without a fraction, text unescaped.
+
+    Only halves of a character pair, which no encoding can hold, stay escaped.
+    """
 
     def plain(x: Any) -> Any:
         if isinstance(x, float) and x.is_integer() and abs(x) < 2**53:
@@ -32,27 +79,36 @@ def canonical_json(value: Any) -> str:
             return {k: plain(v) for k, v in x.items()}
         return [plain(v) for v in x] if isinstance(x, list) else x
 
-    return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    line = json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return line.encode("utf-8", "backslashreplace").decode()
+
+
+def _is_of(value: Any, kind: str) -> bool:
+    if isinstance(value, bool) and kind in ("integer", "number"):
+        return False
+    return isinstance(value, _TYPES.get(kind, ())) or kind == "integer" and isinstance(value, float) and value.is_integer()
 
 
-def schema_fault(value: Any, schema: Mapping, at: str = "arguments") -> str | None:
+def schema_fault(value: Any, schema: Mapping | bool, at: str = "arguments") -> str | None:
     """The first way in which a value breaks a schema (type, enum, required, properties, additionalProperties, items)."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at}: not of type {kind}"
-    if "enum" in schema and value not in schema["enum"]:
+    if isinstance(schema, bool):
+        return None if schema else f"{at}: not allowed"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is_of(value, kind) for kind in kinds):
+        return f"{at}: not of type {' or '.join(kinds)}"
+    if "enum" in schema and canonical_json(value) not in map(canonical_json, schema["enum"]):
         return f"{at}: not an allowed value"
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for name in schema.get("required", []):
             if name not in value:
                 return f"{at}.{name}: missing"
         for name in sorted(value):
-            if name in known:
-                if fault := schema_fault(value[name], known[name], f"{at}.{name}"):
-                    return fault
-            elif schema.get("additionalProperties") is False:
+            if name not in known and others is False:
                 return f"{at}.{name}: unknown"
+            if fault := schema_fault(value[name], known.get(name, others), f"{at}.{name}"):
+                return fault
     if isinstance(value, list) and "items" in schema:
         return next((f for i, x in enumerate(value) if (f := schema_fault(x, schema["items"], f"{at}[{i}]"))), None)
     return None
@@ -126,11 +182,7 @@ def _lines(schemas: Mapping[str, Mapping]):
         for batch in batches:
             status, lines = [], []
             for row in batch.select(["call_id", "name", "arguments", "is_call", "has_result", "content", "level"]).to_pylist():
-                value, fault = None, None
-                try:
-                    value = json.loads(row["arguments"] or "null")
-                except ValueError:
-                    fault = "arguments: not JSON"
+                value, fault = read_arguments(row["arguments"])
                 if not row["is_call"]:
                     fault = "result without call"
                 elif row["name"] not in schemas:
@@ -141,7 +193,7 @@ def _lines(schemas: Mapping[str, Mapping]):
                     fault = "needs itself"
                 if fault is None and not row["has_result"]:
                     fault = "no result"
-                status.append(fault or "ok")
+                status.append((fault or "ok").encode("utf-8", "backslashreplace").decode())
                 lines.append(canonical_json({
                     "arguments": row["arguments"] if value is None else value, "id": row["call_id"], "name": row["name"], "result": row["content"]}))
             kept = batch.select(["conv_id", "level", "turn", "call_id"])
@@ -157,7 +209,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     ``calls`` has conv_id, turn, call_id, name, arguments (JSON text) and needs (ids);
     ``results`` has conv_id, turn, call_id and content.  If a call got several results,
     the earliest counts.  Rows with a null id are linked with nothing.  ``status`` is
-    ``ok`` or the first fault found; the line is written either way.
+    ``ok`` or the first fault found; the line is written either way.  Arguments that can't be
+    read (no JSON, numbers out of range, more than ``DEEPEST`` levels) stand in it as text.
     """
     first = results.where("call_id IS NOT NULL AND conv_id IS NOT NULL").groupBy("conv_id", "call_id").agg(
         F.min(F.struct("turn", "content")).alias("r"))

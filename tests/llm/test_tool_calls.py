@@ -34,6 +34,28 @@ def test_equal_values_have_one_spelling(a, b):
     assert C.canonical_json(a) == C.canonical_json(b)
 
 
+# Made-up arguments that are odd or broken, the schema, the fault they have, and how they are written.
+ODD = [
+    ('{"a": "\\ud800"}', {}, None, '{"a":"\\ud800"}'), ('{"\\udc00": 1}', {"additionalProperties": False}, "arguments.\\udc00: unknown", '{"\\udc00":1}'),
+    ("[" * 5000 + "]" * 5000, {}, "arguments: nested too deeply", None), ("[" * 100_000, {}, "arguments: nested too deeply", None),
+    ("[" * 101 + "]" * 101, {}, "arguments: nested too deeply", None), ("[" * 100 + "]" * 100, {}, None, "[" * 100 + "]" * 100),
+    ('{"a": NaN}', {}, "arguments: not JSON", None), ("[1e999]", {}, "arguments: number out of range", None),
+    ("[" + "9" * 5000 + "]", {}, "arguments: number out of range", None), ("1.0", {"type": "integer"}, None, "1"),
+    ("1.5", {"type": ["integer", "null"]}, "arguments: not of type integer or null", "1.5"), ("[null, 2]", {"items": {"type": ["integer", "null"]}}, None, "[null,2]"),
+    ("true", {"enum": [1]}, "arguments: not an allowed value", "true"), ("[1]", {"items": False}, "arguments[0]: not allowed", "[1]"),
+    ('{"x": "1"}', {"additionalProperties": {"type": "number"}}, "arguments.x: not of type number", '{"x":"1"}'), ("1", {"type": "date"}, "arguments: not of type date", "1")]
+
+
+def test_odd_arguments_have_a_status(spark):
+    calls = spark.createDataFrame([(1, i, str(i), str(i), a, []) for i, (a, *_) in enumerate(ODD)],
+                                  "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>")
+    results = calls.selectExpr("conv_id", "turn", "call_id", "'done' content")
+    rows = {int(r.call_id): r for r in C.link_tool_calls(calls, results, {str(i): o[1] for i, o in enumerate(ODD)}).collect()}
+    assert [rows[i].status for i in range(len(ODD))] == [fault or "ok" for _, _, fault, _ in ODD]
+    for i, (text, _, _, written) in enumerate(ODD):
+        assert rows[i].line.startswith('{"arguments":' + (C.canonical_json(text) if written is None else written) + ',"id"')
+
+
 def test_levels_of_chains_branches_and_circles(spark):
     """Made-up needs: a long chain, calls with several needs, and circles, against a plain walk."""
     rng = random.Random(5)
