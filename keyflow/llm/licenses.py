@@ -4,7 +4,8 @@ Templates are short licence passages.  Their words are indexed by position, and
 the index is entered only through each template's rarest words, rare by their
 document frequency in the scanned corpus.  Every place of such a word proposes
 where the template would begin; the other words are then compared at their
-relative positions, and a key phrase must stand there word for word.
+relative positions, and a key phrase must stand there word for word.  Its rarest
+word is always among those looked up, so no passage that would pass is missed.
 
 The scan is one expression per document on Spark's array functions: no Python
 runs on the executors and nothing is shuffled but the document frequencies.
@@ -24,7 +25,7 @@ LEAST_SHARE = 0.8
 # Phrases that name a licence, by the label they give.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Licence passages: label, key phrase, passage.
+# Licence passages: label, key phrase, passage, in lower case without punctuation.
 PASSAGES = [
     ("mit", "permission is hereby granted free of charge",
      "permission is hereby granted free of charge to any person obtaining a copy of this software"),
@@ -74,35 +75,38 @@ def _share(words: Column, start: Column, passage: list[str]) -> Column:
     return reduce(lambda a, b: a + b, equal) / len(passage)
 
 
-def scan_licenses(docs: DataFrame, *, text: str = "text", keep: list[str] | None = None, name: str = "licenses") -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, *, text: str = "text", keep: list[str] | None = None, name: str = "licenses", templates: list[tuple[str, str, str]] = PASSAGES,
+) -> DataFrame:
     """Columns ``keep`` of every document and the licences its text names or holds.
 
     The struct column ``name`` has ``n_words``; ``phrases`` (label, start and
     words of every place where a phrase of ``PHRASES`` stands, from word 0);
     ``passages`` (label, start and share of words found, for passages of
-    ``PASSAGES`` whose key phrase stands in place and of which at least
+    ``templates`` whose key phrase stands in place and of which at least
     ``LEAST_SHARE`` of the words do); and ``score``, the best share found, 1 for
     a phrase, 0 for none.  Null and empty texts have no words and no licences.
     """
     keep = [c for c in docs.columns if c != text] if keep is None else keep
-    templates = [phrase.split() for phrase in PHRASES] + [passage.split() for _, _, passage in PASSAGES]
-    counts = document_frequencies(docs, text, sorted({w for t in templates for w in t}))
+    named, held = [phrase.split() for phrase in PHRASES], [(key.split(), passage.split()) for _, key, passage in templates]
+    counts = document_frequencies(docs, text, sorted({w for t in [*named, *(passage for _, passage in held)] for w in t}))
     rarest = lambda words, n: sorted(set(words), key=lambda w: (counts[w], w))[:n]
-    entry = {i: rarest(t, 1 if i < len(PHRASES) else ENTRY_WORDS) for i, t in enumerate(templates)}
-    looked_up = sorted({w for words in entry.values() for w in words})
+    named_by = [rarest(phrase, 1) for phrase in named]
+    held_by = [sorted({*rarest(passage, ENTRY_WORDS), *rarest(key, 1)}) for key, passage in held]
+    looked_up = sorted({w for words in [*named_by, *held_by] for w in words})
 
     words, entries = F.col("words"), F.col("entries")
     at = F.transform(words, lambda w, i: F.when(w.isin(looked_up), i))
     phrases, passages = [], []
-    for i, (phrase, label) in enumerate(PHRASES.items()):
-        found = F.filter(_places(entries, templates[i], entry[i]), lambda s: _stands(words, s, phrase.split()))
+    for phrase, rare, label in zip(named, named_by, PHRASES.values()):
+        found = F.filter(_places(entries, phrase, rare), lambda s: _stands(words, s, phrase))
         phrases.append(F.transform(found, lambda s: F.struct(
-            F.lit(label).alias("label"), s.cast("bigint").alias("start"), F.lit(len(templates[i])).alias("words"))))
-    for i, (label, key, passage) in enumerate(PASSAGES, len(PHRASES)):
-        offset = next(k for k in range(len(templates[i])) if templates[i][k:k + len(key.split())] == key.split())
-        found = F.filter(_places(entries, templates[i], entry[i]), lambda s: _stands(words, s + offset, key.split()))
+            F.lit(label).alias("label"), s.cast("bigint").alias("start"), F.lit(len(phrase)).alias("words"))))
+    for (key, passage), rare, (label, _, _) in zip(held, held_by, templates):
+        offset = next(k for k in range(len(passage)) if passage[k:k + len(key)] == key)
+        found = F.filter(_places(entries, passage, rare), lambda s: _stands(words, s + offset, key))
         scored = F.transform(found, lambda s: F.struct(
-            F.lit(label).alias("label"), s.cast("bigint").alias("start"), _share(words, s, templates[i]).alias("share")))
+            F.lit(label).alias("label"), s.cast("bigint").alias("start"), _share(words, s, passage).alias("share")))
         passages.append(F.filter(scored, lambda p: p["share"] >= LEAST_SHARE))
     row = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
     return (

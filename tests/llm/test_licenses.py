@@ -37,3 +37,32 @@ def test_passages_need_their_key_phrase(spark):
     assert found[2][0] == ["mit"] and 0.8 <= found[2][1] < 1
     assert found[3] == ([], 0.0) and found[4] == ([], 0.0)
     assert L.scan_licenses(docs.limit(0), name="found").count() == 0
+
+
+def test_passages_equal_brute_force(spark):
+    """Passages with some words replaced, other words rare or common; also templates of the caller's own."""
+    rng = random.Random(7)
+    own = [("own", "may be shared", "this work may be shared with everyone who asks for it"), *L.PASSAGES]
+    docs = []
+    for i in range(300):
+        label, key, passage = rng.choice(own)
+        words = passage.split()
+        for k in rng.sample(range(len(words)), rng.randrange(5)):
+            words[k] = rng.choice(["software", "thing", "person"])
+        docs.append((i, " ".join(["so"] * rng.randrange(3) + words + rng.choice([[], words]))))
+    docs.append((300, "permission is hereby granted free of charge to any x y a z of this software"))
+
+    def found(text):
+        words = text.split()
+        for label, key, passage in own:
+            key, passage = key.split(), passage.split()
+            offset = next(k for k in range(len(passage)) if passage[k:k + len(key)] == key)
+            for start in range(-offset, len(words)):
+                at = lambda k: words[start + k] if 0 <= start + k < len(words) else None
+                share = sum(at(k) == w for k, w in enumerate(passage)) / len(passage)
+                if all(at(offset + k) == w for k, w in enumerate(key)) and share >= L.LEAST_SHARE:
+                    yield label, start
+
+    rows = L.scan_licenses(spark.createDataFrame(docs, "id long, text string"), templates=own).collect()
+    got = {r.id: sorted((p.label, p.start) for p in r.licenses.passages) for r in rows}
+    assert got == {i: sorted(found(text)) for i, text in docs} and got[300] == [("mit", 0)]
