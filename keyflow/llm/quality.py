@@ -5,12 +5,13 @@ vector of -1, 0 and 1, and its context vector is the sum of those of the words
 around it, over the whole corpus.  The sums are whole numbers, so they don't
 depend on the order in which Spark adds them.  Words are hashed to
 ``SLOTS`` slots, which bounds the table of vectors whatever the vocabulary.
+Words keep their case, a run of symbols is a word too, and a word said twice in a row
+is followed by a ditto mark instead of itself; so shouting, stray symbols and
+stuttering have contexts of their own.
 
-A document is the mean vector of its words, joined by the shares of its word
-shapes (capitals, symbols between words, a word said twice in a row) and its
-length.  A network with one hidden layer learns labels from these; one
-temperature, fitted on labelled rows that the network has not seen, makes its
-outputs usable as probabilities.
+A document is the mean vector of its words.  A network with one hidden layer
+learns labels from these; one temperature, fitted on labelled rows that the
+network has not seen, makes its outputs usable as probabilities.
 """
 
 from __future__ import annotations
@@ -23,17 +24,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.text_arrays import PLAIN_WORDS, chunks, free_name, text_buffer, with_text_result, word_spans
+from keyflow.llm.text_arrays import NOT_ALPHANUMERIC, WHITE_SPACE, chunks, free_name, text_buffer, with_text_result, word_spans
 
-SLOTS = 8192
+SLOTS = 1 << 15
 DIMENSIONS = 32
 REACH = 2
-SHAPES = 24
 HIDDEN = 16
 TRAINING_ROWS = 20_000
 REJECT_BELOW = 0.3
 _BLOCK_WORDS = 1 << 16
-_SENTENCE_MARKS = b".,;:'\"()-?"
+_DITTO = 0  # the slot of a repeated word
+
+
+def _codes() -> tuple[np.ndarray, np.ndarray]:
+    """A random code per byte, upper and lower case apart: one table for words, one for runs of symbols."""
+    codes = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)
+    between, white = np.zeros(256, bool), np.zeros(256, bool)
+    between[np.frombuffer(NOT_ALPHANUMERIC, np.uint8)] = True
+    between[ord("A"):ord("Z") + 1] = False
+    white[np.frombuffer(WHITE_SPACE, np.uint8)] = True
+    return np.where(between, 0, codes).astype(np.uint64), np.where(between & ~white, codes, 0).astype(np.uint64)
+
+
+_WORDS, _SYMBOLS = _codes()
 
 
 def index_vectors() -> np.ndarray:
@@ -41,8 +54,16 @@ def index_vectors() -> np.ndarray:
     return np.random.default_rng(5).choice(np.array([-1, 0, 0, 0, 0, 1], np.float32), (SLOTS, DIMENSIONS))
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
+def word_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The slot of every word and run of symbols in reading order, and where each text's begin."""
+    data, offsets = text_buffer(texts)
+    words, symbols = word_spans(data, offsets, _WORDS), word_spans(data, offsets, _SYMBOLS)
+    order = np.argsort(np.concatenate([words[1], symbols[1]]), kind="stable")
+    hashes = np.concatenate([words[0], symbols[0]])[order]
+    bounds = words[3] + symbols[3]
+    again = np.append(False, hashes[1:] == hashes[:-1])[:len(hashes)]
+    again[bounds[:-1][bounds[:-1] < len(hashes)]] = False
+    return np.where(again, _DITTO, hashes >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int32), bounds
 
 
 def _context_sums(text_column: str):
@@ -50,8 +71,7 @@ def _context_sums(text_column: str):
         vectors, sums = index_vectors(), np.zeros((SLOTS, DIMENSIONS))
         for batch in batches:
             for part in chunks(batch, text_column):
-                hashes, _, _, bounds = word_spans(*text_buffer(part.column(0)), PLAIN_WORDS)
-                slots = _slots(hashes)
+                slots, bounds = word_slots(part.column(0))
                 text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
                 for begin in range(0, len(slots), _BLOCK_WORDS):
                     low, high = max(begin - REACH, 0), min(begin + _BLOCK_WORDS + REACH, len(slots))
@@ -87,35 +107,14 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def document_vectors(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Mean word vector, shares of word shapes and length of each text."""
-    data, offsets = text_buffer(texts)
-    hashes, starts, ends, bounds = word_spans(data, offsets, PLAIN_WORDS)
-    result = np.zeros((len(texts), DIMENSIONS + SHAPES + 1), np.float32)
-    if not len(hashes):
-        return result
-    capital = np.zeros(256, np.int8)
-    capital[ord("A"):ord("Z") + 1] = 1
-    symbol = np.zeros(256, np.int8)
-    symbol[33:127] = 1
-    symbol[np.frombuffer(_SENTENCE_MARKS, np.uint8)] = 0
-    symbol[PLAIN_WORDS != 0] = 0
-    symbols = np.zeros(len(data) + 1, np.int64)
-    np.cumsum(symbol[data], out=symbols[1:])
-    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    following = np.minimum(np.append(starts[1:], len(data)), offsets[text + 1])
-    between = np.minimum(symbols[following] - symbols[ends], 2)
-    again = np.append(False, (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1]))
-    shape = capital[data[starts]] + 2 * capital[data[ends - 1]] + 4 * between + 12 * again
-    counts = np.bincount(text * SHAPES + shape, minlength=len(texts) * SHAPES).reshape(-1, SHAPES)
-    sizes = np.diff(bounds)
-    result[:, DIMENSIONS:-1] = counts / np.maximum(sizes, 1)[:, None]
-    result[:, -1] = np.log1p(sizes) / 10
-    slots = _slots(hashes)
-    for i in np.flatnonzero(sizes):
+    """The mean word vector of each text, all 0 without words."""
+    slots, bounds = word_slots(texts)
+    result = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for i in np.flatnonzero(np.diff(bounds)):
         total = np.zeros(DIMENSIONS)
         for begin in range(bounds[i], bounds[i + 1], _BLOCK_WORDS):
             total += vectors[slots[begin:min(begin + _BLOCK_WORDS, bounds[i + 1])]].sum(axis=0)
-        result[i, :DIMENSIONS] = total / sizes[i]
+        result[i] = total / (bounds[i + 1] - bounds[i])
     return result
 
 
@@ -218,7 +217,7 @@ def score_quality(
 
     sample = with_text_result(rows, "text", describe, "v array<float>", "found", ["taught_id", "taught_label"]).select(
         "taught_id", "taught_label", "found.v").toPandas().sort_values(["taught_id", "taught_label"])
-    inputs = np.stack(sample["v"].to_list()) if len(sample) else np.zeros((0, DIMENSIONS + SHAPES + 1))
+    inputs = np.stack(sample["v"].to_list()) if len(sample) else np.zeros((0, DIMENSIONS))
     network = train_network(inputs, sample["taught_label"].to_numpy(np.float64))
 
     def score(texts: pa.Array) -> dict[str, pa.Array]:

@@ -12,7 +12,7 @@ def test_held_out_accuracy(spark):
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
     rows = Q.document_quality(spark, folder).join(labels, "doc_id").where("held_out").collect()
     assert len(rows) > 50
-    assert np.mean([r.predicted == r.quality for r in rows]) >= 0.95
+    assert np.mean([r.predicted == r.quality for r in rows]) >= 0.97
     assert all(0 <= r.score <= 1 for r in rows)
 
 
